@@ -13,6 +13,8 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_FIELD = r',((?:"[^"]*+")*+[^,]*+)'
+
 
 def split_lines(text: Column) -> Column:
     """A file's lines without their endings, blank ones included."""
@@ -24,11 +26,17 @@ def has_content(line: Column) -> Column:
     return line.rlike(r"[^\x00-\x20]")
 
 
-def split_fields(line: Column, names: Sequence[str]) -> Column:
-    """A struct of a line's leading fields as text. Empty and missing fields are null."""
-    return F.from_csv(line, ", ".join(f"`{name}` STRING" for name in names), DIALECT)
+def split_fields(line: Column) -> Column:
+    """All of a line's fields, unquoted. Unlike ``from_csv``, this also tells how many there are."""
+
+    def unquoted(field: Column) -> Column:
+        inner = field.substr(F.lit(2), F.length(field) - 2)
+        return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+    as_written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    return F.when(line.contains('"'), F.transform(as_written, unquoted)).otherwise(F.split(line, ","))
 
 
-def field_count(line: Column) -> Column:
-    """How many fields a line has: one more than its commas outside quotes."""
-    return F.length(F.regexp_replace(line, r'"[^"]*+"?|[^",]++', "")) + 1
+def bind_fields(fields: Column, names: Sequence[str]) -> dict[str, Column]:
+    """Name the leading fields by position. Empty and missing ones are null."""
+    return {name: F.nullif(F.get(fields, position), F.lit("")) for position, name in enumerate(names)}

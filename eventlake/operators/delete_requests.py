@@ -2,49 +2,45 @@
 
 A request covers ``from_ts <= ts < to_ts``. A null bound sets no limit, and a reading without a time is covered
 only by a request without any. Joining on the asset would pair a busy asset's every reading with its every
-request. Instead, readings and range ends are sorted into one timeline, and requests are resolved on that.
+request. Instead, the requests' bounds cut each asset's time into numbered *segments*. A request covers a
+segment wholly or not at all, so readings are only counted per segment, and requests meet only those counts.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.functions.clock import DAY
+from eventlake.functions.numbers import floor_div
 from eventlake.skew.lookup import Lookup
 from eventlake.skew.running import max_before, sum_before, with_running
 from eventlake.storage.scratch import materialize
 
-# Places on the timeline: every 64-bit time, one before them all for "no time", and one after for "no end".
-_PLACE = "decimal(20, 0)"
-_NO_TIME, _EARLIEST, _NO_END = -(2**63) - 1, -(2**63), 2**63
-
+# The segment of readings without a time, that before an asset's first bound, and a number beyond all segments.
+_UNTIMED, _FIRST_TIMED, _BEYOND = 1, 2, 2**40
 
-@dataclass(frozen=True)
-class QueueOutcome:
-    """The effect of running requests one by one in ``request_id`` order."""
+_DAY = ["asset_number", "_day"]
+_SEGMENT = ["asset_number", "_segment"]
 
-    doomed: DataFrame
-    """The distinct ``asset_number`` and ``ts`` of the readings that go."""
 
-    per_request: DataFrame
-    """``request_id``, its ``removed_rows``, and the rows ``removed_before`` it."""
+class RequestQueue:
+    """The effect on ``readings`` of running ``requests`` one by one in ``request_id`` order."""
 
+    def __init__(self, readings: DataFrame, requests: DataFrame) -> None:
+        self._requests = requests
+        self._segments = _Segments(readings, requests)
+        self._covered = Lookup(_first_cover(self._segments.sizes(), self._segments.ranges()), _SEGMENT)
 
-def resolve_queue(readings: DataFrame, requests: DataFrame) -> QueueOutcome:
-    """Find the readings that a queue of requests deletes, and credit each to the first request covering it."""
-    ends = _range_ends(requests)
-    timeline = _timeline(readings, ends, ends_before=F.col("is_end").cast("int"))
-    timeline = materialize(timeline.withColumn("segment", F.col("ends_before") + F.col("is_end").cast("int")))
-    seconds = timeline.where(~F.col("is_end"))
-    segments = seconds.groupBy("asset_number", "segment").agg(F.sum("rows").alias("removed_rows"))
-    covered = Lookup(_first_cover(segments, _ranges_on(timeline, ends, "segment")), ["asset_number", "segment"])
+    def assign(self, readings: DataFrame, column: str) -> DataFrame:
+        """Add, to any part of the readings, the id of the request that removes each; null for those that stay."""
+        assigned = self._covered.join(self._segments.locate(readings), "left")
+        return assigned.select(*readings.columns, F.col("_first_request").alias(column))
 
-    credits = covered.rows.select("request_id", "removed_rows").union(requests.select("request_id", F.lit(0)))
-    removed = credits.groupBy("request_id").agg(F.sum("removed_rows").alias("removed_rows"))
-    return QueueOutcome(
-        doomed=covered.join(seconds, "left_semi").select("asset_number", "ts"),
-        per_request=with_running(removed, [], ["request_id"], removed_before=sum_before(F.col("removed_rows"))),
-    )
+    def report(self) -> DataFrame:
+        """Each ``request_id`` with its ``removed_rows``, and the rows ``removed_before`` it."""
+        credits = self._covered.rows.select(F.col("_first_request").alias("request_id"), "_rows")
+        removed = credits.union(self._requests.select("request_id", F.lit(0))).groupBy("request_id")
+        removed = removed.agg(F.sum("_rows").alias("removed_rows"))
+        return with_running(removed, [], ["request_id"], removed_before=sum_before(F.col("removed_rows")))
 
 
 def impact_per_user(readings: DataFrame, requests: DataFrame, users: DataFrame) -> DataFrame:
@@ -53,68 +49,92 @@ def impact_per_user(readings: DataFrame, requests: DataFrame, users: DataFrame)
     Measured in readings, a range runs from the number before its start to the number before its end. Taken in
     order of their starts, each of a user's ranges adds what lies beyond the furthest end so far.
     """
-    ends = _range_ends(requests)
-    ranges = _ranges_on(_timeline(readings, ends, rows_before=F.col("rows")), ends, "rows_before")
-    ranges = with_running(ranges, ["user_id", "asset_number"], ["start", "request_id"], reached=max_before(F.col("end")))
-    added = ranges.select("user_id", "asset_number", (F.col("end") - F.greatest("start", "reached")).alias("rows"))
-    removed = added.where(F.col("rows") > 0).groupBy("user_id").agg(
-        F.sum("rows").alias("removed_rows"), F.countDistinct("asset_number").alias("touched_assets")
+    segments = _Segments(readings, requests)
+    request = ["user_id", "asset_number", "request_id"]
+    ends = segments.ranges().select(*request, F.explode(F.array("start", "end")).alias("_segment"))
+    # A range's end has a null size, so it sorts before the segment of the same number.
+    timeline = materialize(ends.unionByName(segments.sizes(), allowMissingColumns=True))
+    ranges = (
+        with_running(timeline, ["asset_number"], ["_segment", "_rows", "request_id"], before=sum_before(F.col("_rows")))
+        .where(F.col("request_id").isNotNull())
+        .groupBy(*request)
+        .agg(F.min("before").alias("start"), F.max("before").alias("end"))
+    )
+    added = (
+        with_running(ranges, ["user_id", "asset_number"], ["start", "request_id"], reached=max_before(F.col("end")))
+        .withColumn("rows", F.col("end") - F.greatest("start", "reached"))
+        .where(F.col("rows") > 0)
+        .groupBy("user_id")
+        .agg(F.sum("rows").alias("removed_rows"), F.countDistinct("asset_number").alias("touched_assets"))
     )
     return (
         users.select("user_id")
         .join(requests.groupBy("user_id").agg(F.count("*").alias("request_count")), "user_id", "left")
-        .join(removed, "user_id", "left")
+        .join(added, "user_id", "left")
         .fillna(0)
         .withColumn("remaining_rows", readings.agg(F.count("*")).scalar() - F.col("removed_rows"))
     )
 
 
-def _range_ends(requests: DataFrame) -> DataFrame:
-    """Two rows for each request that can match anything, with the ``place`` where it starts or ends."""
-
-    def place(value: int) -> Column:
-        return F.lit(str(value)).cast(_PLACE)
-
-    open_start = F.when(F.col("to_ts").isNull(), place(_NO_TIME)).otherwise(place(_EARLIEST))
-    start = F.coalesce(F.col("from_ts").cast(_PLACE), open_start)
-    end = F.coalesce(F.col("to_ts").cast(_PLACE), place(_NO_END))
-    return requests.where(F.col("asset_number").isNotNull() & (start < end)).select(
-        "request_id", "user_id", "asset_number", F.explode(F.array(start, end)).alias("place")
-    )
-
-
-def _timeline(readings: DataFrame, ends: DataFrame, **running_sums: Column) -> DataFrame:
-    """The requested assets' distinct range ends and their readings per second, with sums over earlier rows."""
-    requested = Lookup(ends.select("asset_number").distinct(), ["asset_number"])
-    seconds = (
-        requested.join(readings.select("asset_number", "ts"), "left_semi")
-        .groupBy("asset_number", "ts")
-        .agg(F.count("*").alias("rows"))
-        .withColumn("place", F.coalesce(F.col("ts").cast(_PLACE), F.lit(str(_NO_TIME)).cast(_PLACE)))
-    )
-    distinct_ends = ends.select("asset_number", "place").distinct().withColumn("rows", F.lit(0))
-    entries = seconds.unionByName(distinct_ends, allowMissingColumns=True).withColumn("is_end", F.col("rows") == 0)
-    # A range end has no rows, so it sorts before the readings of its own second.
-    sums = {name: sum_before(value) for name, value in running_sums.items()}
-    return with_running(entries, ["asset_number"], ["place", "rows"], **sums)
+class _Segments:
+    """An index that finds the segment of any time in the readings or the requests.
 
+    It has a row for each asset and day: the day's distinct bounds in order, of which there can be no more than
+    the day has seconds, and the number of the asset's bounds on earlier days.
+    """
 
-def _ranges_on(timeline: DataFrame, ends: DataFrame, measure: str) -> DataFrame:
-    """Each request's ``start`` and ``end`` in a measure that rises along the timeline."""
-    measured = Lookup(timeline.where("is_end").select("asset_number", "place", measure), ["asset_number", "place"])
-    return (
-        measured.join(ends)
-        .groupBy("request_id", "user_id", "asset_number")
-        .agg(F.min(measure).alias("start"), F.max(measure).alias("end"))
-    )
+    def __init__(self, readings: DataFrame, requests: DataFrame) -> None:
+        is_empty_range = (F.col("from_ts") >= F.col("to_ts")).eqNullSafe(True)
+        self._requests = requests.where(F.col("asset_number").isNotNull() & ~is_empty_range)
+        self._readings = readings.select("asset_number", "ts").dropna(subset="asset_number")
+        bounds = self._requests.select("asset_number", F.explode(F.array("from_ts", "to_ts")).alias("ts"))
+        reading_days = _with_day(self._readings).select(*_DAY).distinct()
+        days = (
+            _with_day(bounds)
+            .unionByName(reading_days, allowMissingColumns=True)
+            .groupBy(*_DAY)
+            .agg(F.sort_array(F.collect_set("ts")).alias("_bounds"))
+        )
+        self._index = Lookup(with_running(days, ["asset_number"], ["_day"], _earlier=sum_before(F.size("_bounds"))), _DAY)
+        self._most_bounds = self._index.rows.agg(F.max(F.size("_bounds"))).first()[0] or 0
+
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """Add each row's segment, by a binary search in its day's bounds that compiles to straight-line code."""
+        ts, passed = F.col("ts"), F.col("_passed")
+        search = self._index.join(_with_day(rows), "left").withColumn("_passed", F.lit(0))
+        for step in (2**bit for bit in reversed(range(self._most_bounds.bit_length()))):
+            moves_on = F.get("_bounds", passed + (step - 1)) <= ts
+            search = search.withColumn("_passed", passed + F.when(moves_on, step).otherwise(0))
+        segment = F.when(ts.isNull(), _UNTIMED).otherwise(_FIRST_TIMED + F.col("_earlier") + passed)
+        return search.select(*rows.columns, segment.alias("_segment"))
+
+    def sizes(self) -> DataFrame:
+        """The number of readings in each segment that has any."""
+        return self.locate(self._readings).groupBy(*_SEGMENT).agg(F.count("*").alias("_rows"))
+
+    def ranges(self) -> DataFrame:
+        """The segments from ``start`` up to but not including ``end`` that each request covers."""
+        request = ["request_id", "user_id", "asset_number"]
+        bounds = self._requests.select(*request, F.posexplode(F.array("from_ts", "to_ts")).alias("side", "ts"))
+        start, end = (F.max(F.when((F.col("side") == side) & F.isnotnull("ts"), F.col("_segment"))) for side in (0, 1))
+        open_start = F.when(end.isNull(), _UNTIMED).otherwise(_FIRST_TIMED)
+        return (
+            self.locate(bounds)
+            .groupBy(*request)
+            .agg(F.coalesce(start, open_start).alias("start"), F.coalesce(end, F.lit(_BEYOND)).alias("end"))
+        )
+
+
+def _with_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_day", floor_div(F.col("ts"), DAY))
 
 
 def _first_cover(segments: DataFrame, ranges: DataFrame) -> DataFrame:
     """The least ``request_id`` whose range holds each segment, for the segments that any range holds.
 
-    Segments, the stretches between range ends, are numbered from 1. A range of them is the union of at most
-    two aligned blocks of each size 1, 2, 4, ..., and a segment lies in one block of each size. So the two
-    meet in an equi-join on blocks, with logarithmically many rows each however much the ranges overlap.
+    A range of segments is the union of at most two aligned blocks of each size 1, 2, 4, ..., and a segment
+    lies in one block of each size. So the two meet in an equi-join on blocks, with logarithmically many rows
+    each however much the ranges overlap. There is no segment 0, so no block larger than a segment's number counts.
     """
     level = F.col("level")
 
@@ -135,10 +155,10 @@ def _first_cover(segments: DataFrame, ranges: DataFrame) -> DataFrame:
         .groupBy(*block)
         .agg(F.min("request_id").alias("request_id"))
     )
-    enclosing = segments.withColumn("level", levels_up_to(F.col("segment")))
+    enclosing = segments.withColumn("level", levels_up_to(F.col("_segment")))
     return (
         Lookup(first_per_block, block)
-        .join(enclosing.withColumn("block", block_of(F.col("segment"))))
+        .join(enclosing.withColumn("block", block_of(F.col("_segment"))))
         .groupBy(*segments.columns)
-        .agg(F.min("request_id").alias("request_id"))
+        .agg(F.min("request_id").alias("_first_request"))
     )

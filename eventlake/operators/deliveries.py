@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.clock import HOUR, in_calendar
-from eventlake.functions.csv_text import field_count, has_content, split_fields, split_lines
+from eventlake.functions.csv_text import bind_fields, has_content, split_fields, split_lines
 from eventlake.functions.numbers import floor_div, is_finite, parse_decimal, parse_integer
 from eventlake.schemas import FOLDER_COLUMNS, LANDING_HEADER, READING
 from eventlake.skew.running import min_before, sum_before, with_running
@@ -25,20 +25,22 @@ def check_lines(files: DataFrame) -> DataFrame:
         .select("file_path", "header_no", F.posexplode_outer("lines").alias("index", "csv_line"))
         .withColumn("line_no", F.col("index").cast("bigint") + 1)
         .where((F.col("line_no") > F.col("header_no")) & has_content(F.col("csv_line")))
-        .withColumn("fields", split_fields(F.col("csv_line"), READING.names))
+        .withColumn("fields", split_fields(F.col("csv_line")))
+        .withColumns(bind_fields(F.col("fields"), READING.names))
     )
     typed = lines.select(
         "file_path",
         "line_no",
         "csv_line",
-        "fields.asset_number",
-        parse_integer(F.col("fields.ts")).alias("ts"),
-        parse_decimal(F.col("fields.sensor_value")).alias("sensor_value"),
-        "fields.description",
+        F.size("fields").alias("field_count"),
+        "asset_number",
+        parse_integer(F.col("ts")).alias("ts"),
+        parse_decimal(F.col("sensor_value")).alias("sensor_value"),
+        "description",
         *(_folder_number(folder).alias(column) for folder, column in FOLDER_COLUMNS.items()),
     )
     reason = (
-        F.when(field_count(F.col("csv_line")) != len(READING), "field_count")
+        F.when(F.col("field_count") != len(READING), "field_count")
         .when(F.col("asset_number").isNull(), "no_asset")
         .when(~in_calendar(F.col("ts")).eqNullSafe(True), "bad_ts")
         .when(~is_finite(F.col("sensor_value")).eqNullSafe(True), "bad_value")
@@ -52,13 +54,11 @@ def audit_files(files: DataFrame) -> DataFrame:
     Each file is judged within its own row, so nothing is shuffled.
     """
     start, times = F.col("start"), F.col("times")
-
-    def line_time(line: Column) -> Column:
-        return parse_integer(split_fields(line, READING.names)["ts"])
-
+    data_lines = F.slice("lines", 2, F.size("lines"))
+    time_fields = F.transform(data_lines, lambda line: F.get(split_fields(line), READING.names.index("ts")))
     return (
         files.withColumns({"lines": _content_lines(), "start": _file_start()})
-        .withColumn("times", F.transform(F.slice("lines", 2, F.size("lines")), line_time))
+        .withColumn("times", F.transform(time_fields, lambda field: parse_integer(field)))
         .select(
             "file_path",
             F.timestamp_seconds(start).alias("file_hour"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, TimestampType
 
 from eventlake.functions.clock import utc_date
-from eventlake.functions.csv_text import field_count, has_content, split_fields
+from eventlake.functions.csv_text import bind_fields, has_content, split_fields
 from eventlake.functions.sales import compact_postcode, standard_postcode, tidy_name
 from eventlake.schemas import SALE
 from eventlake.skew.edit_distance import near_matches
@@ -43,16 +43,16 @@ def addressed_sales(sales: DataFrame) -> DataFrame:
 
 def check_download(lines: DataFrame) -> DataFrame:
     """One row per non-blank line of a download, with its typed sale and the ``reason`` why it fails, if it does."""
-    line = F.col("csv_line")
-    fields = lines.where(has_content(line)).withColumn("fields", split_fields(line, SALE.names))
+    line, fields = F.col("csv_line"), F.col("fields")
+    split = lines.where(has_content(line)).select("line_no", line, split_fields(line).alias("fields"))
+    parsed = typed_sales(split.withColumns({"field_count": F.size(fields), **bind_fields(fields, SALE.names)}))
     fault = (
         F.when(F.col("field_count") < len(SALE), "short")
         .when(F.col("id").isNull(), "no_id")
         .when(F.zeroifnull("price_paid") <= 0, "bad_price")
         .when(F.col("transaction_date").isNull(), "bad_date")
     )
-    parsed = typed_sales(fields.select("line_no", line, field_count(line).alias("field_count"), "fields.*"))
-    parsed = materialize(parsed.withColumn("reason", fault))
+    parsed = materialize(parsed.withColumn("reason", fault).drop("fields"))
     repeated_ids = (
         parsed.where(F.col("reason").isNull())
         .groupBy("id")

@@ -4,6 +4,8 @@ No asset's whole series ever meets in one task. Readings are first reduced to on
 then run over one hour or one day of an asset, with just enough carried over from the neighbouring ones.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from eventlake.functions.clock import DAY, HOUR
 from eventlake.functions.numbers import floor_div, is_finite
 from eventlake.operators.events import dated_readings, usable_readings
 from eventlake.operators.summaries import hourly_means
+from eventlake.skew.lookup import Lookup
 
 # Smoothing works in blocks of this many half-lives. After 46 blocks a weight is below the least double, 2^-1074.
 _HALF_LIVES_PER_BLOCK = 24
@@ -50,27 +53,29 @@ def rolling_average(readings: DataFrame, seconds: int = HOUR) -> DataFrame:
     points = usable_readings(readings).groupBy("asset_number", "ts").agg(
         F.count("*").alias("rows"), F.sum("sensor_value").alias("total"), F.max("sensor_value").alias("peak")
     )
-
-    def parts(aggregate, column: str) -> tuple[Column, Column]:
-        return (
-            aggregate(_from_block(0, column)).over(_offsets_before(inclusive=True)),
-            aggregate(_from_block(-1, column)).over(_offsets_after(inclusive=False)),
-        )
-
-    count, total = _add(*parts(F.sum, "rows")), _add(*parts(F.sum, "total"))
-    return (
-        _overlay_blocks(points, seconds, [-1, 0])
-        .withColumns({"window_count": count, "window_avg": F.try_divide(total, count)})
-        .withColumn("window_max", F.greatest(*parts(F.max, "peak")))
-        .where(F.col("origin") == 0)
-        .select("asset_number", "ts", "window_count", "window_avg", "window_max")
-    )
+    is_own = F.col("shift") == 0
+
+    def parts(aggregate: Callable[[Column], Column], name: str) -> tuple[Column, Column, Column]:
+        column = F.col(name)
+        earlier_in_block = aggregate(F.when(is_own, column)).over(_preceding(F.asc("offset"), F.desc("shift")))
+        later_in_previous = aggregate(F.when(~is_own, column)).over(_preceding(F.desc("offset"), F.asc("shift")))
+        return column, earlier_in_block, later_in_previous
+
+    totals = {
+        "window_count": _add(*parts(F.sum, "rows")),
+        "window_sum": _add(*parts(F.sum, "total")),
+        "window_max": F.greatest(*parts(F.max, "peak")),
+    }
+    mean = (F.col("window_sum") / F.col("window_count")).alias("window_avg")
+    windows = _into_blocks(points, seconds, F.lit([0, 1])).withColumns(totals).where(is_own)
+    return windows.select("asset_number", "ts", "window_count", mean, "window_max")
 
 
 def around_notes(readings: DataFrame, seconds: int = HOUR) -> DataFrame:
     """For each operator note, the count and mean of its asset's values in the ``seconds`` before and after it.
 
-    The note's own second is on neither side. The windows are put together as in `rolling_average`.
+    The note's own second is on neither side. As in `rolling_average`, each side is the end of one block plus
+    the start of the next. A second with a note visits both neighbouring blocks to fetch its part of them.
     """
     readings = dated_readings(readings)
     is_note = F.trim("description") != ""
@@ -78,28 +83,27 @@ def around_notes(readings: DataFrame, seconds: int = HOUR) -> DataFrame:
     points = readings.groupBy("asset_number", "ts").agg(
         F.count(value).alias("rows"), F.sum(value).alias("total"), F.bool_or(is_note).alias("has_note")
     )
-
-    def before(column: str) -> Column:
-        return _add(
-            F.sum(_from_block(0, column)).over(_offsets_before(inclusive=False)),
-            F.sum(_from_block(-1, column)).over(_offsets_after(inclusive=True)),
-        )
-
-    def after(column: str) -> Column:
-        return _add(
-            F.sum(_from_block(1, column)).over(_offsets_before(inclusive=True)),
-            F.sum(_from_block(0, column)).over(_offsets_after(inclusive=False)),
-        )
-
-    sides = {
-        "before_count": before("rows"),
-        "before_avg": F.try_divide(before("total"), before("rows")),
-        "after_count": after("rows"),
-        "after_avg": F.try_divide(after("total"), after("rows")),
-    }
-    noted = _overlay_blocks(points, seconds, [-1, 0, 1]).withColumns(sides).where("origin = 0 AND has_note")
+    shift, parts = F.col("shift"), {}
+    for name in ("rows", "total"):
+        own = F.sum(F.when(shift == 0, F.col(name)))
+        earlier = own.over(_preceding(F.asc("offset"), shift.asc()))
+        later = own.over(_preceding(F.desc("offset"), shift.desc()))
+        parts[f"before_{name}"] = F.when(shift == -1, later).when(shift == 0, earlier)
+        parts[f"after_{name}"] = F.when(shift == 0, later).when(shift == 1, earlier)
+
+    def count_and_mean(side: str) -> list[Column]:
+        count = F.zeroifnull(F.sum(f"{side}_rows"))
+        return [count.alias(f"{side}_count"), F.try_divide(F.sum(f"{side}_total"), count).alias(f"{side}_avg")]
+
+    sides = (
+        _into_blocks(points, seconds, F.when(F.col("has_note"), F.lit([-1, 0, 1])).otherwise(F.lit([0])))
+        .withColumns(parts)
+        .where("has_note")
+        .groupBy("asset_number", "ts")
+        .agg(*count_and_mean("before"), *count_and_mean("after"))
+    )
     notes = readings.where(is_note).select("asset_number", "ts", "description").distinct()
-    return notes.join(noted.select("asset_number", "ts", *sides), ["asset_number", "ts"])
+    return Lookup(sides, ["asset_number", "ts"]).join(notes)
 
 
 def time_weighted_average(readings: DataFrame, max_hold_seconds: int = HOUR) -> DataFrame:
@@ -167,30 +171,17 @@ def _points(readings: DataFrame) -> DataFrame:
     return usable_readings(readings).groupBy("asset_number", "ts").agg(F.avg("sensor_value").alias("point_value"))
 
 
-def _overlay_blocks(points: DataFrame, seconds: int, origins: list[int]) -> DataFrame:
-    """Show every block the points of its neighbours (``origin`` -1 is the one before), lined up by offset."""
+def _into_blocks(points: DataFrame, seconds: int, shifts: Column) -> DataFrame:
+    """Copy each point into the blocks that lie ``shifts`` from its own, at the same offset."""
     ts = F.col("ts")
-    return points.withColumn("origin", F.explode(F.lit(origins))).withColumns(
-        {"block": floor_div(ts, seconds) - F.col("origin"), "offset": F.pmod(ts, F.lit(seconds))}
+    return points.withColumn("shift", F.explode(shifts)).withColumns(
+        {"block": floor_div(ts, seconds) + F.col("shift"), "offset": F.pmod(ts, F.lit(seconds))}
     )
 
 
-def _from_block(origin: int, column: str) -> Column:
-    return F.when(F.col("origin") == origin, F.col(column))
-
-
-def _offsets_before(*, inclusive: bool) -> WindowSpec:
-    return _growing_frame(F.asc("offset"), inclusive)
-
-
-def _offsets_after(*, inclusive: bool) -> WindowSpec:
-    return _growing_frame(F.desc("offset"), inclusive)
-
-
-def _growing_frame(order: Column, inclusive: bool) -> WindowSpec:
-    window = Window.partitionBy("asset_number", "block").orderBy(order)
-    return window.rangeBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+def _preceding(*order: Column) -> WindowSpec:
+    return Window.partitionBy("asset_number", "block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _add(left: Column, right: Column) -> Column:
-    return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
+def _add(first: Column, *optional: Column) -> Column:
+    return sum(map(F.zeroifnull, optional), first)

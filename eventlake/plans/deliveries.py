@@ -1,28 +1,21 @@
 """Jobs that check what senders delivered, and that deliver files in the same layout."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventlake.operators.deliveries import audit_files, check_lines, missing_hours, resent_files
 from eventlake.operators.quality import arrival_delays
 from eventlake.plans.common import sensor_readings
-from eventlake.schemas import FOLDER_DATE, READING
 from eventlake.sources.datasets import read_dataset
 from eventlake.sources.landing import export_hourly_files, summarise_export
 from eventlake.storage.scratch import RunFolder
-from eventlake.tables.quarantine import write_split
+from eventlake.tables.quarantine import quarantine_lines
 
 
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the landed lines that have all required fields, and return the others with their place and reason."""
-    _, quarantine = write_split(
-        check_lines(read_dataset(spark, data_dir, "landing_files")),
-        F.col("reason").isNull(),
-        RunFolder(spark, "landing_check").path,
-        passed_columns=["file_path", *READING.names, *FOLDER_DATE],
-        quarantine_columns=["file_path", "line_no", "reason", "csv_line"],
-    )
-    return quarantine
+    checked = check_lines(read_dataset(spark, data_dir, "landing_files"))
+    _, quarantine = quarantine_lines(checked, RunFolder(spark, "landing_check") / "lines")
+    return quarantine.select("file_path", "line_no", "reason", "csv_line")
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,18 +65,15 @@ def event_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_timestamp_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the readings with a sound or repairable time, quarantine the others, and list every fault."""
-    readings = sensor_readings(spark, data_dir)
-    diagnosed = diagnose_timestamps(readings)
-    mended_ts = F.coalesce("repaired_ts", "ts").alias("ts")
-    write_split(
-        diagnosed,
-        F.col("fault").isNull() | F.col("repaired_ts").isNotNull(),
-        RunFolder(spark, "clock_check").path,
-        passed_columns=[mended_ts if name == "ts" else name for name in readings.columns],
-        quarantine_columns=[*readings.columns, "fault"],
+    diagnosed = diagnose_timestamps(sensor_readings(spark, data_dir))
+    mended = diagnosed.withColumns({"ts": F.coalesce("repaired_ts", "ts"), "sent_ts": F.when(F.isnotnull("fault"), F.col("ts"))})
+    is_sound = F.isnull("fault") | F.isnotnull("repaired_ts")
+    sound, quarantine = write_split(mended, is_sound, RunFolder(spark, "clock_check") / "readings")
+    return (
+        sound.where(F.isnotnull("fault"))
+        .unionByName(quarantine)
+        .select("asset_number", F.col("sent_ts").alias("ts"), "sensor_value", "landed_at", "fault", "repaired_ts")
     )
-    faulty = diagnosed.where(F.col("fault").isNotNull())
-    return faulty.select("asset_number", "ts", "sensor_value", "landed_at", "fault", "repaired_ts")
 
 
 def event_table_compaction(

@@ -1,7 +1,6 @@
 """Jobs that load, check, publish and amend the register of property sales."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventlake.operators.sales_cleaning import check_download, column_profile, double_registrations, street_variants
 from eventlake.schemas import SALE
@@ -10,7 +9,7 @@ from eventlake.sources.sales_download import read_sales_download, unpack_downloa
 from eventlake.storage.scratch import RunFolder
 from eventlake.tables.changes import append
 from eventlake.tables.pinned import PinnedTable
-from eventlake.tables.quarantine import write_split
+from eventlake.tables.quarantine import quarantine_lines
 from eventlake.tables.sales_upkeep import apply_changes, publish_by_year
 
 
@@ -23,14 +22,9 @@ def property_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def property_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the download's sound lines, and return those that a tolerant load would blank out or count twice."""
-    _, quarantine = write_split(
-        check_download(read_dataset(spark, data_dir, "property_csv_lines")),
-        F.col("reason").isNull(),
-        RunFolder(spark, "download_check").path,
-        passed_columns=SALE.names,
-        quarantine_columns=["line_no", "reason", "field_count", "csv_line"],
-    )
-    return quarantine
+    checked = check_download(read_dataset(spark, data_dir, "property_csv_lines"))
+    _, quarantine = quarantine_lines(checked, RunFolder(spark, "download_check") / "lines")
+    return quarantine.select("line_no", "reason", "field_count", "csv_line")
 
 
 def property_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,6 @@
-"""The declared schemas. Nothing in the library infers a schema from CSV."""
+"""The declared schemas. Nothing in the library infers a schema."""
+
+from collections.abc import Iterable
 
 from pyspark.sql.types import (
     DataType,
@@ -12,8 +14,8 @@ from pyspark.sql.types import (
 )
 
 
-def _record(**fields: DataType) -> StructType:
-    return StructType([StructField(name, data_type) for name, data_type in fields.items()])
+def _record(leading: Iterable[StructField] = (), /, **fields: DataType) -> StructType:
+    return StructType([*leading, *(StructField(name, data_type) for name, data_type in fields.items())])
 
 
 # The header that senders write. Readers skip it and bind fields by position.
@@ -61,3 +63,16 @@ SALE = _record(
     district=StringType(),
     county=StringType(),
 )
+
+# The tables of a data folder.
+DATASETS = {
+    "sensor_readings": _record(READING, **dict.fromkeys(FOLDER_DATE, IntegerType()), landed_at=TimestampType()),
+    "landing_files": _record(file_path=StringType(), landed_at=TimestampType(), csv_text=StringType()),
+    "workspace_users": _record(user_id=LongType(), user_name=StringType()),
+    "sandbox_deletes": _record(
+        request_id=LongType(), user_id=LongType(), asset_number=StringType(), from_ts=LongType(), to_ts=LongType()
+    ),
+    "property_sales": SALE,
+    "property_csv_lines": _record(line_no=LongType(), csv_line=StringType()),
+    "property_changes": _record(SALE, change_id=LongType(), published_at=TimestampType(), record_status=StringType()),
+}

@@ -66,4 +66,4 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **c
         name: spec.combine(spec.over(spec.value, range_keys, order), F.col(carries[name]))
         for name, spec in columns.items()
     }
-    return ranged.join(carried, range_keys).withColumns(results).drop(_RANGE, *carries.values())
+    return ranged.join(carried, range_keys).withColumns(results).select(*rows.columns, *columns)

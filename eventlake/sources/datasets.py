@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlake.schemas import DATASETS
 from eventlake.storage import filesystem
 
 # A backlog is worked off in batches that give every core about this much input.
@@ -10,7 +11,7 @@ BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(DATASETS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,7 +21,7 @@ def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern that only it matches.
         path = f"{data_dir}/{{{name}}}.parquet"
     return (
-        spark.readStream.schema(read_dataset(spark, data_dir, name).schema)
+        spark.readStream.schema(DATASETS[name])
         .option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
         .parquet(path)
     )

@@ -44,11 +44,19 @@ def create_table(spark: SparkSession, name: str, schema: StructType, location: s
     if database:
         create_database(spark, database)
     if not spark.catalog.tableExists(name):
+        filesystem.make_folder(spark, location)
         spark.catalog.createTable(name, path=location, source="parquet", schema=schema)
     elif (actual := table_layout(spark, name).location) != location:
         raise ValueError(f"Table {name} exists at {actual}, not at {location}")
 
 
+def attach_table(spark: SparkSession, name: str, schema: StructType, location: str) -> None:
+    """Name a table that is stored already, as every new session must if its catalog does not last."""
+    if not filesystem.exists(spark, location):
+        raise FileNotFoundError(f"There is no table at {location}")
+    create_table(spark, name, schema, location)
+
+
 def save_table(rows: DataFrame, name: str, location: str, partition_by: Sequence[str] = ()) -> None:
     """Write rows as a new table in a new folder, with one subfolder for each value of ``partition_by``."""
     spark = rows.sparkSession

@@ -26,19 +26,13 @@ def delete_where(table: PinnedTable, condition: Column, marks: Marks | None = No
     As in SQL, rows for which it is unknown stay. If there are none to delete, nothing is written.
     """
     affected = table.files_holding(table.scan().where(condition))
-    return _rewrite(table, affected, lambda rows: rows.where(~condition.eqNullSafe(True)), marks)
-
-
-def delete_keys(table: PinnedTable, keys: Lookup) -> int:
-    """Delete the rows whose key is among ``keys``, and return their number."""
-    affected = table.files_holding(keys.join(table.scan(), "left_semi"))
-    return _rewrite(table, affected, lambda rows: keys.join(rows, "left_anti"))
+    return rewrite(table, affected, lambda rows: rows.where(~condition.eqNullSafe(True)), marks)
 
 
 def update_where(table: PinnedTable, condition: Column, assignments: Mapping[str, Column]) -> None:
     """Assign new values, computed from the old row, wherever a deterministic condition is true."""
     values = {name: F.when(condition, value).otherwise(F.col(name)) for name, value in assignments.items()}
-    _rewrite(table, table.files_holding(table.scan().where(condition)), lambda rows: rows.withColumns(values))
+    rewrite(table, table.files_holding(table.scan().where(condition)), lambda rows: rows.withColumns(values))
 
 
 def merge(
@@ -70,12 +64,13 @@ def upsert(table: PinnedTable, rows: DataFrame, keys: Sequence[str], marks: Mark
     merge(table, rows, keys, lambda _, new: new, marks)
 
 
-def _rewrite(
+def rewrite(
     table: PinnedTable,
     files: Sequence[DataFile],
     change: Callable[[DataFrame], DataFrame],
     marks: Marks | None = None,
 ) -> int:
+    """Replace the rows of ``files``, if there are any, by ``change(those rows)``. Returns how many fewer they are."""
     rows_before = table.row_count
     if files:
         table.commit(add=table.write(change(table.read(files))), remove=files, marks=marks)

@@ -24,9 +24,14 @@ def greatest_asset_report(spark: SparkSession, table: str) -> DataFrame:
     return events_of_greatest_asset(read_table(spark, table))
 
 
+def greatest_asset_hours(spark: SparkSession, table: str) -> DataFrame:
+    """The greatest asset's mean value per hour, in order of time."""
+    return hourly_averages(greatest_asset_report(spark, table))
+
+
 def greatest_asset_chart(spark: SparkSession, table: str) -> pd.DataFrame:
-    """The greatest asset's hourly averages as a local table to plot. It has a row per hour, not per event."""
-    return hourly_averages(greatest_asset_report(spark, table)).toPandas()
+    """`greatest_asset_hours` as a local table to plot. It has a row per hour, not per event."""
+    return greatest_asset_hours(spark, table).toPandas()
 
 
 def preview(rows: DataFrame, limit: int = PREVIEW_ROWS) -> pd.DataFrame:

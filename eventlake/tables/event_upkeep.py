@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.clock import utc_day
-from eventlake.operators.delete_requests import resolve_queue
+from eventlake.operators.delete_requests import RequestQueue
 from eventlake.operators.events import latest_readings, usable_readings
 from eventlake.schemas import FOLDER_DATE
-from eventlake.skew.lookup import Lookup
 from eventlake.sources.landing import read_landing
-from eventlake.tables.changes import delete_keys, delete_where, merge, replace_all
+from eventlake.tables.changes import delete_where, merge, replace_all, rewrite
 from eventlake.tables.pinned import DataFile, PinnedTable
 
 DEFAULT_ROWS_PER_FILE = 10_000_000
@@ -63,10 +62,11 @@ def archive_before(live: PinnedTable, archive_location: str, cutoff_ts: int) ->
 def apply_delete_requests(table: PinnedTable, requests: DataFrame) -> DataFrame:
     """Carry out a queue of delete requests in one rewrite, and report on each as if they had run one by one."""
     rows_before = table.row_count
-    outcome = resolve_queue(table.read(), requests)
-    delete_keys(table, Lookup(outcome.doomed, outcome.doomed.columns))
+    queue, stays = RequestQueue(table.read(), requests), F.col("_request").isNull()
+    affected = table.files_holding(queue.assign(table.scan(), "_request").where(~stays))
+    rewrite(table, affected, lambda rows: queue.assign(rows, "_request").where(stays))
     remaining = rows_before - F.col("removed_before") - F.col("removed_rows")
-    return outcome.per_request.select("request_id", "removed_rows", remaining.alias("remaining_rows"))
+    return queue.report().select("request_id", "removed_rows", remaining.alias("remaining_rows"))
 
 
 def upsert_readings(readings: DataFrame, location: str) -> PinnedTable:

@@ -162,13 +162,10 @@ class PinnedTable:
 
 def describe_files(scan: DataFrame, root: str, partition_by: Sequence[str]) -> list[DataFile]:
     """List the non-empty files behind a Parquet scan. The tasks read only the files' footers."""
-    files = scan.groupBy(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_size").alias("size_bytes"),
-        _partition(partition_by).alias("partition"),
-    ).agg(F.count("*").alias("row_count"))
-    described = (DataFile.from_record({**row.asDict(), "root": root}) for row in files.collect())
-    return sorted(described, key=lambda file: file.path)
+    path, size = F.col("_metadata.file_path").alias(FILE), F.col("_metadata.file_size").alias("_size")
+    files = scan.groupBy(path, size, *partition_by).agg(F.count("*").alias("_rows"))
+    facts = sorted(files.select(FILE, "_size", "_rows", _partition(partition_by)).collect())
+    return [DataFile(path, root, size, rows, tuple(partition)) for path, size, rows, partition in facts]
 
 
 def _partition(partition_by: Sequence[str]) -> Column:

@@ -1,31 +1,29 @@
 """Storing the outcome of a validation: the rows that passed, and those set aside."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.storage.scratch import cached
-
+from eventlake.session import overridden
 
-def write_split(
-    checked: DataFrame,
-    passes: Column,
-    folder: str,
-    passed_columns: Sequence[str | Column],
-    quarantine_columns: Sequence[str | Column],
-) -> tuple[DataFrame, DataFrame]:
-    """Write each row to exactly one of the new tables ``<folder>/passed`` and ``<folder>/quarantine``.
+PASSED, QUARANTINE = "passed", "quarantine"
 
-    The checks run once for both. Returns the two tables as stored.
-    """
-    with cached(checked.withColumn("_passes", passes.eqNullSafe(True))) as rows:
-        return (
-            _write(rows.where(F.col("_passes")).select(*passed_columns), f"{folder}/passed"),
-            _write(rows.where(~F.col("_passes")).select(*quarantine_columns), f"{folder}/quarantine"),
-        )
 
+def write_split(rows: DataFrame, passes: Column, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write each row to ``verdict=passed`` or ``verdict=quarantine`` in a new folder, and return the two tables.
 
-def _write(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    It is one pass with one commit, so the two always add up to the input.
+    """
+    spark, verdict = rows.sparkSession, F.col("verdict")
+    judged = rows.withColumn("verdict", F.when(passes, PASSED).otherwise(QUARANTINE))
+    # A task that may keep both its files open has no need to sort its rows by verdict.
+    with overridden(spark, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+        judged.write.partitionBy("verdict").parquet(folder)
+    stored = spark.read.schema(judged.schema).parquet(folder)
+    return stored.where(verdict == PASSED).drop("verdict"), stored.where(verdict == QUARANTINE).drop("verdict")
+
+
+def quarantine_lines(checked: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """`write_split` for parsed CSV lines, which pass if they have no ``reason``. Only failing ones keep their text."""
+    passes = F.col("reason").isNull()
+    passed, quarantine = write_split(checked.withColumn("csv_line", F.when(~passes, F.col("csv_line"))), passes, folder)
+    return passed.drop("csv_line", "field_count", "reason"), quarantine
