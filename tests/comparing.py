@@ -1,7 +1,9 @@
 """Comparing a DataFrame with rows from DuckDB or from plain Python."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -18,6 +20,13 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """Rows as tuples, with timestamps in UTC and without a zone."""
     table = _plain(table)
