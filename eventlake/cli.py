@@ -38,13 +38,14 @@ _AUDITS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A tabular result is written to ``--output``, or else its first rows are shown."""
     options = _parser().parse_args(arguments)
-    result = options.command(SparkSession.getActiveSession() or build_session(), options)
-    if isinstance(result, str):
-        print(result)
-    elif options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(options.rows, truncate=60)
+    with removing_run_folders():
+        result = options.command(SparkSession.getActiveSession() or build_session(), options)
+        if isinstance(result, str):
+            print(result)
+        elif options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(options.rows, truncate=60)
 
 
 def _generate(spark: SparkSession, options: argparse.Namespace) -> str:

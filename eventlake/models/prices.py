@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventlake.functions.sales import tidy_name
 from eventlake.operators.sales_cleaning import distinct_sales
 from eventlake.skew.lookup import Lookup
-from eventlake.storage.scratch import materialize
+from eventlake.storage.scratch import materialize, materialize_columns
 
 # Every category counts as if it had this many more sales at no effect. That damps rare categories.
 PRIOR_SALES = 1.0
@@ -16,9 +16,12 @@ PRIOR_SALES = 1.0
 # Log prices further than this many standard deviations from the mean, such as token sales for 1, teach nothing.
 MAX_DEVIATIONS = 3.0
 
+# What the model reads, besides the columns that give a home's kind.
+PRICE_COLUMNS = ("price_paid", "sale_day", "county", "town_city")
+
 
 class PriceModel:
-    """Learns from `priced_sales` the effects of the year, of the ``kind`` columns, the county and the town.
+    """Learns, in two passes over ``sales``, the effects of the year, of the ``kind`` columns, the county and the town.
 
     Each effect is fitted to what the ones before it left unexplained. A town is thus a correction to its county,
     and an unknown category falls back on the coarser ones. Effects are tables, so there can be any number of towns.
@@ -27,7 +30,6 @@ class PriceModel:
     def __init__(self, sales: DataFrame, kind: Sequence[str]) -> None:
         factors = [["_year"], list(kind), ["_county"], ["_county", "_town"]]
         log_price = F.log("price_paid")
-        sales = materialize(sales.select("price_paid", "sale_day", "county", "town_city", *kind))
         mean, spread, self._last_year = sales.agg(
             F.avg(log_price), F.stddev_pop(log_price), F.max(F.year("sale_day"))
         ).first()
@@ -66,6 +68,7 @@ class PriceModel:
 
 def value_recent_sales(sales: DataFrame, from_year: int) -> DataFrame:
     """Learn from the sales before ``from_year`` and value the others, to compare with what was paid."""
-    sales, is_recent = distinct_sales(sales), F.year("sale_day") >= from_year
-    model = PriceModel(sales.where(~is_recent), ["property_type", "new_build"])
-    return model.predict(sales.where(is_recent)).select("id", "transaction_date", "price_paid", "predicted_price")
+    kind, is_recent = ["property_type", "new_build"], F.year("sale_day") >= from_year
+    model = PriceModel(materialize_columns(distinct_sales(sales, *PRICE_COLUMNS, *kind).where(~is_recent)), kind)
+    recent = distinct_sales(sales, "id", "transaction_date", *PRICE_COLUMNS, *kind).where(is_recent)
+    return model.predict(recent).select("id", "transaction_date", "price_paid", "predicted_price")

@@ -5,14 +5,18 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.models.prices import PriceModel
+from eventlake.models.prices import PRICE_COLUMNS, PriceModel
 from eventlake.operators.sales_cleaning import distinct_sales, tidy_address
 from eventlake.skew.lookup import Lookup
-from eventlake.storage.scratch import materialize
+from eventlake.storage.scratch import materialize, materialize_columns
 
 # Detached, semi-detached, terraced, flat and other.
 TYPE_CODES = ["D", "S", "T", "F", "O"]
 
+_TENURE = ("estate_type", "new_build")
+_SHARE_STEP = 0.25
+_LOG_PRICE_STEP = 0.05
+
 
 def predict_types(sales: DataFrame, from_year: int, seed: int = 0) -> DataFrame:
     """Learn from the typed sales before ``from_year``, and add a ``predicted_type`` to all other sales.
@@ -20,27 +24,33 @@ def predict_types(sales: DataFrame, from_year: int, seed: int = 0) -> DataFrame:
     A decision tree weighs the types under which the address has sold before, the price against that of its
     town and year, the tenure, and whether the address has a flat or a house number.
     """
-    sales = distinct_sales(sales).withColumn("address", _address_key())
+    is_flat, is_numbered = F.trim("saon") != "", F.col("paon").rlike(r"\A *[0-9]")
+    address = [_address_key().alias("address"), is_flat.alias("is_flat"), is_numbered.alias("is_numbered")]
+    facts = [*PRICE_COLUMNS, *_TENURE, "property_type", *address]
     teaches = (F.col("property_type").isin(TYPE_CODES) & (F.year("sale_day") < from_year)).eqNullSafe(True)
-    training, wanted = materialize(sales.where(teaches)), sales.where(~teaches)
+    training = materialize_columns(distinct_sales(sales, *facts).where(teaches))
+    wanted = distinct_sales(sales, "id", "transaction_date", *facts).where(~teaches)
     returned = ["id", "transaction_date", "price_paid", "property_type"]
     if training.isEmpty():
         return wanted.select(*returned, F.lit(TYPE_CODES[-1]).alias("predicted_type"))
 
-    prices = PriceModel(training, ["estate_type", "new_build"])
+    prices = PriceModel(training, _TENURE)
     sold_as = {f"sold_as_{code}": F.col("property_type") == code for code in TYPE_CODES}
     counts = (F.count_if(is_type).alias(name) for name, is_type in sold_as.items())
     history = Lookup(training.dropna(subset="address").groupBy("address").agg(*counts), ["address"])
+    features = _features(list(sold_as)).alias("features")
 
     # A training sale must not find its own type in its address's history.
     without_own = {name: F.col(name) - is_type.cast("int") for name, is_type in sold_as.items()}
     examples = history.join(prices.predict(training), "left").withColumns(without_own)
     label = F.array_position(F.lit(TYPE_CODES), F.col("property_type")) - 1
-    features = _features(list(sold_as)).alias("features")
-    tree = DecisionTreeClassifier(maxDepth=9, minInstancesPerNode=5, seed=seed)
-    model = tree.fit(materialize(examples.select(features, label.alias("label"))))
+    # The features take few values, so the tree's many passes go over weighted cases and not over the sales.
+    cases = materialize(examples.groupBy(features, label.alias("label")).count())
+    tree = DecisionTreeClassifier(maxDepth=9, maxBins=64, minWeightFractionPerNode=0.002, weightCol="count", seed=seed)
+    model = tree.fit(cases.withColumn("features", array_to_vector("features")))
 
-    predicted = model.transform(history.join(prices.predict(wanted), "left").select(*returned, features))
+    described = history.join(prices.predict(wanted), "left")
+    predicted = model.transform(described.select(*returned, array_to_vector(features).alias("features")))
     return predicted.select(*returned, F.lit(TYPE_CODES)[F.col("prediction").cast("int")].alias("predicted_type"))
 
 
@@ -52,11 +62,11 @@ def _address_key() -> Column:
 def _features(history: list[str]) -> Column:
     earlier_sales = sum(F.col(name) for name in history)
     features = [
-        *(F.try_divide(name, earlier_sales) for name in history),
-        F.log(F.col("price_paid") / F.col("predicted_price")),
+        *(F.ceil(F.try_divide(name, earlier_sales) / _SHARE_STEP) for name in history),
+        F.floor(F.log(F.col("price_paid") / F.col("predicted_price")) / _LOG_PRICE_STEP),
         F.col("estate_type") == "L",
         F.col("new_build") == "Y",
-        F.trim("saon") != "",
-        F.col("paon").rlike(r"\A *[0-9]"),
+        F.col("is_flat"),
+        F.col("is_numbered"),
     ]
-    return array_to_vector(F.array(*(F.zeroifnull(feature.cast("double")) for feature in features)))
+    return F.array(*(F.zeroifnull(feature.cast("int")) for feature in features))

@@ -12,7 +12,7 @@ from eventlake.operators.events import measured_readings, usable_readings
 from eventlake.session import group_limit
 from eventlake.skew.lookup import Lookup
 from eventlake.skew.median import exact_medians
-from eventlake.storage.scratch import materialize
+from eventlake.storage.scratch import materialize, materialize_columns
 
 # The median absolute deviation of a normal distribution, in standard deviations.
 NORMAL_MAD = 0.6745
@@ -68,7 +68,7 @@ def clipped_baselines(readings: DataFrame, deviations: float = 3.0, max_passes:
     )
     if not large.count:
         return in_tasks
-    large_values = materialize(large.join(values, "left_semi"))
+    large_values = materialize_columns(large.join(values, "left_semi"))
     return in_tasks.unionByName(_clip_spread_out(large_values, large.rows, deviations, max_passes))
 
 

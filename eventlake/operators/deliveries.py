@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventlake.functions.clock import HOUR, in_calendar
 from eventlake.functions.csv_text import bind_fields, has_content, split_fields, split_lines
 from eventlake.functions.numbers import floor_div, is_finite, parse_decimal, parse_integer
-from eventlake.schemas import FOLDER_COLUMNS, LANDING_HEADER, READING
+from eventlake.schemas import FOLDER_COLUMNS, FOLDER_DATE, LANDING_HEADER, READING
 from eventlake.skew.running import min_before, sum_before, with_running
 from eventlake.storage.scratch import materialize
 
@@ -19,10 +19,11 @@ _FILE_NAME = r"events-([0-9]{8}_[0-9]{6})-(s[0-9]+)(-r[0-9]+)?\.csv\z"
 
 def check_lines(files: DataFrame) -> DataFrame:
     """One row per data line, with its place, its typed fields and the ``reason`` why it fails, if it does."""
+    folder_date = (_folder_number(folder).alias(column) for folder, column in FOLDER_COLUMNS.items())
     lines = (
-        files.select("file_path", split_lines(F.col("csv_text")).alias("lines"))
+        files.select("file_path", *folder_date, split_lines(F.col("csv_text")).alias("lines"))
         .withColumn("header_no", F.array_position(F.transform("lines", has_content), True))
-        .select("file_path", "header_no", F.posexplode_outer("lines").alias("index", "csv_line"))
+        .select("file_path", *FOLDER_DATE, "header_no", F.posexplode_outer("lines").alias("index", "csv_line"))
         .withColumn("line_no", F.col("index").cast("bigint") + 1)
         .where((F.col("line_no") > F.col("header_no")) & has_content(F.col("csv_line")))
         .withColumn("fields", split_fields(F.col("csv_line")))
@@ -37,7 +38,7 @@ def check_lines(files: DataFrame) -> DataFrame:
         parse_integer(F.col("ts")).alias("ts"),
         parse_decimal(F.col("sensor_value")).alias("sensor_value"),
         "description",
-        *(_folder_number(folder).alias(column) for folder, column in FOLDER_COLUMNS.items()),
+        *FOLDER_DATE,
     )
     reason = (
         F.when(F.col("field_count") != len(READING), "field_count")

@@ -55,7 +55,7 @@ def stuck_runs(readings: DataFrame, min_points: int = 5) -> DataFrame:
         .where(F.col("stuck_value").isNotNull())
     )
     run_no, is_long = F.col("run_no"), F.col("point_count") >= min_points
-    is_inner = (run_no > 1) & (run_no < F.max(run_no).over(Window.partitionBy("asset_number", "scope")))
+    is_inner = (run_no > 1) & (run_no < F.max(run_no).over(Window.partitionBy("scope", "asset_number")))
     daily_runs = _join_runs(points, F.lit(True)).withColumn("scope", F.when(is_inner, F.col("scope")))
     runs = _join_runs(daily_runs.where(F.col("scope").isNull() | is_long), run_no == 1)
     return runs.where(is_long).drop("scope", "run_no")
@@ -127,7 +127,7 @@ def level_shift(readings: DataFrame, min_run_days: int = 3) -> DataFrame:
 
 def _join_runs(runs: DataFrame, adjoins_previous: Column) -> DataFrame:
     """Join consecutive runs of equal value within each asset and ``scope``, and number the results from 1."""
-    in_order = Window.partitionBy("asset_number", "scope").orderBy("start_ts", "stuck_value")
+    in_order = Window.partitionBy("scope", "asset_number").orderBy("start_ts", "stuck_value")
     begins = ~(adjoins_previous & F.lag("stuck_value").over(in_order).eqNullSafe(F.col("stuck_value")))
     return (
         runs.withColumn("begins", begins.cast("int"))

@@ -11,13 +11,15 @@ from eventlake.schemas import SALE
 from eventlake.skew.edit_distance import near_matches
 from eventlake.skew.lookup import Lookup
 from eventlake.sources.sales_download import typed_sales
-from eventlake.storage.scratch import materialize
+from eventlake.storage.scratch import materialize, materialize_columns
 
 ADDRESS = ("postcode", "paon", "saon", "street")
 
 # The record statuses of an amendment.
 ADDED, CHANGED, DELETED = "A", "C", "D"
 
+_FINGERPRINT = ("_first_half", "_second_half")
+
 
 def priced_sales(sales: DataFrame) -> DataFrame:
     """The sales with a positive price and a date, with their UTC ``sale_day``."""
@@ -25,9 +27,15 @@ def priced_sales(sales: DataFrame) -> DataFrame:
     return priced.withColumn("sale_day", utc_date(F.col("transaction_date")))
 
 
-def distinct_sales(sales: DataFrame) -> DataFrame:
-    """`priced_sales` without rows that repeat whole. Different rows with one id stay."""
-    return priced_sales(sales.distinct())
+def distinct_sales(sales: DataFrame, *columns: str | Column) -> DataFrame:
+    """The given columns of `priced_sales`, once for each distinct row. Different rows with one id stay.
+
+    A 128-bit fingerprint stands in for the other columns, which are most of a row, so they are not shuffled.
+    """
+    # The hash skips nulls, so the null flags tell (1, null) from (null, 1).
+    content = [*sales.columns, *map(F.isnull, sales.columns)]
+    fingerprint = (F.xxhash64(F.lit(half), *content).alias(half) for half in _FINGERPRINT)
+    return priced_sales(sales).select(*columns, *fingerprint).distinct().drop(*_FINGERPRINT)
 
 
 def tidy_address() -> dict[str, Column]:
@@ -52,7 +60,7 @@ def check_download(lines: DataFrame) -> DataFrame:
         .when(F.zeroifnull("price_paid") <= 0, "bad_price")
         .when(F.col("transaction_date").isNull(), "bad_date")
     )
-    parsed = materialize(parsed.withColumn("reason", fault).drop("fields"))
+    parsed = materialize_columns(parsed.withColumn("reason", fault).drop("fields"))
     repeated_ids = (
         parsed.where(F.col("reason").isNull())
         .groupBy("id")

@@ -6,17 +6,17 @@ from pyspark.sql import functions as F
 from eventlake.operators.sales_cleaning import ADDRESS, addressed_sales, distinct_sales, priced_sales
 from eventlake.skew.lookup import Lookup
 from eventlake.skew.median import exact_medians
-from eventlake.storage.scratch import materialize
+from eventlake.storage.scratch import materialize_columns
 
 HOME_TYPES = {"D": "detached", "S": "semi_detached", "T": "terraced", "F": "flats"}
 
 
 def monthly_medians(sales: DataFrame) -> DataFrame:
     """Each county's monthly sales and exact median price, against the same month a year earlier."""
-    keys, month = ["county", "sale_month"], F.trunc("sale_day", "month")
-    # Counting before repeats are removed overstates a month, which is safe and saves shuffling whole rows twice.
-    sizes = priced_sales(sales).withColumn("sale_month", month).groupBy(*keys).agg(F.count("*").alias("value_count"))
-    medians = exact_medians(distinct_sales(sales).withColumn("sale_month", month), keys, "price_paid", sizes)
+    keys, month = ["county", "sale_month"], F.trunc("sale_day", "month").alias("sale_month")
+    # Counting before repeats are removed overstates a month, which is safe and saves a second shuffle.
+    sizes = priced_sales(sales).groupBy("county", month).agg(F.count("*").alias("value_count"))
+    medians = exact_medians(distinct_sales(sales, "county", month, "price_paid"), keys, "price_paid", sizes)
     month_no = F.year("sale_month") * 12 + F.month("sale_month")
     a_year_earlier = Window.partitionBy("county").orderBy(month_no).rangeBetween(-12, -12)
     return medians.select(
@@ -36,7 +36,7 @@ def area_rollup(sales: DataFrame) -> DataFrame:
         "new_builds": F.col("new_build") == "Y",
         "leaseholds": F.col("estate_type") == "L",
     }
-    towns = distinct_sales(sales).groupBy(*areas).agg(
+    towns = distinct_sales(sales, *areas, kind, "new_build", "estate_type", "price_paid").groupBy(*areas).agg(
         F.count("*").alias("sales"),
         F.sum("price_paid").alias("paid"),
         *(F.count_if(condition).alias(name) for name, condition in mix.items()),
@@ -85,7 +85,7 @@ def comparables(sales: DataFrame, days: int = 365) -> DataFrame:
     """
     market = ["county", "town_city", "property_type"]
     own = ["id", "transaction_date", "price_paid"]
-    kept = materialize(distinct_sales(sales.dropna(subset=market)).select(*own, *market, "sale_day"))
+    kept = materialize_columns(distinct_sales(sales.dropna(subset=market), *own, *market, "sale_day"))
     by_day = Window.partitionBy(*market).orderBy(F.unix_date("sale_day"))
 
     def trailing_sum(column: str) -> Column:

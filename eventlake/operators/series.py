@@ -110,7 +110,7 @@ def time_weighted_average(readings: DataFrame, max_hold_seconds: int = HOUR) ->
     """Each asset's daily mean by time: a value holds until the next, but for ``max_hold_seconds`` at most."""
     ts, day = F.col("ts"), F.col("day")
     days_reached = F.sequence(floor_div(ts, DAY), floor_div(ts + (max_hold_seconds - 1), DAY))
-    next_ts = F.lead(ts).over(Window.partitionBy("asset_number", day).orderBy(ts))
+    next_ts = F.lead(ts).over(Window.partitionBy(day, "asset_number").orderBy(ts))
     held = F.least(next_ts, ts + max_hold_seconds, (day + 1) * DAY) - F.greatest(ts, day * DAY)
     return (
         _points(readings)
@@ -136,7 +136,7 @@ def smoothed_level(readings: DataFrame, half_life_seconds: int = HOUR) -> DataFr
     end of the block before, and a short fold over the blocks' ends gives that term.
     """
     block_seconds = _HALF_LIVES_PER_BLOCK * half_life_seconds
-    ts, value, block = F.col("ts"), F.col("point_value"), ["asset_number", "block"]
+    ts, value, block = F.col("ts"), F.col("point_value"), ["block", "asset_number"]
 
     def decay(seconds: Column) -> Column:
         return F.pow(0.5, seconds / half_life_seconds)
@@ -164,7 +164,7 @@ def smoothed_level(readings: DataFrame, half_life_seconds: int = HOUR) -> DataFr
     )
     carries = points.groupBy(*block).agg(F.max("point").alias("end")).select(*block, previous_end.alias("previous"))
     smoothed = true_level(F.col("point"), F.col("previous")).alias("smoothed_value")
-    return points.join(carries, block).select("asset_number", ts, value, smoothed)
+    return points.join(carries, block, "left").select("asset_number", ts, value, smoothed)
 
 
 def _points(readings: DataFrame) -> DataFrame:
@@ -180,7 +180,7 @@ def _into_blocks(points: DataFrame, seconds: int, shifts: Column) -> DataFrame:
 
 
 def _preceding(*order: Column) -> WindowSpec:
-    return Window.partitionBy("asset_number", "block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return Window.partitionBy("block", "asset_number").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _add(first: Column, *optional: Column) -> Column:

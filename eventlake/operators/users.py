@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.identifiers import ascii_lower, is_ascii, to_identifier
+from eventlake.skew.lookup import Lookup
 
 
 def database_names(users: DataFrame) -> DataFrame:
@@ -13,4 +14,4 @@ def database_names(users: DataFrame) -> DataFrame:
         "user_id", name.alias("database_name"), is_ascii(name).alias("is_ascii"), ascii_lower(name).alias("folded")
     )
     sharing = named.groupBy("folded").agg(F.count("*").alias("sharing_users"))
-    return named.join(sharing, "folded").drop("folded")
+    return Lookup(sharing, ["folded"]).join(named).drop("folded")

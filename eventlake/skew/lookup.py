@@ -41,8 +41,8 @@ class Lookup:
         key_hash = F.xxhash64(*self.keys)
         hot_hashes = facts.select(key_hash.alias("key_hash")).freqItems(["key_hash"], HOT_SHARE).first()[0]
         slices = F.when(key_hash.isin(hot_hashes), shuffle_partitions(facts.sparkSession)).otherwise(1)
-        # The partition number spreads rows that are equal in every column.
-        salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), slices)
+        # The input partition is the same when a task is retried, and it spreads even rows that are all alike.
+        salt = F.pmod(F.spark_partition_id(), slices)
         every_salt = F.explode(F.sequence(F.lit(0), slices - 1))
         return facts.withColumn("_salt", salt), self.rows.withColumn("_salt", every_salt), [*self.keys, "_salt"]
 

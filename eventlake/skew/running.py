@@ -61,9 +61,12 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **c
         ranged.groupBy(*range_keys)
         .agg(*(spec.aggregate(spec.value).alias(carries[name]) for name, spec in columns.items()))
         .withColumns({carry: columns[name].over(F.col(carry), keys, [_RANGE]) for name, carry in carries.items()})
+        .withColumn("_ranges", F.count("*").over(Window.partitionBy(*keys)))
+        .where(F.col("_ranges") > 1)
     )
     results = {
         name: spec.combine(spec.over(spec.value, range_keys, order), F.col(carries[name]))
         for name, spec in columns.items()
     }
-    return ranged.join(carried, range_keys).withColumns(results).select(*rows.columns, *columns)
+    # Only a range's first and last group can span several, so this broadcasts at most two rows per range.
+    return ranged.join(F.broadcast(carried), range_keys, "left").withColumns(results).select(*rows.columns, *columns)

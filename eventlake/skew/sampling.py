@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.numbers import floor_div
 from eventlake.skew.lookup import Lookup
-from eventlake.storage.scratch import materialize
+from eventlake.storage.scratch import materialize_columns
 
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed: int) -> DataFrame:
@@ -21,7 +21,7 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
         raise ValueError("one_in must be at least 1")
     # The hash skips nulls, so the null flags tell (1, null) from (null, 1).
     draw = F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns))
-    population = materialize(rows.distinct().withColumn("_draw", draw))
+    population = materialize_columns(rows.distinct().withColumn("_draw", draw))
     plans = population.groupBy(*strata).agg(
         floor_div(F.count("*") + (one_in - 1), one_in).alias("_quota"), F.ceil(F.sqrt(F.count("*"))).alias("_lots")
     )

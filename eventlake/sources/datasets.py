@@ -8,6 +8,9 @@ from eventlake.storage import filesystem
 # A backlog is worked off in batches that give every core about this much input.
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
+# By default a file stream skips, without a word, files that were last modified a week before its newest one.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``."""
@@ -22,6 +25,7 @@ def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         path = f"{data_dir}/{{{name}}}.parquet"
     return (
         spark.readStream.schema(DATASETS[name])
+        .options(**FILES_OF_ANY_AGE)
         .option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
         .parquet(path)
     )

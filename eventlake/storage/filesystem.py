@@ -63,14 +63,25 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def move_unless_taken(spark: SparkSession, draft: str, path: str) -> bool:
+    """Give a finished file its real name. Return false, and replace nothing, if that name is taken."""
+    system, target = resolve(spark, path)
+    if system.exists(target):
+        return False
+    system.mkdirs(target.getParent())
+    if not system.rename(resolve(spark, draft)[1], target):
+        raise OSError(f"Could not move {draft} to {path}")
+    return True
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a UTF-8 file that appears whole or not at all. Raise if the name is taken."""
-    system, target = resolve(spark, path)
-    _, draft = resolve(spark, f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}")
-    stream = system.create(draft, False)
+    draft = f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}"
+    system, draft_path = resolve(spark, draft)
+    stream = system.create(draft_path, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(target) or not system.rename(draft, target):
+    if not move_unless_taken(spark, draft, path):
         raise FileExistsError(path)

@@ -4,12 +4,15 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.storage import filesystem
 
+_made_in_block: ContextVar[list["RunFolder"]] = ContextVar("run folders")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may go without naming one."""
@@ -30,29 +33,41 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_columns(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, as a Parquet table. Better for many rows of which later steps read only some columns."""
+    path = RunFolder(rows.sparkSession, "step") / "rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for several actions. Lost blocks are computed again from their lineage."""
-    rows.persist()
+def removing_run_folders() -> Iterator[None]:
+    """Remove the run folders made inside a ``with`` block when it ends. Results must be used up by then."""
+    made: list[RunFolder] = []
+    outer = _made_in_block.set(made)
     try:
-        yield rows
+        yield
     finally:
-        rows.unpersist()
+        _made_in_block.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 class RunFolder:
     """A new folder with a unique name, made by this run. It is the only kind that the library ever removes.
 
-    ``name`` is a valid identifier, so it can also name the run's database or stream.
+    It lies in the shared folder unless a ``parent`` is given. Its ``name`` is a valid identifier, so it can also
+    name the run's database or stream.
     """
 
-    def __init__(self, spark: SparkSession, purpose: str) -> None:
+    def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None) -> None:
         if not re.fullmatch(r"[a-z_]+", purpose):
             raise ValueError(f"A purpose is lower-case letters and underscores, not {purpose!r}")
         self._spark = spark
         self.name = f"{purpose}_{uuid4().hex}"
-        self._path = filesystem.qualified(spark, f"{shared_root(spark)}/eventlake/{self.name}")
+        self._path = filesystem.qualified(spark, parent or f"{shared_root(spark)}/eventlake") + f"/{self.name}"
         filesystem.make_folder(spark, self._path)
+        _made_in_block.get([]).append(self)
 
     @property
     def path(self) -> str:

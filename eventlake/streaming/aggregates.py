@@ -11,10 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.functions.clock import HOUR, period_start, utc_date
 from eventlake.operators.events import measured_readings, usable_readings
+from eventlake.session import overridden
 from eventlake.streaming.runner import StreamRun, feed_tables
 from eventlake.tables.changes import merge, upsert
 from eventlake.tables.pinned import Marks, PinnedTable
 
+WINDOW_STATE_PARTITIONS = 4
+
 
 def keep_hourly_averages(readings: DataFrame, location: str, run: StreamRun) -> StreamingQuery:
     """Keep the count and sum of every asset's hours, revising an hour however late its rows come."""
@@ -72,7 +75,9 @@ def keep_closed_windows(
             F.count_if(F.col("value").isNull()).alias("late_count"),
         )
     )
-    return _keep_current(windows, "window_start", location, run)
+    # Every state partition writes files in every batch, and a year has only some 35,000 windows.
+    with overridden(readings.sparkSession, {"spark.sql.shuffle.partitions": str(WINDOW_STATE_PARTITIONS)}):
+        return _keep_current(windows, "window_start", location, run)
 
 
 def keep_latest_state(readings: DataFrame, location: str, run: StreamRun) -> StreamingQuery:

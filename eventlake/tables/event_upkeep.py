@@ -5,17 +5,23 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventlake.functions.clock import utc_day
 from eventlake.operators.delete_requests import RequestQueue
 from eventlake.operators.events import latest_readings, usable_readings
-from eventlake.schemas import FOLDER_DATE
+from eventlake.schemas import FOLDER_DATE, READING
 from eventlake.sources.landing import read_landing
 from eventlake.tables.changes import delete_where, merge, replace_all, rewrite
 from eventlake.tables.pinned import DataFile, PinnedTable
 
 DEFAULT_ROWS_PER_FILE = 10_000_000
 
+_DAILY_TOTALS = (
+    "asset_number string, event_day date, reading_count bigint, value_sum double, "
+    "previous_avg double, changed_by string"
+)
+
 
 def load_landing(spark: SparkSession, landing: str, location: str) -> PinnedTable:
     """Load a whole landing zone into a table that keeps each row's file, with one partition per folder date."""
@@ -71,13 +77,14 @@ def apply_delete_requests(table: PinnedTable, requests: DataFrame) -> DataFrame:
 
 def upsert_readings(readings: DataFrame, location: str) -> PinnedTable:
     """Merge readings into the table at ``location``, which holds the current row per asset and second."""
-    changes = _with_day(readings.dropna(subset=["asset_number", "ts"]))
+    keys = ["asset_number", "ts"]
+    changes = _with_day(readings.dropna(subset=keys).select(*READING.names, "landed_at"))
 
     def keep_latest(stored: DataFrame, new: DataFrame) -> DataFrame:
         return _with_day(latest_readings(stored.unionByName(new)))
 
-    table = PinnedTable.create(readings.sparkSession, location, keep_latest(changes, changes).schema, ["event_day"])
-    merge(table, changes.select(*table.schema.names), ["asset_number", "ts"], keep_latest)
+    table = PinnedTable.create(readings.sparkSession, location, changes.schema, ["event_day"])
+    merge(table, changes, keys, keep_latest)
     return table
 
 
@@ -103,7 +110,7 @@ def merge_daily_averages(readings: DataFrame, location: str, increment: str) ->
             )
         )
 
-    table = PinnedTable.create(readings.sparkSession, location, add_up(totals, totals).schema, ["event_day"])
+    table = PinnedTable.create(readings.sparkSession, location, StructType.fromDDL(_DAILY_TOTALS), ["event_day"])
     merged = table.marks.get("increments", [])
     if increment not in merged:
         merge(table, totals, keys, add_up, marks={"increments": [*merged, increment]})

@@ -25,8 +25,8 @@ def current_user_database(spark: SparkSession) -> str:
 class Sandbox:
     """Opens the database ``name``, by default that of the current user, creating it unless it exists.
 
-    With a ``root``, files go to ``<root>/<name>`` and last until someone removes them. Without one the sandbox
-    is for this run only: it makes a folder of its own, which `close` removes.
+    With a ``root``, files go to ``<root>/<name>`` and the sandbox lasts. Without one it is for this run only:
+    it makes a folder of its own, and `close` removes all that it made.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, name: str | None = None) -> None:
@@ -34,9 +34,9 @@ class Sandbox:
         self.database = _checked_name(name or current_user_database(spark))
         self._own_root = None if root else RunFolder(spark, "sandbox")
         self.folder = filesystem.qualified(spark, f"{root or self._own_root.path}/{self.database}")
-        self._tables: list[str] = []
-        self._views: list[str] = []
-        # Dropping a database removes its folder, so it gets one that holds no table.
+        self._tables: set[str] = set()
+        self._views: set[str] = set()
+        self._made_database = not spark.catalog.databaseExists(self.database)
         catalog.create_database(spark, self.database, f"{self.folder}/database")
 
     def clone(self, source: str, name: str) -> PinnedTable:
@@ -45,25 +45,28 @@ class Sandbox:
         The view shows the clone as it is now; call this again after changing the clone.
         """
         clone = shallow_clone(self.spark, source, f"{self.folder}/clones/{_checked_name(name)}")
-        self._views.append(f"{self.database}_{name}")
-        clone.read().createOrReplaceTempView(self._views[-1])
+        view = f"{self.database}_{name}"
+        clone.read().createOrReplaceTempView(view)
+        self._views.add(view)
         return clone
 
     def save(self, rows: DataFrame, name: str) -> str:
         """Write rows as a new table of the sandbox, and return its full name."""
         table = f"{self.database}.{_checked_name(name)}"
         catalog.save_table(rows, table, f"{self.folder}/tables/{name}")
-        self._tables.append(table)
+        self._tables.add(table)
         return table
 
     def close(self) -> None:
-        """Drop the clones and tables made here, the database if that empties it, and a one-run folder."""
-        while self._views:
-            self.spark.catalog.dropTempView(self._views.pop())
-        while self._tables:
-            catalog.drop_table(self.spark, self._tables.pop())
-        catalog.drop_database(self.spark, self.database)
+        """Drop the clones' views. A one-run sandbox also drops its tables, its emptied database and its folder."""
+        for view in self._views:
+            self.spark.catalog.dropTempView(view)
         if self._own_root:
+            for table in self._tables:
+                catalog.drop_table(self.spark, table)
+            # The catalog removes a database's folder with it, so one that was there before is left alone.
+            if self._made_database:
+                catalog.drop_database(self.spark, self.database)
             self._own_root.remove()
 
 
