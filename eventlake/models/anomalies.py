@@ -14,7 +14,7 @@ Mahalanobis distance from them.
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.clock import hour_of_day, is_plausible, utc_day
@@ -50,8 +50,8 @@ def score_asset_days(readings: DataFrame, threshold: float = 6.0) -> DataFrame:
     }
     days = days.select("asset_number", "event_day", "reading_count", *(z.alias(n) for n, z in z_scores.items()))
 
-    whitening = np.linalg.inv(np.linalg.cholesky(_ordinary_correlations(days, list(z_scores))))
-    independent = [sum(F.col(z) * weight for z, weight in zip(z_scores, row, strict=True)) for row in whitening.tolist()]
+    whitening = np.linalg.inv(np.linalg.cholesky(_ordinary_correlations(days, list(z_scores)))).tolist()
+    independent = [sum(F.col(z) * weight for z, weight in zip(z_scores, row, strict=True)) for row in whitening]
     causes = (F.struct(F.abs(f"{trait}_z").alias("size"), F.lit(trait).alias("trait")) for trait in TRAITS)
     return (
         days.withColumn("anomaly_score", F.sqrt(sum(part**2 for part in independent)))
@@ -71,7 +71,7 @@ def _measure_days(readings: DataFrame) -> DataFrame:
         .withColumn("usual", F.median(mean).over(Window.partitionBy("asset_number", "hour")))
     )
 
-    def average(value):
+    def average(value: Column) -> Column:
         return F.sum(rows * value) / F.sum(rows)
 
     variance = average(F.col("var") + mean * mean) - average(mean) ** 2
@@ -87,10 +87,10 @@ def _measure_days(readings: DataFrame) -> DataFrame:
 
 
 def _with_silent_days(days: DataFrame) -> DataFrame:
-    until_next = F.datediff(F.lead("event_day").over(Window.partitionBy("asset_number").orderBy("event_day")), "event_day")
+    next_day = F.lead("event_day").over(Window.partitionBy("asset_number").orderBy("event_day"))
     is_observed = F.col("step") == 0
     return (
-        days.withColumn("steps", F.coalesce(until_next, F.lit(1)))
+        days.withColumn("steps", F.coalesce(F.datediff(next_day, "event_day"), F.lit(1)))
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("steps") - 1)))
         .select(
             "asset_number",

@@ -95,7 +95,8 @@ class _Segments:
             .groupBy(*_DAY)
             .agg(F.sort_array(F.collect_set("ts")).alias("_bounds"))
         )
-        self._index = Lookup(with_running(days, ["asset_number"], ["_day"], _earlier=sum_before(F.size("_bounds"))), _DAY)
+        days = with_running(days, ["asset_number"], ["_day"], _earlier=sum_before(F.size("_bounds")))
+        self._index = Lookup(days, _DAY)
         self._most_bounds = self._index.rows.agg(F.max(F.size("_bounds"))).first()[0] or 0
 
     def locate(self, rows: DataFrame) -> DataFrame:

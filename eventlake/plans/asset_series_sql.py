@@ -105,7 +105,9 @@ added AS (
                AS addition
     FROM points
 ),
-spans AS (SELECT *, 2 ** (ts / 3600 - span * 60) AS growth FROM (SELECT *, own_span + unnest([0, 1]) AS span FROM added))
+spans AS (
+    SELECT *, 2 ** (ts / 3600 - span * 60) AS growth FROM (SELECT *, own_span + unnest([0, 1]) AS span FROM added)
+)
 SELECT asset_number, ts, point_value,
        sum(addition * growth) OVER (PARTITION BY asset_number, span ORDER BY ts) / growth AS smoothed_value
 FROM spans QUALIFY span = own_span

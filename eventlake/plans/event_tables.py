@@ -66,7 +66,8 @@ def event_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_timestamp_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the readings with a sound or repairable time, quarantine the others, and list every fault."""
     diagnosed = diagnose_timestamps(sensor_readings(spark, data_dir))
-    mended = diagnosed.withColumns({"ts": F.coalesce("repaired_ts", "ts"), "sent_ts": F.when(F.isnotnull("fault"), F.col("ts"))})
+    faulty_ts = F.when(F.isnotnull("fault"), F.col("ts"))
+    mended = diagnosed.withColumns({"ts": F.coalesce("repaired_ts", "ts"), "sent_ts": faulty_ts})
     is_sound = F.isnull("fault") | F.isnotnull("repaired_ts")
     sound, quarantine = write_split(mended, is_sound, RunFolder(spark, "clock_check") / "readings")
     return (

@@ -13,6 +13,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
+    # Streams run the same short plans again and again. These keep generated code across batches and restarts,
+    # and spare each column expression several calls into the JVM.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # The library's own settings, with their defaults. They choose between plans and never change a result.

@@ -52,6 +52,7 @@ class PinnedTable:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = filesystem.qualified(spark, location)
+        self.data_root = f"{self.location}/data"
         self.version = _newest_version(spark, self.location)
         if self.version is None:
             raise FileNotFoundError(f"There is no table at {self.location}")
@@ -102,7 +103,7 @@ class PinnedTable:
     def inventory(self) -> DataFrame:
         """One row per file, with its ``owner``: 'own' in this table's folder, 'borrowed' in another's."""
         entries = "path string, root string, size_bytes bigint, row_count bigint, partition array<string>"
-        owner = F.when(F.col("root") == self._data_root, "own").otherwise("borrowed")
+        owner = F.when(F.col("root") == self.data_root, "own").otherwise("borrowed")
         partition = (
             F.col("partition")[position].cast(self.schema[name].dataType).alias(name)
             for position, name in enumerate(self.partition_by)
@@ -128,12 +129,12 @@ class PinnedTable:
 
     def write(self, rows: DataFrame, max_rows_per_file: int = 0) -> list[DataFile]:
         """Write rows into the table's folder. They stay invisible until the files are committed."""
-        folder = f"{self._data_root}/write_id=w{uuid4().hex}"
+        folder = f"{self.data_root}/write_id=w{uuid4().hex}"
         writer = rows.to(self.schema).write.option("maxRecordsPerFile", max_rows_per_file)
         writer.partitionBy(*self.partition_by).parquet(folder)
         with batched_listing(self.spark):
             written = self.spark.read.schema(self.schema).parquet(_literal_pattern(folder))
-            return describe_files(written, self._data_root, self.partition_by)
+            return describe_files(written, self.data_root, self.partition_by)
 
     def commit(
         self, add: Sequence[DataFile] = (), remove: Sequence[DataFile] = (), marks: Marks | None = None
@@ -146,10 +147,6 @@ class PinnedTable:
         _publish(self.spark, path, self.schema, self.partition_by, marks, files)
         self.version, self.files, self.marks = self.version + 1, files, marks
 
-    @property
-    def _data_root(self) -> str:
-        return f"{self.location}/data"
-
     @property
     def _list_path(self) -> str:
         return _list_path(self.location, self.version)

@@ -57,9 +57,12 @@ _ODD_ASSETS += ["#N/A", "1é", "1" * 30, str(2**63 - 1), str(-(2**63))]
 _ODD_TIMES = [None, -1, 0, -DAY, 2**63 - 1, -(2**63), FIRST_SECOND - 1, LAST_SECOND + 1, START * 1_000 + 999]
 _ODD_TIMES += [FIRST_SECOND + 400 * DAY, -12_219_724_800, LAST_SECOND - 2 * DAY]
 _ODD_VALUES = [None, math.nan, math.inf, -math.inf, -1.0, 0.0, 1.0, 0.9, 0.95, 5.5]
-_NOTES = ["", "  ", "ok", " padded ", 'said "no", twice', "back\\slash\\", "two\nlines", "cr\r\nlf\rcr", "点検 🔧", "￿"]
-_NOTES += ["ASSET: 12 and asset: 0555", "asset:  7", "subasset: 9300x", "aſset: 300", "x" * 20_000 + " asset: 88"]
-_STREETS = ["HIGH STREET", "High Street ", "HIGH STRET", "HIHG STREET", "HIGH ST", "CAFÉ ROW", "CAFE ROW", "A", "ABC", "", None]
+_NOTES = ["", "  ", "ok", " padded ", 'said "no", twice', "back\\slash\\", "two\nlines", "cr\r\nlf\rcr"]
+_NOTES += ["点検 🔧", "\uffff"]
+_MENTIONS = {"7": "ASSET: 12 and asset: 0555", "12": "asset:  7", "07": "subasset: 9300x", "0": "aſset: 300"}
+_MENTIONS |= {None: "asset: 77", "300": "x" * 20_000 + " asset: 88"}
+_STREETS = ["HIGH STREET", "High Street ", "HIGH STRET", "HIHG STREET", "HIGH ST", "CAFÉ ROW", "CAFE ROW"]
+_STREETS += ["A", "ABC", "", None]
 _POSTCODES = ["QX1 2AB", "QX1 2AB", "qx12ab", " QX12 3AB", "Q1A 3ZZ", "QX1", "QXX1 2AB", "", None]
 
 
@@ -157,15 +160,14 @@ def _readings(rng: random.Random) -> list[tuple]:
                 _mostly(rng, rng.choice(_STEADY_ASSETS), _ODD_ASSETS),
                 _mostly(rng, ts, _ODD_TIMES, 0.05),
                 _mostly(rng, round(rng.gauss(0.5, 0.05), 2), _ODD_VALUES),
-                _mostly(rng, None, _NOTES[:10], 0.3),
+                _mostly(rng, None, _NOTES, 0.3),
                 landed,
             )
         )
-    rows += [reading(asset, START, note=note) for asset, note in zip(["7", "12", "07", "0", None], _NOTES[10:], strict=True)]
-    rows += [reading("300", START, note=_NOTES[-1])]
+    rows += [reading(asset, START, note=note) for asset, note in _MENTIONS.items()]
     values = [value for value in rng.choices([0.1, 0.2, 0.3], k=60) for _ in range(rng.randint(1, 9))]
     last_day = START + 18 * DAY
-    rows += [reading("55", START + 1_000 * (step // 2) * 9, value, landed=last_day) for step, value in enumerate(values)]
+    rows += [reading("55", START + 9_000 * (step // 2), value, landed=last_day) for step, value in enumerate(values)]
     rows += [reading("56", START + 5_000 * step, 0.25, landed=last_day) for step in range(300)]
     rows += [reading("57", last_day - 30 * DAY + step, landed=last_day) for step in (-1, 0, 30 * DAY, 30 * DAY + 1)]
     rows += [("7", START, 0.5, None, *folder, at(START)) for folder in [(2023, 2, 30), (2023, 13, 1), (0, 0, 0)]]
@@ -189,10 +191,12 @@ def _landing_files(rng: random.Random) -> list[tuple]:
 
 
 def _landed_line(rng: random.Random, start: int) -> str:
-    one_line_texts = [text for text in [*_NOTES, *_ODD_ASSETS, '"', '""', "\\"] if not set(text or "") & {"\r", "\n"}]
+    texts = [*_NOTES, *_MENTIONS.values(), *_ODD_ASSETS, '"', '""', "\\"]
+    odd_times = [*_ODD_TIMES, "+5", " 5", "5.0", "1e9", "x", 2**63]
+    one_line_texts = [text for text in texts if not set(text or "") & {"\r", "\n"}]
     fields = [
         _mostly(rng, rng.choice(_STEADY_ASSETS), one_line_texts, 0.3),
-        _mostly(rng, start + rng.choice([-1, 0, 77, 3_599, 3_600]), [*_ODD_TIMES, "+5", " 5", "5.0", "1e9", "x", 2**63]),
+        _mostly(rng, start + rng.choice([-1, 0, 77, 3_599, 3_600]), odd_times),
         _mostly(rng, rng.random(), [None, "NaN", "ERR", "0,5", "1e-3", "-.5", "5.", "+1E2", "1e999"], 0.3),
         _mostly(rng, None, one_line_texts, 0.4),
         "extra",
@@ -203,7 +207,8 @@ def _landed_line(rng: random.Random, start: int) -> str:
 
 def _request(rng: random.Random, request_id: int) -> tuple:
     start = _time(rng)
-    bounds = [_mostly(rng, ts, [None, None, None, *_ODD_TIMES], 0.1) for ts in (start, start + 1_800 * rng.randint(-5, 60))]
+    end = start + 1_800 * rng.randint(-5, 60)
+    bounds = [_mostly(rng, ts, [None, None, None, *_ODD_TIMES], 0.1) for ts in (start, end)]
     asset = _mostly(rng, rng.choice(_STEADY_ASSETS), [*_ODD_ASSETS, "unknown"], 0.3)
     return (request_id, rng.choice([0, 0, 0, 1, 2, 3, 99]), asset, *_mostly(rng, bounds, [(None, None)], 0.05))
 

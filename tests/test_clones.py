@@ -11,7 +11,14 @@ from eventlake.session import overridden
 from eventlake.storage import filesystem
 from eventlake.tables import catalog
 from eventlake.tables.changes import delete_where, update_where
-from eventlake.tables.clones import compare_with_source, deep_clone, file_status, loss_by_partition, shallow_clone
+from eventlake.tables.clones import (
+    compare_with_source,
+    deep_clone,
+    file_status,
+    loss_by_partition,
+    shallow_clone,
+    unlisted_files,
+)
 from eventlake.tables.pinned import PinnedTable
 from eventlake.tables.sandbox import Sandbox, current_user_database, try_asset_delete
 from tests.comparing import assert_same_rows
@@ -84,6 +91,14 @@ def test_a_failed_delete_changes_nothing(spark, clone):
     assert_same_rows(PinnedTable(spark, clone.location).read(), ROWS)
 
 
+def test_only_a_clones_own_replaced_files_are_offered_for_removal(clone):
+    assert unlisted_files(clone).isEmpty()
+    delete_where(clone, is_asset("1"))
+    first_rewrite = clone.inventory().where("owner = 'own'").select("path")
+    delete_where(clone, is_asset("2"))
+    assert_same_rows(unlisted_files(clone), first_rewrite)
+
+
 def test_a_writer_that_missed_a_change_is_refused(spark, clone):
     stale = PinnedTable(spark, clone.location)
     delete_where(clone, is_asset("1"))

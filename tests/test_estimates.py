@@ -98,18 +98,19 @@ def test_the_sandbox_sample_is_a_tenth_of_every_asset(spark, data_dir):
 
 
 def test_the_forecast_beats_each_assets_mean(spark, sample_dir):
-    known = "FROM in_range WHERE moment < '2023-11-04' AND landed_at < '2023-11-04'"
-    means = query(sample_dir, f"SELECT asset_number, avg(sensor_value) AS mean {known} GROUP BY 1 HAVING count(*) >= 100")
+    known = "FROM in_range WHERE greatest(moment, landed_at) < '2023-11-04' GROUP BY 1 HAVING count(*) >= 100"
+    means = query(sample_dir, f"SELECT asset_number, avg(sensor_value) AS mean {known}")
     result = fleet.asset_hourly_forecast(spark, sample_dir)
     hours = result.toPandas().merge(means, how="outer")
     assert Counter(hours.asset_number) == dict.fromkeys(means.asset_number, 48)
     assert hours.forecast_value.between(0, 1).all()
-    assert (hours.forecast_value - hours.actual_value).abs().mean() < 0.45 * (hours["mean"] - hours.actual_value).abs().mean()
+    errors = hours[["forecast_value", "mean"]].sub(hours.actual_value, axis=0).abs().mean()
+    assert errors["forecast_value"] < 0.45 * errors["mean"]
     actuals = f"""
         WITH {READINGS}
         SELECT asset_number, event_hour AS forecast_hour, avg(sensor_value) AS actual_value FROM in_range
         WHERE event_day IN ('2023-11-04', '2023-11-05')
-          AND asset_number IN (SELECT asset_number {known} GROUP BY 1 HAVING count(*) >= 100)
+          AND asset_number IN (SELECT asset_number {known})
         GROUP BY ALL
     """
     assert_matches_sql(result.drop("forecast_value").dropna(), sample_dir, actuals)
@@ -119,7 +120,8 @@ def test_the_forecast_ignores_what_happened_or_landed_later(spark):
     start = START + 5 * DAY
     history = [reading("7", START + hour * HOUR, 0.2 + 0.6 * (hour % 2)) for hour in range(120)]
     unknown = [reading("7", start - 1, 0.0, landed=start), reading("7", start, 0.0, landed=start - 1)]
-    forecasts = [forecast_hours(frame(spark, "sensor_readings", rows), at(start)) for rows in (history, history + unknown)]
+    inputs = (frame(spark, "sensor_readings", rows) for rows in (history, history + unknown))
+    forecasts = [forecast_hours(readings, at(start)) for readings in inputs]
     assert_same_rows(*forecasts)
     assert [row[2] for row in sorted(rows_of(forecasts[0]))] == pytest.approx([0.2, 0.8] * 24, abs=0.04)
 
@@ -151,7 +153,7 @@ def test_every_day_gets_a_finite_score_and_few_are_flagged(spark, data_dir):
 
 def test_the_index_equals_a_direct_regression_on_all_pairs(spark, data_dir):
     pairs = run_sql(data_dir, PROPERTY_REPEAT_SALES).to_pandas()
-    bought, sold = (pd.to_datetime(pairs[day]).dt.to_period("Q").dt.start_time.dt.date for day in ("previous_day", "sale_day"))
+    bought, sold = (pd.PeriodIndex(pairs[day], freq="Q").start_time.date for day in ("previous_day", "sale_day"))
     design = pd.get_dummies(sold, dtype=float).sub(pd.get_dummies(bought, dtype=float), fill_value=0).sort_index(axis=1)
     effects = np.linalg.lstsq(design.iloc[:, 1:], np.log(pairs.price_ratio))[0]
     expected = zip(design.columns, (design != 0).sum(), (100 * np.exp([0, *effects])).tolist(), strict=True)
@@ -161,9 +163,9 @@ def test_the_index_equals_a_direct_regression_on_all_pairs(spark, data_dir):
 def test_the_index_leaves_out_quarters_that_no_pairs_link_to_the_base(spark):
     deals = [("1", 100, "2020-01-05"), ("1", 120, "2020-08-01"), ("2", 50, "2020-05-01"), ("2", 100, "2020-09-30")]
     deals += [("3", 10, "2021-01-01"), ("3", 99, "2022-01-01"), ("4", 1, "2019-01-01"), ("4", 9, "2019-03-31")]
-    sales = frame(spark, "property_sales", [sale(None, price, day, postcode="Q1 1AA", paon=paon) for paon, price, day in deals])
+    sales = [sale(None, price, day, postcode="Q1 1AA", paon=paon) for paon, price, day in deals]
     expected = [(date(2020, 1, 1), 1, 100.0), (date(2020, 4, 1), 1, 60.0), (date(2020, 7, 1), 2, 120.0)]
-    assert_same_rows(repeat_sales_index(sales), expected)
+    assert_same_rows(repeat_sales_index(frame(spark, "property_sales", sales)), expected)
 
 
 def test_prices_are_predicted_better_than_by_last_years_median(spark, sample_dir):

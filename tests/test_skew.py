@@ -47,7 +47,8 @@ def test_running_aggregates_equal_one_window_per_group(skewed, either_size):
     value, in_order = F.col("value"), Window.partitionBy("key").orderBy("id")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     later = in_order.rowsBetween(1, Window.unboundedFollowing)
-    expected = rows.select("*", F.zeroifnull(F.sum(value).over(earlier)), F.max(value).over(earlier), F.min(value).over(later))
+    total = F.zeroifnull(F.sum(value).over(earlier))
+    expected = rows.select("*", total, F.max(value).over(earlier), F.min(value).over(later))
     running = {"total": sum_before(value), "high": max_before(value), "low": min_after(value)}
     assert_same_rows(with_running(rows, ["key"], ["id"], **running), expected)
 
@@ -116,8 +117,9 @@ def test_near_matches_miss_no_pair(spark, max_distance):
 
 
 def search(spark, vectors, **options):
-    points = spark.createDataFrame([(str(no), v) for no, v in enumerate(vectors.tolist())], "id string, vector array<double>")
-    return [(int(point), int(other), distance) for point, other, distance in rows_of(nearest_neighbours(points, 5, **options))]
+    rows = [(str(number), vector) for number, vector in enumerate(vectors.tolist())]
+    found = nearest_neighbours(spark.createDataFrame(rows, "id string, vector array<double>"), 5, **options)
+    return [(int(point), int(other), distance) for point, other, distance in rows_of(found)]
 
 
 def test_neighbours_reach_their_recall_over_many_cells(spark):
@@ -127,7 +129,8 @@ def test_neighbours_reach_their_recall_over_many_cells(spark):
     found = search(spark, vectors, block_size=40)
     distances = np.array([np.linalg.norm(vectors - vector, axis=1) for vector in vectors])
     fifth_nearest = np.sort(distances, axis=1)[:, 5]
-    assert Counter(point for point, other in {row[:2] for row in found} if point != other) == dict.fromkeys(range(1_500), 5)
+    pairs = {(point, other) for point, other, _ in found if point != other}
+    assert Counter(point for point, _ in pairs) == dict.fromkeys(range(1_500), 5)
     assert all(distance == pytest.approx(distances[point, other]) for point, other, distance in found)
     assert np.mean([distance <= fifth_nearest[point] + 1e-12 for point, _, distance in found]) >= 0.95
 

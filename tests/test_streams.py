@@ -29,7 +29,11 @@ def read_distinct(spark, location):
 STREAMS = {
     "routes": (appends.route_readings, appends.read_routes, streams_sql.STREAM_ROUTE_LATE_ROWS),
     "distinct": (appends.deduplicate_readings, read_distinct, streams_sql.STREAM_DEDUP_READINGS),
-    "hours": (aggregates.keep_hourly_averages, aggregates.read_hourly_averages, streams_sql.STREAM_HOURLY_AVERAGE_UPSERT),
+    "hours": (
+        aggregates.keep_hourly_averages,
+        aggregates.read_hourly_averages,
+        streams_sql.STREAM_HOURLY_AVERAGE_UPSERT,
+    ),
     "windows": (aggregates.keep_closed_windows, read_table, streams_sql.STREAM_CLOSED_WINDOW_AVERAGE),
     "latest": (aggregates.keep_latest_state, read_table, streams_sql.STREAM_ASSET_LATEST_STATE),
     "episodes": (episodes.keep_overload_episodes, read_table, streams_sql.STREAM_OVERLOAD_EPISODES),

@@ -89,7 +89,8 @@ def test_upserts_keep_the_last_arrival_in_any_order_and_spare_other_days(spark,
 def test_an_increment_counts_once(spark, tmp_path):
     increments = {"first": [reading("7", START, 0.2), reading("8", START)], "late": [reading("7", START, 0.4)]}
     for name in ("first", "late", "late", "first"):
-        table = event_upkeep.merge_daily_averages(frame(spark, "sensor_readings", increments[name]), str(tmp_path), name)
+        readings = frame(spark, "sensor_readings", increments[name])
+        table = event_upkeep.merge_daily_averages(readings, str(tmp_path), name)
     averages = event_upkeep.read_daily_averages(table).drop("event_day")
     assert_same_rows(averages, [("7", 2, 0.3, 0.2, "updated"), ("8", 1, 0.5, 0.5, "kept")])
 
