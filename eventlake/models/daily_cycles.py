@@ -10,7 +10,10 @@ from eventlake.operators.events import in_range_readings
 from eventlake.skew.neighbours import nearest_neighbours
 from eventlake.storage.scratch import materialize
 
-_MAX_STARTS = 10
+_MIN_STARTS, _MAX_STARTS = 3, 10
+
+# K-means ends when no centre moves further than this.
+_SETTLED = 1e-7
 
 
 def daily_profiles(readings: DataFrame) -> DataFrame:
@@ -52,10 +55,16 @@ def profile_clusters(readings: DataFrame, clusters: int = 5, seed: int = 0) -> D
 
 
 def _fit_clusters(profiles: DataFrame, clusters: int, seed: int) -> KMeansModel:
-    """K-means can leave a cluster empty. It then starts again, with a longer search for starting centres."""
+    """The best of a few starts, as k-means can settle on a poor grouping or leave a cluster empty.
+
+    Each start searches longer for its first centres than the one before.
+    """
+    fits = []
     for start in range(_MAX_STARTS):
-        kmeans = KMeans(k=clusters, seed=seed + start, initSteps=2 + start, maxIter=100, tol=1e-9)
+        kmeans = KMeans(k=clusters, seed=seed + start, initSteps=2 + start, maxIter=100, tol=_SETTLED)
         model = kmeans.setPredictionCol("cluster_id").fit(profiles)
-        if all(model.summary.clusterSizes):
+        fits.append((model.summary.clusterSizes.count(0), model.summary.trainingCost, start, model))
+        empty_clusters, *_, best = min(fits)
+        if len(fits) >= _MIN_STARTS and not empty_clusters:
             break
-    return model
+    return best

@@ -104,7 +104,8 @@ def clone_delete_where(spark: SparkSession, data_dir: str) -> DataFrame:
 def clone_file_inventory(spark: SparkSession, data_dir: str, asset: str = "09300") -> DataFrame:
     """Delete a rare asset from a clone of hourly files, and show which rows it still borrows and which it owns."""
     hourly = sensor_readings(spark, data_dir).withColumn("hour_no", floor_div(F.unix_seconds("landed_at"), HOUR))
-    _, clone = _store_and_clone(hourly, ["hour_no"])
+    # One task per hour makes one file per hour.
+    _, clone = _store_and_clone(hourly.repartition("hour_no"), ["hour_no"])
     before = clone.inventory()
     delete_where(clone, F.col("asset_number") == asset)
     after, is_own = clone.inventory(), F.col("owner") == "own"

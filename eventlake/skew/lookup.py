@@ -34,7 +34,7 @@ class Lookup:
         aliases = {key: f"_lookup_{key}" for key in keys}
         table = table.withColumnsRenamed(aliases)
         same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-        joined = facts.join(F.broadcast(table) if self._fits_broadcast else table, same_key, how)
+        joined = facts.join(F.broadcast(table) if self._fits_broadcast else table.hint("merge"), same_key, how)
         return joined.drop("_salt", *aliases.values())
 
     def _salt(self, facts: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:

@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventlake.storage import filesystem
+from eventlake.tables.changes import pack_small_files
 from eventlake.tables.pinned import Marks, PinnedTable
 
 # The mark in which a table remembers the last batch that it took in.
 BATCH = "batch"
 
+# Every batch adds files, so now and then a stream packs the small ones of its tables.
+PACK_EVERY_BATCHES = 100
+
 # Changes a table for one batch, in exactly one commit that stores the given marks.
 Step = Callable[[PinnedTable, DataFrame, Marks], None]
 
@@ -61,6 +65,9 @@ def feed_tables(
         if not behind:
             # Stateful operators save their state only when their output is read.
             batch.write.format("noop").mode("append").save()
+        if (batch_no + 1) % PACK_EVERY_BATCHES == 0:
+            for table in steps:
+                pack_small_files(table)
 
     return run.writer(stream).outputMode(output_mode).foreachBatch(apply).start()
 

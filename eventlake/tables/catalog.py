@@ -59,11 +59,10 @@ def attach_table(spark: SparkSession, name: str, schema: StructType, location: s
 
 def save_table(rows: DataFrame, name: str, location: str, partition_by: Sequence[str] = ()) -> None:
     """Write rows as a new table in a new folder, with one subfolder for each value of ``partition_by``."""
-    spark = rows.sparkSession
-    if filesystem.list_names(spark, location):
+    location = filesystem.qualified(rows.sparkSession, location)
+    if filesystem.list_names(rows.sparkSession, location):
         raise FileExistsError(f"{location} is not empty")
-    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else rows.write
-    writer.saveAsTable(name, format="parquet", path=filesystem.qualified(spark, location))
+    rows.write.partitionBy(*partition_by).saveAsTable(name, format="parquet", path=location)
 
 
 def append_rows(rows: DataFrame, name: str) -> None:

@@ -1,5 +1,6 @@
 """Row-level changes to a pinned table. Each rewrites only the files that it affects, and commits once."""
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,9 @@ from eventlake.skew.lookup import Lookup
 from eventlake.storage.scratch import materialize
 from eventlake.tables.pinned import DataFile, Marks, PinnedTable
 
+SMALL_FILE_BYTES = 4 * 1024 * 1024
+MAX_SMALL_FILES = 200
+
 
 def append(table: PinnedTable, rows: DataFrame, marks: Marks | None = None) -> None:
     """Add rows."""
@@ -20,13 +24,13 @@ def replace_all(table: PinnedTable, rows: DataFrame, max_rows_per_file: int = 0)
     table.commit(add=table.write(table.arranged(rows), max_rows_per_file), remove=table.files)
 
 
-def delete_where(table: PinnedTable, condition: Column, marks: Marks | None = None) -> int:
+def delete_where(table: PinnedTable, condition: Column) -> int:
     """Delete the rows for which a deterministic condition is true, and return their number.
 
     As in SQL, rows for which it is unknown stay. If there are none to delete, nothing is written.
     """
     affected = table.files_holding(table.scan().where(condition))
-    return rewrite(table, affected, lambda rows: rows.where(~condition.eqNullSafe(True)), marks)
+    return rewrite(table, affected, lambda rows: rows.where(~condition.eqNullSafe(True)))
 
 
 def update_where(table: PinnedTable, condition: Column, assignments: Mapping[str, Column]) -> None:
@@ -51,11 +55,11 @@ def merge(
         append(table, resolve(table.read(), changes), marks)
         return
     changes = materialize(changes)
-    changed = Lookup(changes.select(*keys).distinct(), keys)
+    changed = Lookup(changes.select(*keys).distinct().withColumn("_changed", F.lit(True)), keys)
     affected = table.files_holding(changed.join(table.scan(table.files_in_partitions(changes)), "left_semi"))
-    stored = table.read(affected)
-    resolved = table.arranged(resolve(changed.join(stored, "left_semi"), changes))
-    rows = changed.join(stored, "left_anti").unionByName(resolved)
+    stored, is_changed = changed.join(table.read(affected), "left"), F.isnotnull("_changed")
+    resolved = resolve(stored.where(is_changed).drop("_changed"), changes)
+    rows = stored.where(~is_changed).drop("_changed").unionByName(table.arranged(resolved))
     table.commit(add=table.write(rows), remove=affected, marks=marks)
 
 
@@ -64,6 +68,14 @@ def upsert(table: PinnedTable, rows: DataFrame, keys: Sequence[str], marks: Mark
     merge(table, rows, keys, lambda _, new: new, marks)
 
 
+def pack_small_files(table: PinnedTable, max_small_files: int = MAX_SMALL_FILES) -> None:
+    """Rewrite as few files the small ones of each partition that has more than ``max_small_files``."""
+    small = [file for file in table.files if file.size_bytes < SMALL_FILE_BYTES]
+    per_partition = Counter(file.partition for file in small)
+    crowded = [file for file in small if per_partition[file.partition] > max_small_files]
+    rewrite(table, crowded, lambda rows: rows.hint("rebalance", *table.partition_by))
+
+
 def rewrite(
     table: PinnedTable,
     files: Sequence[DataFile],

@@ -12,7 +12,7 @@ from eventlake.operators.delete_requests import RequestQueue
 from eventlake.operators.events import latest_readings, usable_readings
 from eventlake.schemas import FOLDER_DATE, READING
 from eventlake.sources.landing import read_landing
-from eventlake.tables.changes import delete_where, merge, replace_all, rewrite
+from eventlake.tables.changes import merge, replace_all, rewrite
 from eventlake.tables.pinned import DataFile, PinnedTable
 
 DEFAULT_ROWS_PER_FILE = 10_000_000
@@ -57,10 +57,10 @@ def archive_before(live: PinnedTable, archive_location: str, cutoff_ts: int) ->
     archive = PinnedTable.create(live.spark, archive_location, live.schema, live.partition_by)
     _complete_move(live, archive)
     expired = F.col("ts") < cutoff_ts
-    moved = archive.write(live.read().where(expired))
-    if moved:
-        move = {"version": live.version, "files": [asdict(file) for file in moved]}
-        delete_where(live, expired, marks={f"move to {archive.location}": move})
+    if affected := live.files_holding(live.scan().where(expired)):
+        moved = archive.write(live.read(affected).where(expired))
+        marks = {f"move to {archive.location}": {"version": live.version, "files": list(map(asdict, moved))}}
+        rewrite(live, affected, lambda rows: rows.where(~expired.eqNullSafe(True)), marks)
         _complete_move(live, archive)
     return archive
 

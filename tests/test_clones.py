@@ -45,7 +45,8 @@ def lake(tmp_path):
 @pytest.fixture
 def source(spark, lake, database):
     catalog.create_database(spark, database)
-    catalog.save_table(spark.createDataFrame(ROWS, COLUMNS), f"{database}.source", str(lake / "source"), ["day"])
+    one_file_per_day = spark.createDataFrame(ROWS, COLUMNS).repartition("day")
+    catalog.save_table(one_file_per_day, f"{database}.source", str(lake / "source"), ["day"])
     return f"{database}.source"
 
 

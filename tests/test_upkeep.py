@@ -14,7 +14,7 @@ from eventlake.plans.event_tables_sql import EVENTS_PER_DATE_KEY
 from eventlake.schemas import DATASETS, SALE
 from eventlake.sources.datasets import read_dataset
 from eventlake.tables import event_upkeep, sales_upkeep
-from eventlake.tables.changes import append
+from eventlake.tables.changes import append, pack_small_files
 from eventlake.tables.pinned import PinnedTable
 from eventlake.tables.quarantine import quarantine_lines
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
@@ -52,6 +52,16 @@ def test_compaction_respects_the_file_limit_and_replaces_its_copy(spark, tmp_pat
     assert_same_rows(files, [(20231020, 4), (20231020, 4), (20231020, 2), (None, 1)])
 
 
+def test_only_crowded_partitions_are_packed_and_the_marks_stay(spark, tmp_path):
+    rows = spark.range(0, 8, 1, 8).withColumn("part", (F.col("id") < 6).cast("int"))
+    table = PinnedTable.create(spark, str(tmp_path), rows.schema, ["part"])
+    table.commit(add=table.write(rows), marks={"batch": 7})
+    pack_small_files(table, max_small_files=2)
+    assert_same_rows(table.read(), rows)
+    assert_same_rows(table.inventory().select("part", "row_count"), [(1, 6), (0, 1), (0, 1)])
+    assert PinnedTable(spark, str(tmp_path)).marks == {"batch": 7}
+
+
 def test_compaction_reports_every_date(spark, awkward_dir):
     report = event_table_compaction(spark, awkward_dir)
     assert_matches_sql(report.drop("file_count"), awkward_dir, EVENTS_PER_DATE_KEY)
