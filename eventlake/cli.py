@@ -11,12 +11,15 @@ from eventlake.operators import deliveries
 from eventlake.plans.registry import all_jobs
 from eventlake.schemas import EVENT
 from eventlake.session import build_session
-from eventlake.sources.landing import export_hourly_files
+from eventlake.sources.landing import export_hourly_files, stream_landing
 from eventlake.sources.landing_archive import archive_landing
 from eventlake.sources.sales_download import read_sales_download
 from eventlake.sources.synthetic import DEFAULT_ASSETS, generate_readings
-from eventlake.storage.scratch import removing_run_folders
+from eventlake.storage import filesystem
+from eventlake.storage.scratch import tidy_run
+from eventlake.streaming import aggregates, alarms, appends, episodes
 from eventlake.streaming.ingest import Ingestion
+from eventlake.streaming.runner import StreamRun
 from eventlake.tables import catalog, event_reports
 from eventlake.tables.clones import file_status
 from eventlake.tables.pinned import PinnedTable
@@ -29,6 +32,15 @@ _REPORTS = {
     "greatest-asset": event_reports.greatest_asset_report,
     "greatest-asset-hourly": event_reports.greatest_asset_hours,
 }
+_STREAMS = {
+    "routes": appends.route_readings,
+    "distinct": appends.deduplicate_readings,
+    "hourly-averages": aggregates.keep_hourly_averages,
+    "closed-windows": aggregates.keep_closed_windows,
+    "latest-state": aggregates.keep_latest_state,
+    "episodes": episodes.keep_overload_episodes,
+    "alarms": alarms.match_alarms,
+}
 _AUDITS = {
     "files": deliveries.audit_files,
     "missing-hours": deliveries.missing_hours,
@@ -39,7 +51,7 @@ _AUDITS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A tabular result is written to ``--output``, or else its first rows are shown."""
     options = _parser().parse_args(arguments)
-    with removing_run_folders():
+    with tidy_run():
         result = options.command(SparkSession.getActiveSession() or build_session(), options)
         if isinstance(result, str):
             print(result)
@@ -74,6 +86,21 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> str:
     return f"{options.table} holds {event_reports.event_count(spark, options.table)} events"
 
 
+def _watch(spark: SparkSession, options: argparse.Namespace) -> str:
+    """Keep a derived table current from a landing zone's files."""
+    filesystem.require_apart(spark, landing=options.landing, table=options.location, progress=options.progress)
+    readings = stream_landing(spark, options.landing, options.max_files_per_batch)
+    interval_seconds = None if options.once else options.interval_seconds
+    run = StreamRun(name=options.stream, progress=options.progress, interval_seconds=interval_seconds)
+    _STREAMS[options.stream](readings, options.location, run).awaitTermination()
+    return f"{options.location} is up to date"
+
+
+def _show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Read a clone or a derived table."""
+    return PinnedTable(spark, options.location).read()
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Report on the events table."""
     return _REPORTS[options.report](spark, _events_table(spark, options))
@@ -129,6 +156,13 @@ def _parser() -> argparse.ArgumentParser:
     table.add_argument("--table", default="silver.events", help="the events table (default: %(default)s)")
     stored = argparse.ArgumentParser(add_help=False, parents=[table])
     stored.add_argument("--location", help="the table's folder, if the catalog does not know it")
+    stream = argparse.ArgumentParser(add_help=False)
+    stream.add_argument("landing")
+    stream.add_argument("--location", required=True, help="the table's folder")
+    stream.add_argument("--progress", required=True, help="the folder that keeps the stream's progress")
+    stream.add_argument("--once", action="store_true", help="stop when the files that are there now are loaded")
+    stream.add_argument("--max-files-per-batch", type=int, default=Ingestion.max_files_per_batch)
+    stream.add_argument("--interval-seconds", type=float, default=Ingestion.interval_seconds)
 
     def add(name: str, command: _Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__, parents=parents)
@@ -143,15 +177,9 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("--assets", type=int, default=len(DEFAULT_ASSETS))
     generate.add_argument("--seed", type=int, default=0)
 
-    ingest = add("ingest", _ingest, table)
-    ingest.add_argument("landing")
-    ingest.add_argument("--location", required=True, help="the table's folder")
-    ingest.add_argument("--progress", required=True, help="the folder that keeps the stream's progress")
-    ingest.add_argument("--once", action="store_true", help="stop when the files that are there now are loaded")
-    ingest.add_argument("--name", default=Ingestion.name)
-    ingest.add_argument("--max-files-per-batch", type=int, default=Ingestion.max_files_per_batch)
-    ingest.add_argument("--interval-seconds", type=float, default=Ingestion.interval_seconds)
-
+    add("ingest", _ingest, table, stream).add_argument("--name", default=Ingestion.name, help="the stream's name")
+    add("watch", _watch, stream).add_argument("--stream", required=True, choices=_STREAMS)
+    add("show", _show, result).add_argument("location")
     add("report", _report, stored, result).add_argument("report", choices=_REPORTS)
 
     try_delete = add("try-delete", _try_delete, stored)

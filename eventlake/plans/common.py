@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.sources.datasets import read_dataset
-from eventlake.storage.scratch import RunFolder
+from eventlake.storage.scratch import RunFolder, at_end_of_run
 from eventlake.streaming.runner import StreamRun
 from eventlake.tables import catalog
 
@@ -29,6 +29,7 @@ def split_by_arrival(rows: DataFrame, cut: datetime) -> tuple[DataFrame, DataFra
 def run_database(spark: SparkSession, folder: RunFolder) -> str:
     """Create a database for one run, so that runs never share a table name."""
     catalog.create_database(spark, folder.name, folder / "database")
+    at_end_of_run(lambda: spark.sql("DROP DATABASE IF EXISTS IDENTIFIER(:name) CASCADE", {"name": folder.name}))
     return folder.name
 
 

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 from contextlib import closing
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from eventlake.plans.common import (
 from eventlake.schemas import FOLDER_DATE
 from eventlake.skew.sampling import stratified_sample
 from eventlake.sources.datasets import read_dataset
-from eventlake.storage.scratch import RunFolder, materialize
+from eventlake.storage.scratch import RunFolder, at_end_of_run, materialize
 from eventlake.tables import catalog
 from eventlake.tables.changes import delete_where, update_where
 from eventlake.tables.clones import compare_with_source, deep_clone, shallow_clone
@@ -58,8 +59,9 @@ def sandbox_delete_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def sandbox_stratified_sample(spark: SparkSession, data_dir: str, one_in: int = 10, seed: int = 0) -> DataFrame:
     """Store a repeatable random tenth of every asset's readings in the user's sandbox."""
     sample = stratified_sample(sensor_readings(spark, data_dir), ["asset_number"], one_in, seed)
-    folder = RunFolder(spark, "sample")
-    return catalog.read_table(spark, Sandbox(spark, folder.path).save(sample, folder.name))
+    sandbox = Sandbox(spark)
+    at_end_of_run(sandbox.close)
+    return catalog.read_table(spark, sandbox.save(sample, f"sample_{uuid4().hex}"))
 
 
 def clone_shallow_snapshot(spark: SparkSession, data_dir: str, taken_at: datetime = SECOND_LOAD_FROM) -> DataFrame:

@@ -67,3 +67,8 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Look up long lists of paths with one task per core. Spark's default is one task per path."""
     cores = str(spark.sparkContext.defaultParallelism)
     return overridden(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+
+
+def unsorted_writes(spark: SparkSession, open_files: int) -> AbstractContextManager[None]:
+    """Let a task of a partitioned write keep this many files open, and sort its rows only if it needs more."""
+    return overridden(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(open_files + 1)})

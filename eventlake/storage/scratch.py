@@ -2,8 +2,8 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.storage import filesystem
 
-_made_in_block: ContextVar[list["RunFolder"]] = ContextVar("run folders")
+_clean_up: ContextVar[ExitStack | None] = ContextVar("clean-up", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -41,16 +41,17 @@ def materialize_columns(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def removing_run_folders() -> Iterator[None]:
-    """Remove the run folders made inside a ``with`` block when it ends. Results must be used up by then."""
-    made: list[RunFolder] = []
-    outer = _made_in_block.set(made)
-    try:
+def tidy_run() -> Iterator[None]:
+    """Undo, when a ``with`` block ends, the run folders and names made in it. Results must be used up by then."""
+    with ExitStack() as clean_up:
+        clean_up.callback(_clean_up.reset, _clean_up.set(clean_up))
         yield
-    finally:
-        _made_in_block.reset(outer)
-        for folder in made:
-            folder.remove()
+
+
+def at_end_of_run(step: Callable[[], object]) -> None:
+    """Leave a step for the end of the enclosing `tidy_run`. Outside one, nothing is cleaned up."""
+    if clean_up := _clean_up.get():
+        clean_up.callback(step)
 
 
 class RunFolder:
@@ -67,7 +68,7 @@ class RunFolder:
         self.name = f"{purpose}_{uuid4().hex}"
         self._path = filesystem.qualified(spark, parent or f"{shared_root(spark)}/eventlake") + f"/{self.name}"
         filesystem.make_folder(spark, self._path)
-        _made_in_block.get([]).append(self)
+        at_end_of_run(self.remove)
 
     @property
     def path(self) -> str:

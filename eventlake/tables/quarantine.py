@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.session import overridden
+from eventlake.session import unsorted_writes
 
 PASSED, QUARANTINE = "passed", "quarantine"
 
@@ -15,8 +15,7 @@ def write_split(rows: DataFrame, passes: Column, folder: str) -> tuple[DataFrame
     """
     spark, verdict = rows.sparkSession, F.col("verdict")
     judged = rows.withColumn("verdict", F.when(passes, PASSED).otherwise(QUARANTINE))
-    # A task that may keep both its files open has no need to sort its rows by verdict.
-    with overridden(spark, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+    with unsorted_writes(spark, open_files=2):
         judged.write.partitionBy("verdict").parquet(folder)
     stored = spark.read.schema(judged.schema).parquet(folder)
     return stored.where(verdict == PASSED).drop("verdict"), stored.where(verdict == QUARANTINE).drop("verdict")

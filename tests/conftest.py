@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from eventlake.session import BROADCAST_BYTES, GROUP_VALUES, build_session, overridden
-from eventlake.storage.scratch import removing_run_folders
+from eventlake.storage.scratch import tidy_run
 from tests import made_up
 
 # With these, small tables take the plans of large ones: nothing is broadcast, every group counts as large, and
@@ -36,7 +36,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
-    with removing_run_folders():
+    with tidy_run():
         yield session
     session.stop()
 

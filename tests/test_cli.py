@@ -1,8 +1,15 @@
 """The command line, from a generated feed to reports and a sandbox."""
 
+import re
+from functools import partial
+
 import pytest
 
 from eventlake.cli import main
+from eventlake.streaming import runner
+from eventlake.tables.changes import pack_small_files
+from eventlake.tables.pinned import PinnedTable
+from tests.made_up import land
 
 
 @pytest.fixture
@@ -27,6 +34,22 @@ def test_a_generated_feed_is_ingested_reported_on_and_cloned(spark, run, tmp_pat
     assert "own" in run("check-clone", next((tmp_path / "users").glob("*/clones/events")))
 
 
+def test_a_watched_landing_zone_keeps_a_table_and_packs_its_files(spark, run, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "PACK_EVERY_BATCHES", 3)
+    monkeypatch.setattr(runner, "pack_small_files", partial(pack_small_files, max_small_files=1))
+    run("generate", tmp_path / "landing", "--hours", 3)
+    places = ["--location", tmp_path / "routes", "--progress", tmp_path / "progress"]
+    run("watch", tmp_path / "landing", "--stream", "routes", *places, "--max-files-per-batch", 1, "--once")
+    assert [file.row_count for file in PinnedTable(spark, str(tmp_path / "routes" / "current")).files] == [10_800]
+    assert "landed_at" in run("show", tmp_path / "routes" / "current")
+
+
+def test_a_landing_zone_is_audited_in_place(run, tmp_path):
+    for hour, text in [("00", "header"), ("01", ""), ("04", "header")]:
+        land(tmp_path, f"events-20231005_{hour}0000-s00001.csv", text)
+    assert re.findall(r"s00001.* (\d+)\|", run("audit", "missing-hours", tmp_path)) == ["2"]
+
+
 def test_a_mistyped_location_is_an_error_and_not_an_empty_report(run, tmp_path, database):
     with pytest.raises(FileNotFoundError):
         run("report", "daily", "--table", f"{database}.events", "--location", tmp_path / "mistyped")

@@ -1,32 +1,44 @@
 """Every job with one exact result gives the same rows as its statement in SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from eventlake.plans.registry import all_jobs
+from eventlake.session import overridden
+from eventlake.storage.scratch import tidy_run
 from tests.comparing import assert_matches_sql
+from tests.conftest import AS_IF_LARGE
 
 JOBS = all_jobs()
 STATEMENTS = {name: getattr(import_module(f"{job.__module__}_sql"), name.upper(), None) for name, job in JOBS.items()}
 EXACT = [name for name, sql in STATEMENTS.items() if sql]
 OPEN = [name for name, sql in STATEMENTS.items() if not sql]
 
+# The data folders, each with the settings that the jobs get on it.
+CASES = {"sample": {}, "awkward": AS_IF_LARGE, "empty": {}}
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, STATEMENTS[name])
 
+@pytest.fixture(scope="module", params=CASES)
+def comparisons(request, spark):
+    """Run the selected comparisons for one data folder, a few at a time, as one small job leaves most cores idle."""
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", EXACT)
-def test_on_awkward_tables_with_the_plans_for_large_data(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
+    def compare(name):
+        session = spark.newSession()
+        with overridden(session, CASES[request.param]), tidy_run():
+            assert_matches_sql(JOBS[name](session, data_dir), data_dir, STATEMENTS[name])
+
+    selected = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
+    names = [params["name"] for params in selected if params["comparisons"] == request.param]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), empty_dir, STATEMENTS[name])
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", OPEN)

@@ -34,7 +34,7 @@ def test_fields_bind_by_position_and_faulty_ones_become_null(spark, tmp_path):
     path = land(tmp_path, "a b+c%.csv", text)
     lines = [(" 7", 1, 0.5, 'a "b", \\'), ("8", None, None, None), (None, 2, None, None), ("9", 3, 0.1, "x")]
     expected = [(path, *line, 2023, 10, 5) for line in [*lines, ("Unit", None, None, None)]]
-    assert_same_rows(read_landing(spark, str(tmp_path)), expected)
+    assert_same_rows(read_landing(spark, str(tmp_path)).drop("landed_at"), expected)
 
 
 def test_one_day_is_read_from_its_own_folder_only(spark, tmp_path):
@@ -85,7 +85,8 @@ def test_an_archive_unpacks_on_a_file_system_that_only_spark_knows(spark, awkwar
     unpack_archive(files, str(tmp_path / "direct"))
     for _ in range(2):
         unpack_archive(files, f"{mounted}/renamed")
-    assert_same_rows(read_landing(spark, f"{mounted}/renamed"), read_landing(spark, str(tmp_path / "direct")))
+    roots = f"{mounted}/renamed", str(tmp_path / "direct")
+    assert_same_rows(*(read_landing(spark, root).drop("landed_at") for root in roots))
     assert [path.name for path in (tmp_path / "renamed").iterdir()] == ["year=2023"]
 
 
