@@ -8,10 +8,10 @@ from eventlake.functions.clock import utc_date
 from eventlake.functions.csv_text import bind_fields, has_content, split_fields
 from eventlake.functions.sales import compact_postcode, standard_postcode, tidy_name
 from eventlake.schemas import SALE
-from eventlake.skew.edit_distance import near_matches
+from eventlake.skew.edit_distance import best_near_matches
 from eventlake.skew.lookup import Lookup
 from eventlake.sources.sales_download import typed_sales
-from eventlake.storage.scratch import materialize, materialize_columns
+from eventlake.storage.scratch import materialize_columns
 
 ADDRESS = ("postcode", "paon", "saon", "street")
 
@@ -143,24 +143,14 @@ def double_registrations(sales: DataFrame) -> DataFrame:
 
 def street_variants(sales: DataFrame, max_distance: int = 3) -> DataFrame:
     """Streets within a few edits of a commoner street of their postcode, with the commonest such street."""
-    streets = materialize(
-        sales.groupBy(
-            compact_postcode(F.col("postcode")).alias("postcode"), tidy_name(F.col("street")).alias("street")
-        )
-        .count()
-        .where((F.col("postcode") != "") & (F.col("street") != ""))
-    )
-    matches = near_matches(
-        streets.toDF("postcode", "probe", "street_rows"),
-        streets.toDF("postcode", "entry", "usual_rows"),
-        ["postcode"],
-        max_distance,
-    )
-    street_rows, usual_rows = F.col("street_rows"), F.col("usual_rows")
-    best = F.min(F.struct(-usual_rows, F.col("entry").alias("usual_street"), "edit_distance", usual_rows))
-    return (
-        matches.where((usual_rows > street_rows) | ((usual_rows == street_rows) & (F.col("entry") < F.col("probe"))))
-        .groupBy("postcode", F.col("probe").alias("street"), street_rows)
-        .agg(best.alias("best"))
-        .select("postcode", "street", "best.usual_street", "best.edit_distance", street_rows, "best.usual_rows")
+    postcode, street = compact_postcode(F.col("postcode")), tidy_name(F.col("street"))
+    streets = sales.groupBy(postcode.alias("postcode"), street.alias("text")).agg((-F.count("*")).alias("rank"))
+    named = streets.where((F.col("postcode") != "") & (F.col("text") != ""))
+    return best_near_matches(named, ["postcode"], max_distance).select(
+        "postcode",
+        F.col("probe.text").alias("street"),
+        F.col("entry.text").alias("usual_street"),
+        F.levenshtein("probe.text", "entry.text", max_distance).alias("edit_distance"),
+        (-F.col("probe.rank")).alias("street_rows"),
+        (-F.col("entry.rank")).alias("usual_rows"),
     )

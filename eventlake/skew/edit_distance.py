@@ -1,49 +1,70 @@
-"""An exact join of strings within a given edit distance, without comparing all pairs.
+"""Finding each text's best-ranked near match exactly, without comparing all pairs.
 
-See Li et al., "PASS-JOIN: A Partition-based Method for Similarity Joins" (2011). Cut a string into d + 1
-pieces: d edits leave one of them whole, and can only have shifted it a little. So only strings that share a
-piece in about the same place are compared.
+Cut a text into d + 1 pieces: d edits leave one of them whole, and can only have shifted it a little (Li et al.,
+"PASS-JOIN", 2011). So only texts that share a piece in about the same place are compared.
+
+A piece such as 'ROAD' can be shared by very many. Those texts meet in another way: two texts within d edits
+become equal when up to d characters are deleted from each (Bocek et al., "Fast Similarity Search in Large
+Dictionaries", 2007). That takes more keys per text, but their number depends only on its length. Each piece
+goes the cheaper way, so the work per text is bounded however large its group is.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.session import shuffle_partitions
 from eventlake.skew.lookup import Lookup
+from eventlake.storage.scratch import materialize
 
-# The entries that share a common piece, such as 'ROAD', are compared in shards of about this many.
+# The texts that share a piece are compared in shards of about this many.
 SHARD_SIZE = 64
 
 
-def near_matches(probes: DataFrame, entries: DataFrame, keys: Sequence[str], max_distance: int) -> DataFrame:
-    """Join rows with equal ``keys`` whose ``probe`` and ``entry`` columns are within ``max_distance`` edits.
+def best_near_matches(rows: DataFrame, keys: Sequence[str], max_distance: int) -> DataFrame:
+    """For each row, the first one before it in its group whose ``text`` is within ``max_distance`` edits.
 
-    Adds ``edit_distance``, in code points. A pair comes once per piece that it shares, which the caller's
-    aggregate absorbs more cheaply than a shuffle here would.
+    Rows are ordered by ``rank``, then ``text``. Returns ``keys`` and both rows, as the structs ``probe`` and
+    ``entry``. Edits count code points.
     """
+    entries = materialize(rows.select(*keys, F.struct("rank", "text").alias("entry")))
+    groups = entries.groupBy(*keys).agg(F.min("entry").alias("_first"), F.max("entry").alias("_last"))
+    entries = Lookup(groups.where(F.col("_first") != F.col("_last")), keys).join(entries)
+    probes = entries.where(F.col("entry") > F.col("_first")).select(*keys, F.col("entry").alias("probe"))
+    entries = entries.where(F.col("entry") < F.col("_last")).select(*keys, "entry")
+    return (
+        _candidates(probes, entries, keys, max_distance)
+        .where((F.col("entry") < F.col("probe")) & (F.levenshtein("probe.text", "entry.text", max_distance) >= 0))
+        .groupBy(*keys, "probe")
+        .agg(F.min("entry").alias("entry"))
+    )
+
+
+def _candidates(probes: DataFrame, entries: DataFrame, keys: Sequence[str], max_distance: int) -> DataFrame:
     bucket = [*keys, "_length", "_piece_no", "_piece"]
     pieces = entries.withColumns(
-        {"_length": F.length("entry"), "_piece_no": F.explode(F.lit(list(range(max_distance + 1))))}
-    ).withColumn("_piece", _piece(F.col("entry"), max_distance, F.lit(0)))
+        {"_length": F.length("entry.text"), "_piece_no": F.explode(F.lit(list(range(max_distance + 1))))}
+    ).withColumn("_piece", _piece(F.col("entry.text"), max_distance, F.lit(0)))
     windows = (
         probes.select("*", F.inline(_placements(max_distance)))
-        .withColumn("_length", F.length("probe") - F.col("_longer_by"))
-        .withColumn("_piece", _piece(F.col("probe"), max_distance, F.col("_shift")))
+        .withColumn("_length", F.length("probe.text") - F.col("_longer_by"))
+        .withColumn("_piece", _piece(F.col("probe.text"), max_distance, F.col("_shift")))
         .where(F.col("_piece").isNotNull())
     )
+    common = Lookup(pieces.groupBy(*bucket).count().where(F.col("count") > SHARD_SIZE), bucket)
+    pieces, windows = common.join(pieces, "left"), common.join(windows, "left")
+    sharers = F.coalesce("count", F.lit(1))
+    shards = F.ceil(sharers / SHARD_SIZE)
+    is_crowded = (shards > 1) & (sharers > F.pow("_length", max_distance) / math.factorial(max_distance))
 
-    sizes = pieces.groupBy(*bucket).agg(F.ceil(F.count("*") / SHARD_SIZE).alias("_shards"))
-    crowded = Lookup(sizes.where(F.col("_shards") > 1), bucket)
-    shards = F.coalesce("_shards", F.lit(1))
-    pieces = crowded.join(pieces, "left").withColumn("_shard", F.pmod(F.xxhash64("entry"), shards))
-    windows = crowded.join(windows, "left").withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-    return (
-        windows.join(pieces, [*bucket, "_shard"])
-        .withColumn("edit_distance", F.levenshtein("probe", "entry", max_distance))
-        .where(F.col("edit_distance") >= 0)
-        .select(*dict.fromkeys([*probes.columns, *entries.columns]), "edit_distance")
-    )
+    in_one_shard = pieces.where(~is_crowded).withColumn("_shard", F.pmod(F.xxhash64("entry"), shards))
+    in_each_shard = windows.where(~is_crowded).withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+    pairs = in_each_shard.join(in_one_shard.hint("merge"), [*bucket, "_shard"]).select(*keys, "probe", "entry")
+    if not common.count:
+        return pairs
+    return pairs.union(_by_deletions(windows.where(is_crowded), pieces.where(is_crowded), keys, max_distance))
 
 
 def _piece(text: Column, max_distance: int, shift: Column) -> Column:
@@ -65,3 +86,27 @@ def _placements(max_distance: int) -> Column:
         if abs(shift) <= piece_no and abs(longer_by - shift) <= max_distance - piece_no
     ]
     return F.expr(f"array({', '.join(placements)})")
+
+
+def _by_deletions(probes: DataFrame, entries: DataFrame, keys: Sequence[str], max_distance: int) -> DataFrame:
+    """Entries that differ only in their deleted characters take the same edits, so the best stands for them all."""
+    best_entries = (
+        _deletions(entries, keys, "entry", max_distance)
+        .groupBy("_hash", "_left", "_places", F.length("entry.text"), *keys)
+        .agg(F.min("entry").alias("entry"))
+    )
+    shortened = _deletions(probes, keys, "probe", max_distance)
+    return shortened.join(best_entries.hint("merge"), ["_hash", "_left", *keys]).select(*keys, "probe", "entry")
+
+
+def _deletions(rows: DataFrame, keys: Sequence[str], column: str, max_distance: int) -> DataFrame:
+    """What is ``_left`` of each text for every choice of ``_places`` to delete. One past the end deletes nothing."""
+    spread = rows.select(*keys, column).repartition(shuffle_partitions(rows.sparkSession), *keys, column).distinct()
+    shortened = spread.withColumns({"_left": F.col(f"{column}.text"), "_places": F.lit([1])})
+    for _ in range(max_distance):
+        place = F.explode(F.sequence(F.element_at("_places", -1), F.length("_left") + 1))
+        shortened = shortened.withColumn("_place", place).withColumns(
+            {"_left": F.overlay("_left", F.lit(""), "_place", 1), "_places": F.array_append("_places", F.col("_place"))}
+        )
+    # These texts often begin alike, so they sort much faster behind a hash.
+    return shortened.withColumn("_hash", F.xxhash64("_left"))

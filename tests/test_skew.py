@@ -4,6 +4,7 @@ import math
 import random
 import statistics
 from collections import Counter
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlake.session import GROUP_VALUES, overridden
 from eventlake.skew.components import connected_components
-from eventlake.skew.edit_distance import near_matches
+from eventlake.skew.edit_distance import best_near_matches
 from eventlake.skew.lookup import Lookup
 from eventlake.skew.median import exact_medians
 from eventlake.skew.neighbours import nearest_neighbours
@@ -106,14 +107,25 @@ def edit_distance(left, right):
 
 
 @pytest.mark.parametrize("max_distance", [1, 3])
-def test_near_matches_miss_no_pair(spark, max_distance):
+def test_best_near_matches_equal_a_search_through_all_pairs(spark, max_distance):
     rng = random.Random(3)
-    words = {"".join(rng.choices("abé🔧", k=rng.randrange(11))) for _ in range(150)}
-    words |= {"".join(rng.choices("abcd", k=4)) + "ROAD" for _ in range(150)}
-    rows = spark.createDataFrame([(1, word) for word in words], "key int, word string")
-    found = near_matches(rows.toDF("key", "probe"), rows.toDF("key", "entry"), ["key"], max_distance)
-    pairs = {(1, left, right, edit_distance(left, right)) for left in words for right in words}
-    assert set(rows_of(found)) == {pair for pair in pairs if pair[3] <= max_distance}
+
+    def word(letters, shortest, longest):
+        return "".join(rng.choices(letters, k=rng.randint(shortest, longest)))
+
+    groups = [{word("abé🔧", 0, 10) for _ in range(4)} for _ in range(1_500)]
+    groups += [{word("abcdefghijkl", 4, 6) + "ROAD" for _ in range(600)}]
+    groups += [{word("abcdefghij", 2, 4) for _ in range(400)}]
+    groups += [{word("abc", 6, 6) + " UPPER HIGH STREET" for _ in range(150)}]
+    rows, expected = [], []
+    for key, words in enumerate(groups):
+        ranked = sorted((rng.randrange(20), text) for text in sorted(words))
+        for place, probe in enumerate(ranked):
+            rows.append((key, *probe))
+            near = (text for _, text in ranked[:place] if edit_distance(text, probe[1]) <= max_distance)
+            expected += [(key, probe[1], text) for text in islice(near, 1)]
+    found = best_near_matches(spark.createDataFrame(rows, "key int, rank int, text string"), ["key"], max_distance)
+    assert_same_rows(found.select("key", "probe.text", "entry.text").toDF("key", "probe", "entry"), expected)
 
 
 def search(spark, vectors, **options):
