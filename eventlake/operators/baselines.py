@@ -96,7 +96,7 @@ def _clip_spread_out(values: DataFrame, sizes: DataFrame, deviations: float, max
     """The kept values always form an interval, so a pass only has to move its two ends."""
     value, mean = F.col("sensor_value"), F.col("baseline_mean")
     reach = deviations * F.col("baseline_stddev")
-    discards = (reach > 0) & (F.greatest(F.col("high") - mean, mean - F.col("low")) > reach)
+    discards = (reach > 0) & ((F.col("low") < mean - reach) | (F.col("high") > mean + reach))
     intervals = Lookup(sizes.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf)}), _ASSET)
     finished = []
     for passes in range(max_passes + 1):

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventlake.operators.deliveries import audit_files, check_lines, missing_hours, resent_files
 from eventlake.operators.quality import arrival_delays
 from eventlake.plans.common import sensor_readings
-from eventlake.sources.datasets import read_dataset
+from eventlake.sources.datasets import read_dataset, read_text_dataset
 from eventlake.sources.landing import export_hourly_files, summarise_export
 from eventlake.storage.scratch import RunFolder
 from eventlake.tables.quarantine import quarantine_lines
@@ -13,14 +13,14 @@ from eventlake.tables.quarantine import quarantine_lines
 
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the landed lines that have all required fields, and return the others with their place and reason."""
-    checked = check_lines(read_dataset(spark, data_dir, "landing_files"))
+    checked = check_lines(read_text_dataset(spark, data_dir, "landing_files"))
     _, quarantine = quarantine_lines(checked, RunFolder(spark, "landing_check") / "lines")
     return quarantine.select("file_path", "line_no", "reason", "csv_line")
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every landed file for a wrong header, a cut-off end, delay and events outside its hour."""
-    return audit_files(read_dataset(spark, data_dir, "landing_files"))
+    return audit_files(read_text_dataset(spark, data_dir, "landing_files"))
 
 
 def landing_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:

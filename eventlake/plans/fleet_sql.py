@@ -35,3 +35,19 @@ reach (asset_number, here) AS (
 )
 SELECT asset_number, min(here) AS group_id, count(*) AS group_size FROM reach GROUP BY asset_number
 """
+
+_FORECAST_ASSETS = """
+forecast_assets AS (
+    SELECT asset_number, avg(sensor_value) AS training_mean FROM in_range
+    WHERE greatest(moment, landed_at) < TIMESTAMP '2023-11-04' GROUP BY asset_number HAVING count(*) >= 100
+)"""
+
+# What the forecast has to beat, and what it is measured against.
+TRAINING_MEANS = f"WITH {READINGS}, {_FORECAST_ASSETS} SELECT * FROM forecast_assets"
+
+FORECAST_ACTUALS = f"""
+WITH {READINGS}, {_FORECAST_ASSETS}
+SELECT asset_number, event_hour AS forecast_hour, avg(sensor_value) AS actual_value
+FROM in_range SEMI JOIN forecast_assets USING (asset_number)
+WHERE event_day IN (DATE '2023-11-04', DATE '2023-11-05') GROUP BY ALL
+"""

@@ -58,3 +58,12 @@ WINDOW past_year AS (
     RANGE BETWEEN INTERVAL 365 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING
 )
 """
+
+# The rows that the two models return, without their predictions.
+SALES_TO_VALUE = f"WITH {SALES} SELECT id, transaction_date, price_paid FROM priced WHERE year(sale_day) >= 2023"
+
+SALES_TO_CLASSIFY = f"""
+WITH {SALES}
+SELECT id, transaction_date, price_paid, property_type FROM priced
+WHERE (property_type IN ('D', 'S', 'T', 'F', 'O') AND year(sale_day) < 2023) IS NOT TRUE
+"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.operators.sales_cleaning import check_download, column_profile, double_registrations, street_variants
 from eventlake.schemas import SALE
-from eventlake.sources.datasets import read_dataset
+from eventlake.sources.datasets import read_dataset, read_text_dataset
 from eventlake.sources.sales_download import read_sales_download, unpack_download
 from eventlake.storage.scratch import RunFolder
 from eventlake.tables.changes import append
@@ -22,7 +22,7 @@ def property_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def property_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the download's sound lines, and return those that a tolerant load would blank out or count twice."""
-    checked = check_download(read_dataset(spark, data_dir, "property_csv_lines"))
+    checked = check_download(read_text_dataset(spark, data_dir, "property_csv_lines"))
     _, quarantine = quarantine_lines(checked, RunFolder(spark, "download_check") / "lines")
     return quarantine.select("line_no", "reason", "field_count", "csv_line")
 

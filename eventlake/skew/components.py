@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.skew.lookup import Lookup
-from eventlake.storage.scratch import materialize
+from eventlake.storage.scratch import materialize, materialize_columns
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -18,7 +18,8 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     )
     links = materialize(links.distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        # A checkpoint would hand on Spark's size estimate, which each join squares until planning stalls.
+        links = materialize_columns(_small_star(_large_star(links)))
     return links
 
 

@@ -17,6 +17,12 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(DATASETS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_text_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """`read_dataset` for raw text, which takes so long to parse that even a small table should use all cores."""
+    rows, cores = read_dataset(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores, rows.columns[0]) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` as a stream, in batches of bounded size."""
     path = f"{data_dir}/{name}.parquet"

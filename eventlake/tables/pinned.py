@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventlake.session import batched_listing
+from eventlake.session import batched_listing, unsorted_writes
 from eventlake.storage import filesystem
 
 # The column in which `PinnedTable.scan` names each row's file.
@@ -130,8 +130,9 @@ class PinnedTable:
     def write(self, rows: DataFrame, max_rows_per_file: int = 0) -> list[DataFile]:
         """Write rows into the table's folder. They stay invisible until the files are committed."""
         folder = f"{self.data_root}/write_id=w{uuid4().hex}"
-        writer = rows.to(self.schema).write.option("maxRecordsPerFile", max_rows_per_file)
-        writer.partitionBy(*self.partition_by).parquet(folder)
+        writer = rows.select(*self.schema.names).to(self.schema).write.partitionBy(*self.partition_by)
+        with unsorted_writes(rows.sparkSession, open_files=8):
+            writer.option("maxRecordsPerFile", max_rows_per_file).parquet(folder)
         with batched_listing(self.spark):
             written = self.spark.read.schema(self.schema).parquet(_literal_pattern(folder))
             return describe_files(written, self.data_root, self.partition_by)

@@ -19,8 +19,8 @@ from eventlake.models.prices import value_recent_sales
 from eventlake.models.property_types import predict_types
 from eventlake.plans import asset_health, fleet, sales_market, sandboxes
 from eventlake.plans.common_sql import READINGS, SALES
-from eventlake.plans.fleet_sql import EXACT_ACTIVE_ASSETS
-from eventlake.plans.sales_market_sql import PROPERTY_REPEAT_SALES
+from eventlake.plans.fleet_sql import EXACT_ACTIVE_ASSETS, FORECAST_ACTUALS, TRAINING_MEANS
+from eventlake.plans.sales_market_sql import PROPERTY_REPEAT_SALES, SALES_TO_CLASSIFY, SALES_TO_VALUE
 from eventlake.sources.datasets import read_dataset
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.made_up import START, at, frame, reading, sale
@@ -98,22 +98,14 @@ def test_the_sandbox_sample_is_a_tenth_of_every_asset(spark, data_dir):
 
 
 def test_the_forecast_beats_each_assets_mean(spark, sample_dir):
-    known = "FROM in_range WHERE greatest(moment, landed_at) < '2023-11-04' GROUP BY 1 HAVING count(*) >= 100"
-    means = query(sample_dir, f"SELECT asset_number, avg(sensor_value) AS mean {known}")
+    means = run_sql(sample_dir, TRAINING_MEANS).to_pandas()
     result = fleet.asset_hourly_forecast(spark, sample_dir)
     hours = result.toPandas().merge(means, how="outer")
     assert Counter(hours.asset_number) == dict.fromkeys(means.asset_number, 48)
     assert hours.forecast_value.between(0, 1).all()
-    errors = hours[["forecast_value", "mean"]].sub(hours.actual_value, axis=0).abs().mean()
-    assert errors["forecast_value"] < 0.45 * errors["mean"]
-    actuals = f"""
-        WITH {READINGS}
-        SELECT asset_number, event_hour AS forecast_hour, avg(sensor_value) AS actual_value FROM in_range
-        WHERE event_day IN ('2023-11-04', '2023-11-05')
-          AND asset_number IN (SELECT asset_number {known})
-        GROUP BY ALL
-    """
-    assert_matches_sql(result.drop("forecast_value").dropna(), sample_dir, actuals)
+    errors = hours[["forecast_value", "training_mean"]].sub(hours.actual_value, axis=0).abs().mean()
+    assert errors["forecast_value"] < 0.45 * errors["training_mean"]
+    assert_matches_sql(result.drop("forecast_value").dropna(), sample_dir, FORECAST_ACTUALS)
 
 
 def test_the_forecast_ignores_what_happened_or_landed_later(spark):
@@ -178,8 +170,7 @@ def test_prices_are_predicted_better_than_by_last_years_median(spark, sample_dir
 def test_every_recent_sale_is_valued_without_its_own_price(spark, awkward_dir):
     sales = read_dataset(spark, awkward_dir, "property_sales")
     valued = value_recent_sales(sales, 2023)
-    recent = f"WITH {SALES} SELECT id, transaction_date, price_paid FROM priced WHERE year(sale_day) >= 2023"
-    assert_matches_sql(valued.drop("predicted_price"), awkward_dir, recent)
+    assert_matches_sql(valued.drop("predicted_price"), awkward_dir, SALES_TO_VALUE)
     assert all(0 < row.predicted_price < math.inf for row in valued.collect())
     dear = [sale(f"dear {no}", 10**8, "2023-01-01", county="WEXT", town_city="ULVE") for no in range(200)]
     again = value_recent_sales(sales.union(frame(spark, "property_sales", dear)), 2023)
@@ -198,8 +189,4 @@ def test_every_untyped_or_recent_sale_gets_a_type_without_its_own(spark, awkward
     predicted, is_probe = predict_types(sales, 2023), F.col("id").eqNullSafe("probe")
     assert {row.predicted_type for row in predicted.collect()} <= set("DSTFO")
     assert predicted.where(is_probe).select("predicted_type").distinct().count() == 1
-    wanted = f"""
-        WITH {SALES} SELECT id, transaction_date, price_paid, property_type FROM priced
-        WHERE (property_type IN ('D', 'S', 'T', 'F', 'O') AND year(sale_day) < 2023) IS NOT TRUE
-    """
-    assert_matches_sql(predicted.where(~is_probe).drop("predicted_type"), awkward_dir, wanted)
+    assert_matches_sql(predicted.where(~is_probe).drop("predicted_type"), awkward_dir, SALES_TO_CLASSIFY)

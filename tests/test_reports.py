@@ -8,9 +8,11 @@ import pytest
 
 from eventlake.functions.clock import DAY, HOUR
 from eventlake.operators import events, series
-from eventlake.plans import asset_health, asset_series, deliveries, event_tables, sales_market
+from eventlake.operators.deliveries import audit_files
+from eventlake.plans import asset_health, asset_series, event_tables, sales_market
 from eventlake.plans.common import sensor_readings
 from eventlake.schemas import EVENT
+from eventlake.sources.datasets import read_dataset
 from eventlake.tables import catalog, event_reports
 from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.made_up import START, frame, reading
@@ -75,7 +77,7 @@ def test_daily_averages_read_three_columns_and_aggregate_before_the_shuffle(spar
 
 
 def test_the_file_audit_shuffles_nothing(spark, sample_dir):
-    assert "Exchange" not in plan_of(deliveries.landing_file_audit(spark, sample_dir))
+    assert "Exchange" not in plan_of(audit_files(read_dataset(spark, sample_dir, "landing_files")))
 
 
 @pytest.mark.parametrize("job", [asset_series.daily_top_movers, sales_market.property_top_sales])

@@ -73,10 +73,10 @@ def test_medians_are_exact_with_and_without_narrowing(spark, limit):
 
 
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
-    nodes = random.Random(2).sample(range(1_000), 500)
-    chain, hub, ring = nodes[:200], nodes[200:490], nodes[490:]
+    nodes = random.Random(2).sample(range(100_000), 50_000)
+    chain, hub, ring = nodes[:33_000], nodes[33_000:-10], nodes[-10:]
     edges = [*zip(chain, chain[1:], strict=False), *((max(hub), spoke) for spoke in hub)]
-    edges += [*zip(ring, ring[1:] + ring[:1], strict=True), (5_000, 5_000), (5_001, None), *edges[:9]]
+    edges += [*zip(ring, ring[1:] + ring[:1], strict=True), (-1, -1), (-2, None), *edges[:9]]
     found = connected_components(spark.createDataFrame(edges, "a int, b int"), "a", "b")
     assert_same_rows(found, [(node, min(part)) for part in (chain, hub, ring) for node in part if node != min(part)])
 
