@@ -75,8 +75,7 @@ def audit_files(files: DataFrame) -> DataFrame:
 
 def missing_hours(files: DataFrame) -> DataFrame:
     """Each sender's runs of hours without a file, between the first and the last hour that anyone delivered."""
-    sender = F.regexp_extract("file_path", _FILE_NAME, 2).alias("sender")
-    delivered = files.select(sender, floor_div(_file_start(), HOUR).alias("hour")).dropna().distinct()
+    delivered = files.select(_sender(), floor_div(_file_start(), HOUR).alias("hour")).dropna().distinct()
     hour, in_order = F.col("hour"), Window.partitionBy("sender").orderBy("hour")
     first_owed, last_owed = delivered.agg(F.min(hour)).scalar(), delivered.agg(F.max(hour)).scalar()
     neighbours = delivered.withColumns(
@@ -121,6 +120,26 @@ def resent_files(files: DataFrame) -> DataFrame:
     )
 
 
+def sender_scorecard(files: DataFrame, max_delay_seconds: int = HOUR) -> DataFrame:
+    """One row per sender that totals the three audits: what it delivered, and what was faulty, resent or missing."""
+    audited = audit_files(files).select(
+        _sender(),
+        F.lit(1).alias("files"),
+        (F.col("delay_seconds") > max_delay_seconds).cast("int").alias("late_files"),
+        (~(F.col("header_ok") & F.col("ends_cleanly"))).cast("int").alias("damaged_files"),
+        "data_lines",
+        (F.col("untimed_lines") + F.col("outside_lines")).alias("mistimed_lines"),
+    )
+    resent = resent_files(files).select(_sender(), F.col("data_lines").alias("resent_lines"))
+    missing = missing_hours(files).select("sender", "missing_hours")
+    findings = audited.unionByName(resent, allowMissingColumns=True).unionByName(missing, allowMissingColumns=True)
+    return findings.groupBy("sender").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in findings.columns[1:]))
+
+
+def _sender() -> Column:
+    return F.regexp_extract("file_path", _FILE_NAME, 2).alias("sender")
+
+
 def _content_lines() -> Column:
     return F.filter(split_lines(F.col("csv_text")), has_content)
 

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlake.operators.deliveries import audit_files, check_lines, missing_hours, resent_files
+from eventlake.operators.deliveries import audit_files, check_lines, missing_hours, resent_files, sender_scorecard
 from eventlake.operators.quality import arrival_delays
 from eventlake.plans.common import sensor_readings
 from eventlake.sources.datasets import read_dataset, read_text_dataset
 from eventlake.sources.landing import export_hourly_files, summarise_export
+from eventlake.sources.synthetic import twin_readings
 from eventlake.storage.scratch import RunFolder
 from eventlake.tables.quarantine import quarantine_lines
 
@@ -33,6 +34,11 @@ def landing_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return resent_files(read_dataset(spark, data_dir, "landing_files"))
 
 
+def landing_sender_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total each sender's late, damaged, resent and missing deliveries, to show which sender to take up first."""
+    return sender_scorecard(read_text_dataset(spark, data_dir, "landing_files"))
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many days each event day's rows took to land, which tells when a day can be called complete."""
     return arrival_delays(sensor_readings(spark, data_dir))
@@ -43,3 +49,8 @@ def export_hourly_landing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     root = RunFolder(spark, "export").path
     export_hourly_files(sensor_readings(spark, data_dir), root)
     return summarise_export(spark, root)
+
+
+def synthetic_twin_feed(spark: SparkSession, data_dir: str, volume: int = 1, seed: int = 0) -> DataFrame:
+    """Generate a load-test feed with the real fleet's readings per asset and hour, but none of its values or notes."""
+    return twin_readings(sensor_readings(spark, data_dir), volume, seed)

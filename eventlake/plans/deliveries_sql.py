@@ -59,6 +59,20 @@ WINDOW copies AS (PARTITION BY csv_text ORDER BY landed_at, file_path)
 QUALIFY copy_no > 0
 """
 
+LANDING_SENDER_SCORECARD = f"""
+WITH audited AS (SELECT *, regexp_extract(file_path, '-(s[0-9]+)', 1) AS sender FROM ({LANDING_FILE_AUDIT})),
+resent AS ({LANDING_RESENT_FILES}),
+gaps AS ({LANDING_MISSING_HOURS})
+SELECT sender, count(*) AS files, count(*) FILTER (delay_seconds > 3600) AS late_files,
+       count(*) FILTER (NOT header_ok OR NOT ends_cleanly) AS damaged_files,
+       CAST(sum(audited.data_lines) AS BIGINT) AS data_lines,
+       CAST(sum(untimed_lines + outside_lines) AS BIGINT) AS mistimed_lines,
+       CAST(coalesce(sum(resent.data_lines), 0) AS BIGINT) AS resent_lines,
+       (SELECT CAST(coalesce(sum(missing_hours), 0) AS BIGINT) FROM gaps WHERE gaps.sender = audited.sender)
+           AS missing_hours
+FROM audited LEFT JOIN resent USING (file_path) GROUP BY sender
+"""
+
 LATE_ARRIVAL_REPORT = f"""
 WITH {READINGS},
 delays AS (
@@ -79,3 +93,10 @@ SELECT strftime(event_hour, 'year=%Y/month=%m/day=%d') AS folder, event_hour AS
        CAST(coalesce(sum(length(description)), 0) AS BIGINT) AS description_chars
 FROM readings WHERE moment IS NOT NULL GROUP BY event_hour
 """
+
+# The shape that the twin feed shares with the real one.
+READINGS_PER_ASSET_HOUR = f"""
+WITH {READINGS}
+SELECT asset_number, event_hour, count(*) AS count
+FROM readings WHERE asset_number IS NOT NULL AND moment IS NOT NULL GROUP BY ALL
+"""

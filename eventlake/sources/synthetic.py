@@ -1,11 +1,13 @@
-"""A synthetic sensor feed of any length, for demonstrations and load tests."""
+"""Synthetic sensor feeds of any size, for demonstrations and load tests."""
 
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.functions.clock import HOUR
+from eventlake.functions.clock import HOUR, in_calendar
+from eventlake.functions.numbers import floor_div
+from eventlake.session import shuffle_partitions
 
 # The default fleet, and the note that every 13th event of an hour carries.
 DEFAULT_ASSETS = range(15820, 15960)
@@ -14,6 +16,9 @@ NOTE_TEXT = "This is a random comment for asset: "
 
 _DOUBLE_BITS = 53
 
+# A busy hour is generated in slices of this many rows, so that many tasks share it.
+_SLICE_ROWS = 10_000
+
 
 def generate_readings(
     spark: SparkSession, start: datetime, hours: int, assets: range = DEFAULT_ASSETS, seed: int = 0
@@ -29,14 +34,42 @@ def generate_readings(
         raise ValueError("A feed needs at least one asset and no negative number of hours")
     second = F.col("id")
     ts = second + int(start.timestamp())
+    asset = (assets.start + assets.step * (_draw(seed, "asset", ts) % len(assets))).cast("string")
+    return spark.range(hours * HOUR).select(_reading(asset, ts, _draw(seed, "value", ts), second % HOUR))
+
+
+def twin_readings(readings: DataFrame, volume: int = 1, seed: int = 0) -> DataFrame:
+    """A feed with ``volume`` times the real readings of every asset and hour, but none of their content.
 
-    def draw(purpose: str) -> Column:
-        return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(purpose), ts), 64 - _DOUBLE_BITS)
+    It loads a pipeline as the real fleet does, busy assets and quiet hours included. Readings without an asset
+    or a date belong to no such hour.
+    """
+    if volume < 1:
+        raise ValueError("volume must be at least 1")
+    asset, hour, place = F.col("asset_number"), F.col("hour"), F.col("place")
+    slices = (
+        readings.where(asset.isNotNull() & in_calendar(F.col("ts")))
+        .groupBy(asset, floor_div(F.col("ts"), HOUR).alias("hour"))
+        .agg((F.count("*") * volume - 1).alias("last"))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), "last", F.lit(_SLICE_ROWS))))
+        # A fixed number of tasks, as Spark would judge by the few rows here and not by the many that they become.
+        .repartition(shuffle_partitions(readings.sparkSession), asset, hour, "first")
+    )
+    places = F.sequence("first", F.least("last", F.col("first") + (_SLICE_ROWS - 1)))
+    ts = hour * HOUR + _draw(seed, "second", asset, hour, place) % HOUR
+    reading = _reading(asset, ts, _draw(seed, "value", asset, hour, place), place)
+    return slices.withColumn("place", F.explode(places)).select(reading)
 
-    asset = (assets.start + assets.step * (draw("asset") % len(assets))).cast("string")
-    return spark.range(hours * HOUR).select(
+
+def _draw(seed: int, purpose: str, *row_key: Column) -> Column:
+    """A uniform integer with as many bits as a double holds exactly."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(purpose), *row_key), 64 - _DOUBLE_BITS)
+
+
+def _reading(asset: Column, ts: Column, value_draw: Column, place_in_hour: Column) -> list[Column]:
+    return [
         asset.alias("asset_number"),
         ts.alias("ts"),
-        (draw("value") / 2**_DOUBLE_BITS).alias("sensor_value"),
-        F.when(second % HOUR % NOTE_EVERY == 0, F.concat(F.lit(NOTE_TEXT), asset)).alias("description"),
-    )
+        (value_draw / 2**_DOUBLE_BITS).alias("sensor_value"),
+        F.when(place_in_hour % NOTE_EVERY == 0, F.concat(F.lit(NOTE_TEXT), asset)).alias("description"),
+    ]

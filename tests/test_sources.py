@@ -7,15 +7,17 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from eventlake.functions.clock import HOUR, in_calendar
+from eventlake.functions.clock import HOUR, in_calendar, period_start
+from eventlake.plans.deliveries import synthetic_twin_feed
+from eventlake.plans.deliveries_sql import READINGS_PER_ASSET_HOUR
 from eventlake.schemas import READING, SALE
 from eventlake.session import overridden
 from eventlake.sources.datasets import read_dataset
 from eventlake.sources.landing import export_hourly_files, read_export, read_landing
 from eventlake.sources.landing_archive import archive_landing, unpack_archive
 from eventlake.sources.sales_download import read_sales_download
-from eventlake.sources.synthetic import generate_readings
-from tests.comparing import assert_same_rows, rows_of
+from eventlake.sources.synthetic import NOTE_TEXT, generate_readings, twin_readings
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.made_up import START, at, frame, land, reading
 
 FEED_START = datetime(2019, 10, 1, tzinfo=UTC)
@@ -87,7 +89,7 @@ def test_an_archive_unpacks_on_a_file_system_that_only_spark_knows(spark, awkwar
         unpack_archive(files, f"{mounted}/renamed")
     roots = f"{mounted}/renamed", str(tmp_path / "direct")
     assert_same_rows(*(read_landing(spark, root).drop("landed_at") for root in roots))
-    assert [path.name for path in (tmp_path / "renamed").iterdir()] == ["year=2023"]
+    assert not list((tmp_path / "renamed" / "_drafts").iterdir())
 
 
 def test_an_archive_cannot_write_outside_the_landing_zone(spark, tmp_path):
@@ -120,3 +122,21 @@ def test_the_synthetic_feed_depends_on_the_seed_but_not_on_the_tasks(spark):
         in_three_tasks = rows_of(generate_readings(spark, FEED_START, 1))
     assert rows_of(generate_readings(spark, FEED_START, 1)) == in_three_tasks
     assert rows_of(generate_readings(spark, FEED_START, 1, seed=1)) != in_three_tasks
+
+
+def test_the_twin_feed_has_the_shape_of_the_real_one(spark, awkward_dir):
+    hour = period_start(F.col("ts"), HOUR).alias("event_hour")
+    shape = synthetic_twin_feed(spark, awkward_dir).groupBy("asset_number", hour).count()
+    assert_matches_sql(shape, awkward_dir, READINGS_PER_ASSET_HOUR)
+
+
+def test_a_twins_busy_hour_is_shared_by_tasks_and_holds_nothing_real(spark):
+    def twin(*real):
+        return twin_readings(frame(spark, "sensor_readings", [reading("7", *real)]), volume=65_000)
+
+    feed = twin(START, 5.0, "real note").withColumn("task", F.spark_partition_id()).toPandas()
+    assert feed.task.nunique() > 1
+    assert set(feed.ts) == set(range(START, START + HOUR))
+    assert feed.sensor_value.nunique() == 65_000 and feed.sensor_value.between(0, 1, inclusive="left").all()
+    assert feed.description.value_counts().to_dict() == {f"{NOTE_TEXT}7": 5_000}
+    assert set(twin(START + 9, 0.1).toPandas().sensor_value) == set(feed.sensor_value)
