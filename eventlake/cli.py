@@ -109,7 +109,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _try_delete(spark: SparkSession, options: argparse.Namespace) -> str:
     """Delete an asset from a shallow clone of the events table in your sandbox."""
     source = _events_table(spark, options)
-    with closing(Sandbox(spark, options.sandbox_root)) as sandbox:
+    with closing(Sandbox(spark, options.sandbox_root, options.sandbox)) as sandbox:
         return try_asset_delete(sandbox, source, options.asset).summary()
 
 
@@ -184,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
 
     try_delete = add("try-delete", _try_delete, stored)
     try_delete.add_argument("--asset", help="by default that of any row")
+    try_delete.add_argument("--sandbox", help="the sandbox's name, by default made from your login")
     try_delete.add_argument("--sandbox-root", help="keep the clone under this folder instead of removing it")
 
     add("check-clone", _check_clone, result).add_argument("clone")

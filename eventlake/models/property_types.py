@@ -16,6 +16,7 @@ TYPE_CODES = ["D", "S", "T", "F", "O"]
 _TENURE = ("estate_type", "new_build")
 _SHARE_STEP = 0.25
 _LOG_PRICE_STEP = 0.05
+_CASE_PARTITIONS = 8
 
 
 def predict_types(sales: DataFrame, from_year: int, seed: int = 0) -> DataFrame:
@@ -45,7 +46,9 @@ def predict_types(sales: DataFrame, from_year: int, seed: int = 0) -> DataFrame:
     examples = history.join(prices.predict(training), "left").withColumns(without_own)
     label = F.array_position(F.lit(TYPE_CODES), F.col("property_type")) - 1
     # The features take few values, so the tree's many passes go over weighted cases and not over the sales.
-    cases = materialize(examples.groupBy(features, label.alias("label")).count())
+    cases = examples.groupBy(features, label.alias("label")).count()
+    # The tree samples its thresholds. A fixed arrangement makes it the same tree on every run and cluster.
+    cases = materialize(cases.repartition(_CASE_PARTITIONS, "features").sortWithinPartitions("features", "label"))
     tree = DecisionTreeClassifier(maxDepth=9, maxBins=64, minWeightFractionPerNode=0.002, weightCol="count", seed=seed)
     model = tree.fit(cases.withColumn("features", array_to_vector("features")))
 

@@ -40,7 +40,7 @@ def sandbox_clone_delete_verify(spark: SparkSession, data_dir: str, asset: str |
     """Delete an asset from a clone in the user's sandbox, show that the source is intact, and clean up."""
     source = store_table(sensor_readings(spark, data_dir), RunFolder(spark, "shared"), "readings")
     with closing(Sandbox(spark)) as sandbox:
-        trial = try_asset_delete(sandbox, source, asset)
+        trial = try_asset_delete(sandbox, source, asset, name=f"trial_{uuid4().hex}")
         _log.info("%s", trial.summary())
         return materialize(trial.rows_per_asset)
 

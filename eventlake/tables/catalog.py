@@ -91,3 +91,8 @@ def table_layout(spark: SparkSession, name: str) -> TableLayout:
 def drop_table(spark: SparkSession, name: str) -> None:
     """Forget a table's name, if it exists."""
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
+
+
+def drop_view(spark: SparkSession, name: str) -> None:
+    """Forget a view, if it exists."""
+    spark.sql("DROP VIEW IF EXISTS IDENTIFIER(:name)", {"name": name})

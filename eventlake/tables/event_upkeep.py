@@ -39,11 +39,11 @@ def backfill_day(table: PinnedTable, landing: str, day: date) -> None:
 
 
 def compact_events(events: DataFrame, location: str, max_rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> PinnedTable:
-    """Replace the curated copy at ``location`` by ``events``, in few files and one folder per date key."""
+    """Replace the curated copy at ``location`` by ``events``, in few sorted files and one folder per date key."""
     if max_rows_per_file < 1:
         raise ValueError("max_rows_per_file must be at least 1")
     table = PinnedTable.create(events.sparkSession, location, events.schema, ["date_key"])
-    replace_all(table, events, max_rows_per_file)
+    replace_all(table, events, max_rows_per_file, order_by=["asset_number", "event_ts"])
     return table
 
 

@@ -56,7 +56,7 @@ class PinnedTable:
         self.version = _newest_version(spark, self.location)
         if self.version is None:
             raise FileNotFoundError(f"There is no table at {self.location}")
-        header, *entries = map(json.loads, filesystem.read_text(spark, self._list_path).splitlines())
+        header, *entries = map(json.loads, filesystem.read_text(spark, self.list_path).splitlines())
         self.schema = StructType.fromJson(header["schema"])
         self.partition_by: list[str] = header["partition_by"]
         self.marks: Marks = header["marks"]
@@ -86,6 +86,16 @@ class PinnedTable:
         """The number of rows, from the list alone."""
         return sum(file.row_count for file in self.files)
 
+    @property
+    def list_path(self) -> str:
+        """The list: a line of JSON with the schema and the marks, then one for each file."""
+        return _list_path(self.location, self.version)
+
+    @property
+    def folders(self) -> list[str]:
+        """The folders, above any partition folders, that the files were written to."""
+        return sorted({unquote(file.path).rsplit("/", len(self.partition_by) + 1)[0] for file in self.files})
+
     def read(self, files: Iterable[DataFile] | None = None) -> DataFrame:
         """The table's rows, or those of some of its files. A missing file is an error."""
         return self.scan(files).drop(FILE)
@@ -94,7 +104,7 @@ class PinnedTable:
         """Like `read`, with each row's file in the column `FILE`."""
         paths = defaultdict(list)
         for file in self.files if files is None else files:
-            paths[file.root].append(_literal_pattern(unquote(file.path)))
+            paths[file.root].append(literal_pattern(unquote(file.path)))
         if not paths:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
             return self.spark.range(0).select(*nulls, F.lit("").alias(FILE)).limit(0)
@@ -108,7 +118,7 @@ class PinnedTable:
             F.col("partition")[position].cast(self.schema[name].dataType).alias(name)
             for position, name in enumerate(self.partition_by)
         )
-        listed = self.spark.read.schema(entries).json(_literal_pattern(self._list_path)).dropna(subset="path")
+        listed = self.spark.read.schema(entries).json(literal_pattern(self.list_path)).dropna(subset="path")
         return listed.select("path", "size_bytes", "row_count", owner.alias("owner"), *partition)
 
     def files_in_partitions(self, rows: DataFrame) -> list[DataFile]:
@@ -134,7 +144,7 @@ class PinnedTable:
         with unsorted_writes(rows.sparkSession, open_files=8):
             writer.option("maxRecordsPerFile", max_rows_per_file).parquet(folder)
         with batched_listing(self.spark):
-            written = self.spark.read.schema(self.schema).parquet(_literal_pattern(folder))
+            written = self.spark.read.schema(self.schema).parquet(literal_pattern(folder))
             return describe_files(written, self.data_root, self.partition_by)
 
     def commit(
@@ -148,10 +158,6 @@ class PinnedTable:
         _publish(self.spark, path, self.schema, self.partition_by, marks, files)
         self.version, self.files, self.marks = self.version + 1, files, marks
 
-    @property
-    def _list_path(self) -> str:
-        return _list_path(self.location, self.version)
-
     def _scan_root(self, root: str, paths: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).options(basePath=root, ignoreMissingFiles=False)
         with batched_listing(self.spark):
@@ -170,8 +176,8 @@ def _partition(partition_by: Sequence[str]) -> Column:
     return F.array(*(F.col(name).cast("string") for name in partition_by)).cast("array<string>")
 
 
-def _literal_pattern(path: str) -> str:
-    """Spark reads every path as a glob pattern."""
+def literal_pattern(path: str) -> str:
+    """Escape a path, as Spark reads every path as a glob pattern."""
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
 
 

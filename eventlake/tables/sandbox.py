@@ -15,6 +15,7 @@ from eventlake.tables import catalog
 from eventlake.tables.changes import delete_where
 from eventlake.tables.clones import shallow_clone
 from eventlake.tables.pinned import PinnedTable
+from eventlake.tables.views import publish_view
 
 
 def current_user_database(spark: SparkSession) -> str:
@@ -36,32 +37,37 @@ class Sandbox:
         self.folder = filesystem.qualified(spark, f"{root or self._own_root.path}/{self.database}")
         self._tables: set[str] = set()
         self._views: set[str] = set()
-        self._made_database = not spark.catalog.databaseExists(self.database)
-        catalog.create_database(spark, self.database, f"{self.folder}/database")
+        self._made_database = False
+        self._open_database()
 
     def clone(self, source: str, name: str) -> PinnedTable:
-        """Shallow-clone a table unless the clone exists, and offer it to SQL as ``<database>_<name>``.
-
-        The view shows the clone as it is now; call this again after changing the clone.
-        """
-        clone = shallow_clone(self.spark, source, f"{self.folder}/clones/{_checked_name(name)}")
-        view = f"{self.database}_{name}"
-        clone.read().createOrReplaceTempView(view)
+        """Shallow-clone a table into the sandbox's folder, or open the clone of that name if it exists."""
+        return shallow_clone(self.spark, source, f"{self.folder}/clones/{_checked_name(name)}")
+
+    def publish(self, clone: PinnedTable, name: str) -> str:
+        """Offer a clone, as it is now, to SQL as a view in the sandbox's database. Returns the view's full name."""
+        view = f"{self.database}.{_checked_name(name)}"
+        if self._own_root and view not in self._views and self.spark.catalog.tableExists(view):
+            raise ValueError(f"{view} exists, and a sandbox for one run would drop it at its end")
+        self._open_database()
+        publish_view(clone, view)
         self._views.add(view)
-        return clone
+        return view
 
     def save(self, rows: DataFrame, name: str) -> str:
         """Write rows as a new table of the sandbox, and return its full name."""
-        table = f"{self.database}.{_checked_name(name)}"
-        catalog.save_table(rows, table, f"{self.folder}/tables/{name}")
+        table, location = f"{self.database}.{_checked_name(name)}", f"{self.folder}/tables/{name}"
+        rows.write.parquet(location)
+        self._open_database()
+        catalog.create_table(self.spark, table, rows.schema, location)
         self._tables.add(table)
         return table
 
     def close(self) -> None:
-        """Drop the clones' views. A one-run sandbox also drops its tables, its emptied database and its folder."""
-        for view in self._views:
-            self.spark.catalog.dropTempView(view)
+        """End a one-run sandbox: drop its clones, its tables and its emptied database, and remove its folder."""
         if self._own_root:
+            for view in self._views:
+                catalog.drop_view(self.spark, view)
             for table in self._tables:
                 catalog.drop_table(self.spark, table)
             # The catalog removes a database's folder with it, so one that was there before is left alone.
@@ -69,6 +75,12 @@ class Sandbox:
                 catalog.drop_database(self.spark, self.database)
             self._own_root.remove()
 
+    def _open_database(self) -> None:
+        """Done before each use, as another run of the same user drops the database if it finds it empty."""
+        if not self.spark.catalog.databaseExists(self.database):
+            catalog.create_database(self.spark, self.database, f"{self.folder}/database")
+            self._made_database = True
+
 
 @dataclass(frozen=True)
 class DeleteTrial:
@@ -100,13 +112,13 @@ class DeleteTrial:
 
 
 def try_asset_delete(sandbox: Sandbox, source: str, asset: str | None = None, name: str = "events") -> DeleteTrial:
-    """Delete an asset, by default that of any row, from the sandbox's clone of the table ``source``."""
+    """Delete an asset, by default that of any row, from the sandbox's clone of ``source``, and publish that."""
     clone = sandbox.clone(source, name)
     before, files_before = clone.read(), clone.inventory()
     asset = any_asset(before) if asset is None else asset
     removed_rows = delete_where(clone, F.col("asset_number") == F.lit(asset))
+    sandbox.publish(clone, name)
 
-    clone = sandbox.clone(source, name)
     after, source_rows = clone.read(), catalog.read_table(sandbox.spark, source)
     counts = side_by_side(["asset_number"], source_rows=source_rows, clone_rows_before=before, clone_rows_after=after)
     return DeleteTrial(

@@ -1,0 +1,44 @@
+"""Giving a pinned table a name in the catalog, so that plain SQL can read it without this library."""
+
+from pyspark.sql.types import StructField
+
+from eventlake.tables.pinned import FILE, PinnedTable, literal_pattern
+
+_LISTED_ROWS = """
+WITH listed AS (
+    SELECT * EXCEPT ({file}) FROM ({scans}) WHERE {file} IN (SELECT path FROM json.{file_list})
+)
+SELECT * FROM listed
+WHERE (SELECT assert_true(count(*) = {row_count}, 'The table has lost files') IS NULL FROM listed)
+"""
+
+
+def publish_view(table: PinnedTable, name: str) -> None:
+    """Create or replace a view of the table as it is now. Publish it again after a change.
+
+    A view cannot name thousands of files, so it scans their folders and keeps the rows of the listed ones. It
+    also counts them, to fail rather than return fewer. `PinnedTable.read` is the cheaper way where it can be used.
+    """
+    if table.files:
+        columns = ", ".join(_typed(_quoted(field.name), field) for field in table.schema)
+        scans = (
+            f"SELECT {columns}, _metadata.file_path AS {FILE} FROM parquet.{_quoted(literal_pattern(folder))}"
+            for folder in table.folders
+        )
+        query = _LISTED_ROWS.format(
+            file=FILE,
+            scans=" UNION ALL ".join(scans),
+            file_list=_quoted(literal_pattern(table.list_path)),
+            row_count=table.row_count,
+        )
+    else:
+        query = f"SELECT {', '.join(_typed('NULL', field) for field in table.schema)} WHERE false"
+    table.spark.sql(f"CREATE OR REPLACE VIEW {'.'.join(map(_quoted, name.split('.')))} AS {query}")
+
+
+def _typed(value: str, field: StructField) -> str:
+    return f"CAST({value} AS {field.dataType.simpleString()}) AS {_quoted(field.name)}"
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

@@ -30,7 +30,9 @@ def test_a_generated_feed_is_ingested_reported_on_and_cloned(spark, run, tmp_pat
     assert spark.read.parquet(str(tmp_path / "daily")).count() == 3 * 2
     assert run("report", "greatest-asset-hourly", *table).count(" 9|") == 2
 
-    assert "The clone has 0 left" in run("try-delete", *table, "--asset", 10, "--sandbox-root", tmp_path / "users")
+    sandbox = ["--sandbox", f"{database}_user", "--sandbox-root", tmp_path / "users"]
+    assert "The clone has 0 left" in run("try-delete", *table, *sandbox, "--asset", 10)
+    assert {row.asset_number for row in spark.table(f"{database}_user.events").collect()} == {"8", "9"}
     assert "own" in run("check-clone", next((tmp_path / "users").glob("*/clones/events")))
 
 

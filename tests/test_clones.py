@@ -21,6 +21,7 @@ from eventlake.tables.clones import (
 )
 from eventlake.tables.pinned import PinnedTable
 from eventlake.tables.sandbox import Sandbox, current_user_database, try_asset_delete
+from eventlake.tables.views import publish_view
 from tests.comparing import assert_same_rows
 from tests.failures import failing_commit
 
@@ -127,6 +128,28 @@ def test_a_broken_clone_names_its_missing_files_and_cannot_be_read(spark, clone,
         clone.read().count()
 
 
+def test_a_published_view_shows_the_clone_to_plain_sql_in_any_session(spark, source, clone, database):
+    delete_where(clone, is_asset("1"))
+    publish_view(clone, f"{database}.clone")
+    catalog.append_rows(spark.createDataFrame([("4", 0.4, 2)], COLUMNS), source)
+    published = spark.newSession().sql(f"SELECT * FROM {database}.clone")
+    assert published.schema == clone.schema
+    assert_same_rows(published, ROWS[1:])
+
+    delete_where(clone, F.lit(True))
+    publish_view(clone, f"{database}.clone")
+    assert spark.table(f"{database}.clone").schema == clone.schema
+    assert spark.table(f"{database}.clone").isEmpty()
+
+
+def test_the_view_of_a_broken_clone_fails_instead_of_showing_fewer_rows(spark, clone, lake, database):
+    publish_view(clone, f"{database}.clone")
+    next((lake / "source" / "day=3").glob("*.parquet")).unlink()
+    for condition in ("true", "asset_number = '3'", "day = 3"):
+        with pytest.raises(Exception, match="has lost files"):
+            spark.table(f"{database}.clone").where(condition).collect()
+
+
 @pytest.mark.parametrize("location", ["source", "source/day=1", "other/../source/x", "."])
 def test_no_clone_may_overlap_its_source(spark, source, lake, location):
     with pytest.raises(ValueError, match="overlaps"):
@@ -166,15 +189,22 @@ def test_a_trial_deletes_any_asset_and_its_sandbox_cleans_up(spark, source, data
         assert trial.left_in_clone.isEmpty()
         assert_same_rows(trial.left_in_source, matching)
         assert trial.files_before.where("owner = 'own'").isEmpty()
-        assert spark.table(f"{sandbox.database}_events").count() == len(ROWS) - len(matching)
+        assert spark.table(f"{sandbox.database}.events").count() == len(ROWS) - len(matching)
     assert not spark.catalog.databaseExists(sandbox.database)
     assert not filesystem.exists(spark, sandbox.folder)
     assert_same_rows(catalog.read_table(spark, source), ROWS)
 
 
-def test_a_sandbox_under_a_given_root_keeps_its_clone(spark, source, lake):
-    with closing(Sandbox(spark, str(lake / "users"))) as sandbox:
+def test_a_sandbox_is_named_after_the_current_user(spark):
+    with closing(Sandbox(spark)) as sandbox:
+        assert sandbox.folder.endswith(f"/{current_user_database(spark)}")
+        assert spark.catalog.databaseExists(current_user_database(spark))
+
+
+def test_a_sandbox_under_a_given_root_keeps_its_clone(spark, source, lake, database):
+    with closing(Sandbox(spark, str(lake / "users"), database)) as sandbox:
         try_asset_delete(sandbox, source, "1")
-    with closing(Sandbox(spark, str(lake / "users"))) as sandbox:
-        assert sandbox.folder.endswith(f"/users/{current_user_database(spark)}")
-        assert_same_rows(sandbox.clone(source, "events").read(), ROWS[1:])
+    with closing(Sandbox(spark, name=database)) as for_one_run, pytest.raises(ValueError, match="would drop it"):
+        try_asset_delete(for_one_run, source, "2")
+    assert_same_rows(Sandbox(spark, str(lake / "users"), database).clone(source, "events").read(), ROWS[1:])
+    assert_same_rows(spark.table(f"{database}.events"), ROWS[1:])

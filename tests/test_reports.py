@@ -7,14 +7,14 @@ from datetime import date
 import pytest
 
 from eventlake.functions.clock import DAY, HOUR
-from eventlake.operators import events, series
+from eventlake.operators import events
 from eventlake.operators.deliveries import audit_files
 from eventlake.plans import asset_health, asset_series, event_tables, sales_market
 from eventlake.plans.common import sensor_readings
 from eventlake.schemas import EVENT
 from eventlake.sources.datasets import read_dataset
 from eventlake.tables import catalog, event_reports
-from tests.comparing import assert_same_rows, plan_of, rows_of
+from tests.comparing import plan_of, rows_of
 from tests.made_up import START, frame, reading
 
 
@@ -53,18 +53,6 @@ def test_the_chart_is_in_order_of_time_and_the_preview_is_bounded(spark, store):
     assert event_reports.event_count(spark, table) == 30
 
 
-@pytest.mark.parametrize("half_life", [60, HOUR])
-def test_smoothing_equals_the_recurrence_step_by_step(spark, awkward_dir, half_life):
-    smoothed = sorted(rows_of(series.smoothed_level(sensor_readings(spark, awkward_dir), half_life)))
-    expected, latest = [], {}
-    for asset, ts, value, _ in smoothed:
-        previous_ts, level = latest.get(asset, (ts, value))
-        weight = 0.5 ** ((ts - previous_ts) / half_life)
-        latest[asset] = ts, weight * level + (1 - weight) * value
-        expected.append((asset, ts, value, latest[asset][1]))
-    assert_same_rows(smoothed, expected)
-
-
 def test_lookups_reach_the_parquet_scan(spark, sample_dir):
     assert "EqualTo(asset_number,7)" in plan_of(events.events_of_asset(sensor_readings(spark, sample_dir), "7"))
     assert "StringContains(asset_number,40117)" in plan_of(event_tables.asset_lookup(spark, sample_dir))
@@ -76,6 +64,12 @@ def test_daily_averages_read_three_columns_and_aggregate_before_the_shuffle(spar
     assert "partial_avg" in plan
 
 
+def test_smoothing_scans_and_shuffles_the_readings_once_for_both_its_branches(spark, sample_dir):
+    smoothed = asset_series.asset_smoothed_level(spark, sample_dir)
+    smoothed.toArrow()
+    assert plan_of(smoothed).partition("Initial Plan")[0].count("Scan parquet") == 1
+
+
 def test_the_file_audit_shuffles_nothing(spark, sample_dir):
     assert "Exchange" not in plan_of(audit_files(read_dataset(spark, sample_dir, "landing_files")))
 

@@ -48,6 +48,7 @@ def test_compaction_respects_the_file_limit_and_replaces_its_copy(spark, tmp_pat
     for _ in range(2):
         table = event_upkeep.compact_events(events, str(tmp_path), max_rows_per_file=4)
     assert_same_rows(table.read(), events)
+    assert all((in_file := rows_of(table.read([file]))) == sorted(in_file) for file in table.files)
     files = table.inventory().select("date_key", "row_count")
     assert_same_rows(files, [(20231020, 4), (20231020, 4), (20231020, 2), (None, 1)])
 
