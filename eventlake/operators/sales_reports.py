@@ -10,6 +10,8 @@ from eventlake.storage.scratch import materialize_columns
 
 HOME_TYPES = {"D": "detached", "S": "semi_detached", "T": "terraced", "F": "flats"}
 
+_LOTS_PER_PLACE = 4
+
 
 def monthly_medians(sales: DataFrame) -> DataFrame:
     """Each county's monthly sales and exact median price, against the same month a year earlier."""
@@ -52,15 +54,22 @@ def area_rollup(sales: DataFrame) -> DataFrame:
 
 
 def top_sales(sales: DataFrame, places: int = 5) -> DataFrame:
-    """The dearest sales of each county and year. Every task passes on only its own best few per group."""
-    ranking = Window.partitionBy("county", "sale_year").orderBy(F.desc("price_paid"), "id")
-    return (
-        priced_sales(sales.dropna(subset=["id", "county"]))
-        .groupBy("county", F.year("sale_day").alias("sale_year"), "id")
-        .agg(F.max("price_paid").alias("price_paid"))
-        .select("county", "sale_year", F.row_number().over(ranking).alias("place"), "id", "price_paid")
-        .where(F.col("place") <= places)
-    )
+    """The dearest sales of each county and year. An id competes once, with its greatest price.
+
+    Ids are first dealt into a few lots. Different lots hold different ids, so no winner is cheaper than the top
+    price of the lot in last place. Only the few sales that reach that price are shuffled.
+    """
+    market, price = ["county", "sale_year"], F.col("price_paid")
+    entrants = priced_sales(sales.dropna(subset=["id", "county"])).withColumn("sale_year", F.year("sale_day"))
+
+    def ranked(rows: DataFrame, competitor: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*market).orderBy(price.desc(), competitor))
+        best = rows.groupBy(*market, competitor).agg(F.max(price).alias("price_paid"))
+        return best.select(*market, place.alias("place"), competitor, price).where(F.col("place") <= places)
+
+    lots = ranked(entrants.withColumn("lot", F.pmod(F.hash("id"), F.lit(_LOTS_PER_PLACE * places))), "lot")
+    floors = Lookup(lots.where(F.col("place") == places).select(*market, price.alias("floor")), market)
+    return ranked(floors.join(entrants, "left").where(price >= F.zeroifnull("floor")), "id")
 
 
 def repeat_sales(sales: DataFrame) -> DataFrame:

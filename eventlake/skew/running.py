@@ -53,20 +53,28 @@ def min_after(value: Column) -> Running:
 
 def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
     """Add running ``columns`` within each group of non-null ``keys``, in ascending ``order``."""
-    # Range bounds come from a sample, so the cut is stored to give both branches below the same one.
+    # Range bounds come from a sample, so the cut is stored to give every branch below the same one.
     ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id()))
     range_keys = [*keys, _RANGE]
     carries = {name: f"_carry_{name}" for name in columns}
     carried = (
-        ranged.groupBy(*range_keys)
+        _edge_groups(ranged, keys)
+        .groupBy(*range_keys)
         .agg(*(spec.aggregate(spec.value).alias(carries[name]) for name, spec in columns.items()))
         .withColumns({carry: columns[name].over(F.col(carry), keys, [_RANGE]) for name, carry in carries.items()})
-        .withColumn("_ranges", F.count("*").over(Window.partitionBy(*keys)))
-        .where(F.col("_ranges") > 1)
     )
     results = {
         name: spec.combine(spec.over(spec.value, range_keys, order), F.col(carries[name]))
         for name, spec in columns.items()
     }
-    # Only a range's first and last group can span several, so this broadcasts at most two rows per range.
+    # This broadcasts at most two rows per range.
     return ranged.join(F.broadcast(carried), range_keys, "left").withColumns(results).select(*rows.columns, *columns)
+
+
+def _edge_groups(ranged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of each range's first and last group. No other group can go on in another range."""
+    if not keys:
+        return ranged
+    group = F.struct(*keys)
+    one_per_range = ranged.groupBy(_RANGE).agg(F.min(group).alias("_first"), F.max(group).alias("_last"))
+    return ranged.join(F.broadcast(one_per_range), _RANGE).where((group == F.col("_first")) | (group == F.col("_last")))
