@@ -32,7 +32,11 @@ NOISE_FLOOR = 0.001
 # Nine in ten values of a normal distribution lie within this many standard deviations.
 _NORMAL_P90 = 1.645
 _LEAST_SPREAD = 1e-6
+
+# A day is ordinary if no trait is further out than this.
 _ORDINARY_Z = 3.0
+
+# The share by which correlations are shrunk towards none.
 _RIDGE = 0.05
 
 

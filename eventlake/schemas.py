@@ -46,6 +46,9 @@ EVENT = _record(
     ingest_day=IntegerType(),
 )
 
+# How many rows a landed file added to the events table, and in which batch.
+LEDGER_ENTRY = _record(file_path=StringType(), loaded_rows=LongType(), batch_no=LongType())
+
 # One property sale, in the field order of the download. paon is the house number or name, saon the flat in it.
 SALE = _record(
     id=StringType(),
