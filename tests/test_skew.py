@@ -78,7 +78,7 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     edges = [*zip(chain, chain[1:], strict=False), *((max(hub), spoke) for spoke in hub)]
     edges += [*zip(ring, ring[1:] + ring[:1], strict=True), (-1, -1), (-2, None), *edges[:9]]
     found = connected_components(spark.createDataFrame(edges, "a int, b int"), "a", "b")
-    assert_same_rows(found, [(node, min(part)) for part in (chain, hub, ring) for node in part if node != min(part)])
+    assert_same_rows(found, [(node, root) for root, *others in map(sorted, (chain, hub, ring)) for node in others])
 
 
 def test_a_sample_has_the_exact_size_whatever_the_split_of_its_input(skewed, either_size):
