@@ -20,12 +20,17 @@ class Lookup:
 
     If it measures no more than the broadcast limit it is broadcast, and the other side is not shuffled at
     all. Beyond that the join is shuffled, with every hot key salted over all tasks. Null keys match each other.
+
+    ``weight`` may name a column that says how many rows each key will meet. Hot keys are then read from it;
+    otherwise finding them takes a pass over the other side.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> None:
         self.rows = materialize(rows)
         self.keys = list(keys)
-        self.count, size = self.rows.agg(F.count("*"), F.sum(_row_bytes(self.rows))).first()
+        self._weight = weight
+        totals = self.rows.agg(F.count("*"), F.sum(_row_bytes(self.rows)), F.sum(weight or F.lit(1)))
+        self.count, size, self._total_weight = totals.first()
         self._fits_broadcast = (size or 0) <= broadcast_limit(rows.sparkSession)
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
@@ -39,7 +44,11 @@ class Lookup:
 
     def _salt(self, facts: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
         key_hash = F.xxhash64(*self.keys)
-        hot_hashes = facts.select(key_hash.alias("key_hash")).freqItems(["key_hash"], HOT_SHARE).first()[0]
+        if self._weight:
+            hot = self.rows.where(F.col(self._weight) > HOT_SHARE * (self._total_weight or 0))
+            hot_hashes = [row[0] for row in hot.select(key_hash).collect()]
+        else:
+            hot_hashes = facts.select(key_hash.alias("key_hash")).freqItems(["key_hash"], HOT_SHARE).first()[0]
         slices = F.when(key_hash.isin(hot_hashes), shuffle_partitions(facts.sparkSession)).otherwise(1)
         # The input partition is the same when a task is retried, and it spreads even rows that are all alike.
         salt = F.pmod(F.spark_partition_id(), slices)
