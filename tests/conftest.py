@@ -1,74 +1,7 @@
-"""The shared Spark session and data folders."""
-
-import os
-from collections.abc import Iterator
-from pathlib import Path
-from uuid import uuid4
+"""Loads the shared fixtures as a plugin, so that one process has them once however many folders it tests."""
 
 import pytest
-from pyspark.sql import SparkSession
-
-from eventlake.session import BROADCAST_BYTES, GROUP_VALUES, build_session, overridden
-from eventlake.storage.scratch import tidy_run
-from tests import made_up
-
-# With these, small tables take the plans of large ones: nothing is broadcast, every group counts as large, and
-# shuffles keep all their partitions.
-AS_IF_LARGE = {
-    BROADCAST_BYTES: "0",
-    GROUP_VALUES: "40",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
-
-
-@pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session in a zone far from UTC, which no result may depend on."""
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.session.timeZone": "Pacific/Chatham",
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.driver.memory": "4g",
-        # The tests are thousands of tiny jobs, which the optimising compiler would only slow down.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
-    with tidy_run():
-        yield session
-    session.stop()
-
-
-@pytest.fixture
-def database() -> str:
-    """A database name that no other test uses."""
-    return f"test_{uuid4().hex}"
-
-
-@pytest.fixture
-def as_if_large(spark: SparkSession) -> Iterator[None]:
-    with overridden(spark, AS_IF_LARGE):
-        yield
-
-
-@pytest.fixture(params=["small", "as if large"])
-def either_size(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
-    with overridden(spark, {} if request.param == "small" else AS_IF_LARGE):
-        yield
-
-
-@pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    return made_up.write_tables(tmp_path_factory.mktemp("awkward"), made_up.awkward_tables())
 
 
-@pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    return made_up.write_tables(tmp_path_factory.mktemp("empty"), {name: [] for name in made_up.SCHEMAS})
+def pytest_configure(config: pytest.Config) -> None:
+    config.pluginmanager.import_plugin("tests.fixtures")

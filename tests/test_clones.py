@@ -7,7 +7,6 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from eventlake.session import overridden
 from eventlake.storage import filesystem
 from eventlake.tables import catalog
 from eventlake.tables.changes import delete_where, update_where
@@ -24,6 +23,7 @@ from eventlake.tables.sandbox import Sandbox, current_user_database, try_asset_d
 from eventlake.tables.views import publish_view
 from tests.comparing import assert_same_rows
 from tests.failures import failing_commit
+from tests.settings import overridden
 
 ROWS = [("1", 0.1, 1), ("2", 0.2, 1), (None, None, 1), ("2", 0.2, 2), ("2", 0.2, 2), ("3", 0.3, 3)]
 COLUMNS = "asset_number string, sensor_value double, day int"

@@ -6,10 +6,9 @@ from importlib import import_module
 import pytest
 
 from eventlake.plans.registry import all_jobs
-from eventlake.session import overridden
 from eventlake.storage.scratch import tidy_run
 from tests.comparing import assert_matches_sql
-from tests.conftest import AS_IF_LARGE
+from tests.settings import AS_IF_LARGE, overridden
 
 JOBS = all_jobs()
 STATEMENTS = {name: getattr(import_module(f"{job.__module__}_sql"), name.upper(), None) for name, job in JOBS.items()}

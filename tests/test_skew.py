@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from eventlake.session import GROUP_VALUES, overridden
+from eventlake.session import GROUP_VALUES
 from eventlake.skew.components import connected_components
 from eventlake.skew.edit_distance import best_near_matches
 from eventlake.skew.lookup import Lookup
@@ -20,6 +20,7 @@ from eventlake.skew.neighbours import nearest_neighbours
 from eventlake.skew.running import max_before, min_after, sum_before, with_running
 from eventlake.skew.sampling import stratified_sample
 from tests.comparing import assert_same_rows, plan_of, rows_of
+from tests.settings import overridden
 
 
 @pytest.fixture

@@ -11,7 +11,6 @@ from eventlake.functions.clock import HOUR, in_calendar, period_start
 from eventlake.plans.deliveries import synthetic_twin_feed
 from eventlake.plans.deliveries_sql import READINGS_PER_ASSET_HOUR
 from eventlake.schemas import READING, SALE
-from eventlake.session import overridden
 from eventlake.sources.datasets import read_dataset
 from eventlake.sources.landing import export_hourly_files, read_export, read_landing
 from eventlake.sources.landing_archive import archive_landing, unpack_archive
@@ -19,6 +18,7 @@ from eventlake.sources.sales_download import read_sales_download
 from eventlake.sources.synthetic import NOTE_TEXT, generate_readings, twin_readings
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.made_up import START, at, frame, land, reading
+from tests.settings import overridden
 
 FEED_START = datetime(2019, 10, 1, tzinfo=UTC)
 

@@ -5,9 +5,9 @@ from types import SimpleNamespace
 import pytest
 
 from eventlake.plans.common import store_table
-from eventlake.session import overridden
 from eventlake.storage import filesystem
 from eventlake.storage.scratch import RunFolder, materialize_columns, shared_root, tidy_run
+from tests.settings import overridden
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
