@@ -1,7 +1,6 @@
-"""Building a Spark session, and changing its settings for the length of one step."""
+"""Building a Spark session, and reading its settings. No job ever changes them."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +17,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A batch of landed files is looked up without a job, and a longer list without a task for every path.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # A write to a few partitions needs no sort, and one to many small partitions still uses all cores.
+    "spark.sql.maxConcurrentOutputFileWriters": "9",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
 # The library's own settings, with their defaults. They choose between plans and never change a result.
@@ -45,30 +50,3 @@ def group_limit(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-@contextmanager
-def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply runtime settings inside a ``with`` block, and put the caller's own back afterwards."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
-def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
-    """Look up long lists of paths with one task per core. Spark's default is one task per path."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    return overridden(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
-
-
-def unsorted_writes(spark: SparkSession, open_files: int) -> AbstractContextManager[None]:
-    """Let a task of a partitioned write keep this many files open, and sort its rows only if it needs more."""
-    return overridden(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(open_files + 1)})
