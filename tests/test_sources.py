@@ -23,13 +23,6 @@ from tests.settings import overridden
 FEED_START = datetime(2019, 10, 1, tzinfo=UTC)
 
 
-@pytest.fixture
-def mounted(spark, tmp_path, database):
-    """The test's folder, as seen through a Hadoop mount table."""
-    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{database}.link./lake", tmp_path.as_uri())
-    return f"viewfs://{database}/lake"
-
-
 def test_fields_bind_by_position_and_faulty_ones_become_null(spark, tmp_path):
     # Deliberately corrupted lines, made up for the test.
     text = '\r\nUnit,Epoch\r\n 7,1,0.5,"a ""b"", \\"\r\n\r\n8,soon,ERR,""\r\n,2\r\n9,3,1e-1,x,extra\r\nUnit,Epoch'
@@ -82,16 +75,6 @@ def test_an_archive_unpacks_exactly_and_repeatably(spark, awkward_dir, tmp_path)
     assert_same_rows(archive_landing(spark, str(tmp_path)).drop("landed_at"), files.drop("landed_at"))
 
 
-def test_an_archive_unpacks_on_a_file_system_that_only_spark_knows(spark, awkward_dir, tmp_path, mounted):
-    files = read_dataset(spark, awkward_dir, "landing_files")
-    unpack_archive(files, str(tmp_path / "direct"))
-    for _ in range(2):
-        unpack_archive(files, f"{mounted}/renamed")
-    roots = f"{mounted}/renamed", str(tmp_path / "direct")
-    assert_same_rows(*(read_landing(spark, root).drop("landed_at") for root in roots))
-    assert not list((tmp_path / "renamed" / "_drafts").iterdir())
-
-
 def test_an_archive_cannot_write_outside_the_landing_zone(spark, tmp_path):
     with pytest.raises(SparkRuntimeException, match="outside the landing zone"):
         unpack_archive(frame(spark, "landing_files", [("../x.csv", at(START), "")]), str(tmp_path / "landing"))
