@@ -14,6 +14,9 @@ from eventlake.operators.sales_reports import repeat_sales
 
 _RELATIVE_TOLERANCE = 1e-14
 
+# Without rounding errors, one step per quarter would do.
+_STEPS_PER_QUARTER = 10
+
 
 def repeat_sales_index(sales: DataFrame) -> DataFrame:
     """The quarterly index, 100 in the earliest quarter, for all quarters that pairs of sales link to that one."""
@@ -64,12 +67,12 @@ def _least_squares(
     direction = residual / pair_counts
     error = residual @ direction
     good_enough = _RELATIVE_TOLERANCE**2 * (growth @ (growth / pairs))
-    for _ in range(10 * quarters):
+    for _ in range(_STEPS_PER_QUARTER * quarters + 1):
         if error <= good_enough:
-            break
+            return solution
         change = net(pairs * (direction[sold] - direction[bought]))
         step = error / (direction @ change)
         solution, residual = solution + step * direction, residual - step * change
         error, previous_error = residual @ (residual / pair_counts), error
         direction = residual / pair_counts + error / previous_error * direction
-    return solution
+    raise ArithmeticError(f"The index of {quarters} quarters did not converge")

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlake.functions.clock import DAY, HOUR
+from eventlake.models import price_index
 from eventlake.models.anomalies import score_asset_days
 from eventlake.models.daily_cycles import profile_clusters
 from eventlake.models.forecast import forecast_hours
@@ -160,6 +161,12 @@ def test_the_index_leaves_out_quarters_that_no_pairs_link_to_the_base(spark):
     assert_same_rows(repeat_sales_index(frame(spark, "property_sales", sales)), expected)
 
 
+def test_an_index_that_does_not_converge_is_an_error(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(price_index, "_STEPS_PER_QUARTER", 0)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        sales_market.property_repeat_sales_index(spark, sample_dir)
+
+
 def test_prices_are_predicted_better_than_by_last_years_median(spark, sample_dir):
     valued = sales_market.property_price_model(spark, sample_dir).toPandas()
     last_median = query(sample_dir, "SELECT price_paid FROM priced WHERE year(sale_day) = 2022").price_paid.median()
