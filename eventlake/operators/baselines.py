@@ -1,15 +1,11 @@
 """What is normal for each asset, and which readings are far from it."""
 
-import math
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.operators.events import measured_readings, usable_readings
-from eventlake.session import group_limit
 from eventlake.skew.lookup import Lookup
 from eventlake.skew.median import exact_medians
 from eventlake.storage.scratch import materialize, materialize_columns
@@ -18,10 +14,6 @@ from eventlake.storage.scratch import materialize, materialize_columns
 NORMAL_MAD = 0.6745
 
 _ASSET = ["asset_number"]
-_BASELINE = (
-    "asset_number string, reading_count bigint, kept_count bigint, rounds int, "
-    "baseline_mean double, baseline_stddev double"
-)
 
 
 def plain_baselines(readings: DataFrame, min_readings: int = 30) -> DataFrame:
@@ -41,68 +33,37 @@ def plain_baselines(readings: DataFrame, min_readings: int = 30) -> DataFrame:
 
 
 def robust_outliers(readings: DataFrame, max_score: float = 3.5) -> DataFrame:
-    """The readings whose modified z-score, from their asset's exact median and MAD, is beyond ``max_score``."""
-    values = usable_readings(readings).select("asset_number", "ts", "sensor_value")
+    """The readings whose modified z-score, from their asset's exact median and MAD, is beyond ``max_score``.
+
+    The readings are read once. The medians take several passes, which go over a stored copy of three columns.
+    """
+    values = materialize_columns(usable_readings(readings).select("asset_number", "ts", "sensor_value"))
     offset = F.col("sensor_value") - F.col("median_value")
-    medians = Lookup(exact_medians(values, _ASSET, "sensor_value").withColumnRenamed("median", "median_value"), _ASSET)
+    medians = exact_medians(values, _ASSET, "sensor_value").withColumnRenamed("median", "median_value")
+    medians = Lookup(medians, _ASSET, weight="value_count")
     deviations = medians.join(values).withColumn("deviation", F.abs(offset))
     mads = exact_medians(deviations, _ASSET, "deviation", sizes=medians.rows).withColumnRenamed("median", "mad")
-    scales = mads.where(F.col("mad") > 0).join(medians.rows, _ASSET).select(*_ASSET, "median_value", "mad")
-    scored = Lookup(scales, _ASSET).join(values).withColumn("score", F.try_divide(NORMAL_MAD * offset, "mad"))
-    return scored.where(F.abs("score") > max_score)
+    scales = medians.rows.join(mads.where(F.col("mad") > 0).drop("value_count"), _ASSET)
+    scored = Lookup(scales, _ASSET, weight="value_count").join(values).drop("value_count")
+    return scored.withColumn("score", F.try_divide(NORMAL_MAD * offset, "mad")).where(F.abs("score") > max_score)
 
 
 def clipped_baselines(readings: DataFrame, deviations: float = 3.0, max_passes: int = 20) -> DataFrame:
     """Each asset's mean and spread after repeatedly discarding values over ``deviations`` from the mean.
 
-    Assets that are counted to fit in a task go through all passes there, after one shuffle. Larger ones stay
-    spread out, and each pass over them is an aggregation.
+    The kept values always form an interval, so a pass is one aggregation that moves its two ends. An asset's
+    values stay spread over the tasks, however many they are.
     """
-    values = measured_readings(readings).select("asset_number", "sensor_value")
-    sizes = values.groupBy("asset_number").agg(F.count("*").alias("reading_count"))
-    large = Lookup(sizes.where(F.col("reading_count") > group_limit(readings.sparkSession)), _ASSET)
-    in_tasks = (
-        (large.join(values, "left_anti") if large.count else values)
-        .groupBy("asset_number")
-        .applyInArrow(lambda asset: _clip_in_task(asset, deviations, max_passes), _BASELINE)
-    )
-    if not large.count:
-        return in_tasks
-    large_values = materialize_columns(large.join(values, "left_semi"))
-    return in_tasks.unionByName(_clip_spread_out(large_values, large.rows, deviations, max_passes))
-
-
-def _clip_in_task(asset: pa.Table, deviations: float, max_passes: int) -> pa.Table:
-    kept = asset["sensor_value"].to_numpy()
-    passes = 0
-    while passes < max_passes and kept.min() < kept.max():
-        outside = np.abs(kept - kept.mean()) > deviations * kept.std(ddof=1)
-        if not outside.any():
-            break
-        kept, passes = kept[~outside], passes + 1
-    return pa.table(
-        {
-            "asset_number": asset["asset_number"][:1],
-            "reading_count": [len(asset)],
-            "kept_count": [len(kept)],
-            "rounds": pa.array([passes], pa.int32()),
-            "baseline_mean": [kept.mean()],
-            "baseline_stddev": [kept.std(ddof=1) if kept.min() < kept.max() else 0.0],
-        }
-    )
-
-
-def _clip_spread_out(values: DataFrame, sizes: DataFrame, deviations: float, max_passes: int) -> DataFrame:
-    """The kept values always form an interval, so a pass only has to move its two ends."""
+    values = materialize_columns(measured_readings(readings).select("asset_number", "sensor_value"))
     value, mean = F.col("sensor_value"), F.col("baseline_mean")
     reach = deviations * F.col("baseline_stddev")
     discards = (reach > 0) & ((F.col("low") < mean - reach) | (F.col("high") > mean + reach))
-    intervals = Lookup(sizes.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf)}), _ASSET)
-    finished = []
+    narrower = [F.greatest("low", mean - reach).alias("low"), F.least("high", mean + reach).alias("high")]
+    kept, finished = values, []
     for passes in range(max_passes + 1):
-        kept = intervals.join(values).where(value.between(F.col("low"), F.col("high")))
-        statistics = materialize(
-            kept.groupBy("asset_number", "reading_count").agg(
+        statistics = materialize_columns(
+            kept.groupBy("asset_number").agg(
+                (F.max("reading_count") if passes else F.count("*")).alias("reading_count"),
                 F.count("*").alias("kept_count"),
                 F.lit(passes).alias("rounds"),
                 F.avg(value).alias("baseline_mean"),
@@ -113,8 +74,9 @@ def _clip_spread_out(values: DataFrame, sizes: DataFrame, deviations: float, max
         )
         goes_on = discards & F.lit(passes < max_passes)
         finished.append(statistics.where(~goes_on).drop("low", "high"))
-        narrower = [F.greatest("low", mean - reach).alias("low"), F.least("high", mean + reach).alias("high")]
-        intervals = Lookup(statistics.where(goes_on).select("asset_number", "reading_count", *narrower), _ASSET)
+        unfinished = statistics.where(goes_on).select("asset_number", "reading_count", *narrower)
+        intervals = Lookup(unfinished, _ASSET, weight="reading_count")
         if not intervals.count:
             break
+        kept = intervals.join(values).where(value.between(F.col("low"), F.col("high")))
     return reduce(DataFrame.unionByName, finished)

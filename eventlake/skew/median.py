@@ -32,11 +32,12 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, sizes: DataF
     if sizes is None:
         sizes = values.groupBy(*keys).agg(F.count("*").alias("value_count"))
     large = sizes.where(F.col("value_count") > limit).select(*keys, "value_count")
-    brackets = Lookup(large.withColumns({"_low": F.lit(-math.inf), "_high": F.lit(math.inf)}), keys)
+    unbounded = large.withColumns({"_low": F.lit(-math.inf), "_high": F.lit(math.inf)})
+    brackets = Lookup(unbounded, keys, weight="value_count")
     if brackets.count:
         bracketed = brackets.rows.agg(F.max("value_count")).first()[0]
         while bracketed > limit:
-            brackets = Lookup(_narrow(brackets.join(values), keys), keys)
+            brackets = Lookup(_narrow(brackets.join(values), keys), keys, weight="value_count")
             bracketed //= _SHRINK
         values = brackets.join(values, "left").withColumn("_value", F.least(F.greatest("_value", "_low"), "_high"))
     return values.groupBy(*keys).agg(F.count("*").alias("value_count"), F.median("_value").alias("median"))
@@ -48,14 +49,15 @@ def _narrow(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     inside = F.when((value > low) & (value < high), value)
     shares = F.expr(f"array({', '.join(f'{cut / _CUTS}D' for cut in range(_CUTS + 1))})")
     sketches = values.groupBy(*keys, low, high).agg(
-        F.count("*").alias("total"),
+        F.count("*").alias("value_count"),
         F.count_if(value <= low).alias("below"),
         F.count(inside).alias("inside"),
         F.percentile_approx(inside, shares, _SKETCH_ACCURACY).alias("cuts"),
     )
-    middle = (F.col("total") + 1) / 2 - F.col("below")
+    middle = (F.col("value_count") + 1) / 2 - F.col("below")
     lower_cut = F.floor(F.try_divide(F.floor(middle) * _CUTS, "inside")) - 1
     upper_cut = F.ceil(F.try_divide(F.ceil(middle) * _CUTS, "inside")) + 1
     lower = F.get("cuts", F.when(lower_cut >= 0, F.least(lower_cut, F.lit(_CUTS))).cast("int"))
     upper = F.get("cuts", F.when(upper_cut <= _CUTS, F.greatest(upper_cut, F.lit(0))).cast("int"))
-    return sketches.select(*keys, F.coalesce(lower, low).alias("_low"), F.coalesce(upper, high).alias("_high"))
+    bracket = F.coalesce(lower, low).alias("_low"), F.coalesce(upper, high).alias("_high")
+    return sketches.select(*keys, "value_count", *bracket)
