@@ -1,8 +1,8 @@
 """Approximate nearest neighbours of every point, by searching only the cells around it.
 
-Points are sorted into cells around k-means centres. A few points are first searched through all cells, which
-shows how many of its nearest cells a point must visit to reach the wanted recall. All points then visit that
-many. The work is cut into blocks of bounded size, and each block returns only its best few per point.
+The n points are sorted into about √n cells around k-means centres. A random share of them is first searched through
+all cells, which shows how many of its nearest cells a point must visit to reach the wanted recall. All points then
+visit that many. The work is cut into blocks of bounded size, and each block returns only its best few per point.
 """
 
 import math
@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from eventlake.skew.lookup import Lookup
 from eventlake.storage.scratch import materialize
 
-# The centres travel with every task, so their number is bounded. Cells then grow, and are split into shards.
-MAX_CELLS = 4_096
-TRIAL_POINTS = 500
+# The trial then costs about as much as this many visits of every point.
+TRIAL_POINTS_PER_CELL = 8
 
+_DISTANCES_AT_ONCE = 4_000_000
 _BLOCK = ["cell", "shard", "slice"]
 
 
@@ -33,14 +33,14 @@ def nearest_neighbours(
     more, are true nearest neighbours.
     """
     points = materialize(points)
+    if points.isEmpty():
+        return points.select("id", F.col("id").alias("neighbour"), F.lit(0.0).alias("distance"))
     index = _CellIndex(points, count, block_size, seed)
-    found = index.search(points, index.visits_needed(points, recall, seed))
-    if index.cell_count > 1:
-        # A point whose cells held too few others goes on through all the cells.
-        found = materialize(found)
-        served = found.groupBy("id").count().where(F.col("count") >= count)
-        rest = index.search(materialize(points.join(served, "id", "left_anti")), index.cell_count)
-        found = found.join(served, "id", "left_semi").unionByName(rest)
+    found = materialize(index.search(points, index.visits_needed(points, recall, seed)))
+    # A point whose cells held too few others goes on through all the cells.
+    served = found.groupBy("id").count().where(F.col("count") >= count)
+    rest = index.search(materialize(points.join(served, "id", "left_anti")), index.cell_count)
+    found = found.join(served, "id", "left_semi").unionByName(rest)
     return found.select("id", "neighbour", "distance")
 
 
@@ -50,26 +50,27 @@ class _CellIndex:
     def __init__(self, points: DataFrame, count: int, block_size: int, seed: int) -> None:
         self._count = count
         self._block_size = block_size
-        # Of many equal points, any ``count + 1`` answer every search as well as all of them would.
+        # Of many equal points, any ``count + 1`` answer every search as well as all of them would. Spark applies
+        # such a limit in every task before it shuffles, so they never meet in one.
         copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
         members = materialize(points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= count + 1))
-        self._centres = _fit_centres(members, min(math.ceil(members.count() / block_size), MAX_CELLS), seed)
-        self.cell_count = max(len(self._centres), 1)
+        self._centres = _fit_centres(members, math.isqrt(members.count()) + 1, seed)
+        self.cell_count = len(self._centres)
         self._members = materialize(members.select("id", "vector", self._nearest_cells(1)[0].alias("cell")))
 
     def visits_needed(self, points: DataFrame, recall: float, seed: int) -> int:
-        """How many cells hold the share ``recall`` of the true neighbours, judged by a random few points."""
-        if self.cell_count == 1:
-            return 1
-        trial = points.orderBy(F.xxhash64(F.lit(seed), "id")).limit(TRIAL_POINTS)
+        """How many cells hold the share ``recall`` of the true neighbours, judged by a random share of the points."""
+        share = TRIAL_POINTS_PER_CELL * self.cell_count / self._members.count()
+        trial = points.where(F.xxhash64(F.lit(seed), "id") / 2.0**64 + 0.5 <= share)
         last_visit = self.search(trial, self.cell_count).agg(F.percentile("visit", recall)).first()[0]
-        return math.ceil(last_visit) + 1
+        return math.ceil(last_visit or 0) + 1
 
     def search(self, points: DataFrame, visits: int) -> DataFrame:
         """The nearest members in each point's nearest ``visits`` cells, with the ``visit`` that found them."""
         count = self._count
         visitors = materialize(points.select("*", F.posexplode(self._nearest_cells(visits)).alias("visit", "cell")))
-        grid = Lookup(self._parts(visitors, "slices").join(self._parts(self._members, "shards"), "cell"), ["cell"])
+        parts = self._parts(visitors, "slices").join(self._parts(self._members, "shards"), "cell")
+        grid = Lookup(parts, ["cell"], weight="slices")
         visitors = grid.join(visitors).withColumns({"slice": _one_of("slices"), "shard": _each_of("shards")})
         members = grid.join(self._members).withColumns({"shard": _one_of("shards"), "slice": _each_of("slices")})
         members = members.select(*_BLOCK, "id", "vector").toDF(*_BLOCK, "neighbour", "position")
@@ -89,21 +90,18 @@ class _CellIndex:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / (2 * self._block_size)).alias(name))
 
     def _nearest_cells(self, how_many: int) -> Column:
-        if self.cell_count == 1:
-            return F.lit([0])
         centres = self._centres
 
         @F.pandas_udf("array<int>")
         def nearest(vectors: pd.Series) -> pd.Series:
-            order = _ranking_distances(np.stack(vectors), centres).argsort(axis=1)
-            return pd.Series(list(order[:, :how_many].astype(np.int32)))
+            chunks = np.array_split(np.stack(vectors), math.ceil(len(vectors) * len(centres) / _DISTANCES_AT_ONCE))
+            orders = (_ranking_distances(chunk, centres).argsort(axis=1) for chunk in chunks)
+            return pd.Series([cells for order in orders for cells in order[:, :how_many].astype(np.int32)])
 
         return nearest("vector")
 
 
 def _fit_centres(members: DataFrame, cells: int, seed: int) -> np.ndarray:
-    if cells <= 1:
-        return np.empty((0, 0))
     kmeans = KMeans(k=cells, initMode="random", maxIter=5, seed=seed)
     return np.array(kmeans.fit(members.select(array_to_vector("vector").alias("features"))).clusterCenters())
 

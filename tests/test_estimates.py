@@ -60,14 +60,17 @@ def test_quantiles_are_own_values_of_nearly_the_right_rank(spark, data_dir):
             assert np.abs(places - share * count).min() <= 0.001 * count + 1
 
 
-def test_similar_assets_are_nearest(spark, data_dir):
+def test_nine_in_ten_similar_assets_are_among_the_five_nearest(spark, data_dir):
     profiles = exact_profiles(data_dir)
     found = fleet.approx_similar_assets(spark, data_dir).toPandas()
     assert set(found.asset_number) == set(profiles.index)
+    hits = 0
     for asset, peers in found.groupby("asset_number"):
         distances = np.sqrt(((profiles.drop(asset) - profiles.loc[asset]) ** 2).sum(axis=1))
         assert list(peers.distance) == pytest.approx(list(distances[peers.similar_asset]))
-        assert sorted(peers.distance) == pytest.approx(sorted(distances)[:5])
+        assert peers.similar_asset.nunique() == len(peers) == min(5, len(distances))
+        hits += (peers.distance <= distances.nsmallest(5).max() + 1e-12).sum()
+    assert hits >= 0.9 * len(found)
 
 
 def test_clusters_are_tight_and_each_asset_is_with_its_nearest_centre(spark, sample_dir):
