@@ -12,7 +12,7 @@ from eventlake.session import shuffle_partitions
 # The default fleet, and the note that every 13th event of an hour carries.
 DEFAULT_ASSETS = range(15820, 15960)
 NOTE_EVERY = 13
-NOTE_TEXT = "This is a random comment for asset: "
+NOTE_TEXT = "Routine inspection logged, asset: "
 
 _DOUBLE_BITS = 53
 
