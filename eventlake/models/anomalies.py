@@ -1,11 +1,12 @@
 """Scoring how unusual each day of each asset is.
 
-A day is described by four traits, each relative to that asset's own median day:
+A day is described by five traits, each relative to that asset's own median day:
 
 - *level*: how far its values lie above the asset's usual daily cycle;
 - *cycle*: how strongly they follow that cycle;
 - *noise*: how much they scatter around it;
-- *rate*: how many readings there are.
+- *rate*: how many readings there are;
+- *invalid*: how many more of its values are missing or out of range. The first three traits ignore those values.
 
 The fleet's ordinary days then show how much the traits vary, and how they vary together. A day's score is its
 Mahalanobis distance from them.
@@ -18,10 +19,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.clock import hour_of_day, is_plausible, utc_day
-from eventlake.operators.events import in_range_readings
+from eventlake.operators.events import dated_readings
 from eventlake.storage.scratch import materialize
 
-TRAITS = ("level", "cycle", "noise", "rate")
+TRAITS = ("level", "cycle", "noise", "rate", "invalid")
 
 # With fewer readings than this a day says less about its asset, and its traits are damped accordingly.
 FULL_EVIDENCE = 48
@@ -31,7 +32,9 @@ NOISE_FLOOR = 0.001
 
 # Nine in ten values of a normal distribution lie within this many standard deviations.
 _NORMAL_P90 = 1.645
-_LEAST_SPREAD = 1e-6
+
+# Invalid values are counted in units of their chance variation, so a fleet that has hardly any does not magnify them.
+_LEAST_SPREAD = dict.fromkeys(TRAITS, 1e-6) | {"invalid": 1.0}
 
 # A day is ordinary if no trait is further out than this.
 _ORDINARY_Z = 3.0
@@ -41,15 +44,15 @@ _RIDGE = 0.05
 
 
 def score_asset_days(readings: DataFrame, threshold: float = 6.0) -> DataFrame:
-    """One row per asset and day from its first to its last, silent days included.
+    """One row per asset and day from its first to the fleet's last, silent days included.
 
     Gives each trait's z-score, the ``anomaly_score``, the trait that stands out most as ``main_cause``, and
     ``is_anomaly`` for scores above ``threshold``.
     """
-    days = materialize(_relative_traits(_with_silent_days(_measure_days(readings))))
+    days = materialize(_relative_traits(_with_silent_days(materialize(_measure_days(readings)))))
     spreads = days.agg(*(F.percentile_approx(F.abs(trait), 0.9) / _NORMAL_P90 for trait in TRAITS)).first()
     z_scores = {
-        f"{trait}_z": F.zeroifnull(trait) / max(spread or 0.0, _LEAST_SPREAD)
+        f"{trait}_z": F.zeroifnull(trait) / max(spread or 0.0, _LEAST_SPREAD[trait])
         for trait, spread in zip(TRAITS, spreads, strict=True)
     }
     days = days.select("asset_number", "event_day", "reading_count", *(z.alias(n) for n, z in z_scores.items()))
@@ -67,23 +70,26 @@ def score_asset_days(readings: DataFrame, threshold: float = 6.0) -> DataFrame:
 def _measure_days(readings: DataFrame) -> DataFrame:
     """Regress each day's values on the asset's usual cycle, working from hourly moments."""
     ts, rows, mean, usual = F.col("ts"), F.col("rows"), F.col("mean"), F.col("usual")
+    valid = F.when((F.col("sensor_value") >= 0) & (F.col("sensor_value") < 1), F.col("sensor_value"))
+    moments = F.count(valid).alias("rows"), F.avg(valid).alias("mean"), F.var_pop(valid).alias("var")
     hours = (
-        in_range_readings(readings)
+        dated_readings(readings)
         .where(is_plausible(ts, F.col("landed_at")))
         .groupBy("asset_number", utc_day(ts).alias("event_day"), hour_of_day(ts).alias("hour"))
-        .agg(F.count("*").alias("rows"), F.avg("sensor_value").alias("mean"), F.var_pop("sensor_value").alias("var"))
+        .agg(F.count("*").alias("readings"), *moments)
         .withColumn("usual", F.median(mean).over(Window.partitionBy("asset_number", "hour")))
     )
 
     def average(value: Column) -> Column:
-        return F.sum(rows * value) / F.sum(rows)
+        return F.try_divide(F.sum(rows * value), F.sum(rows))
 
     variance = average(F.col("var") + mean * mean) - average(mean) ** 2
     covariance = average(mean * usual) - average(mean) * average(usual)
     cycle = covariance / F.sqrt(average(usual * usual) - average(usual) ** 2 + NOISE_FLOOR**2)
     scatter = F.try_divide(F.greatest(variance - cycle**2, F.lit(0.0)) * F.sum(rows), F.sum(rows) - 2)
     return hours.groupBy("asset_number", "event_day").agg(
-        F.sum(rows).alias("reading_count"),
+        F.sum("readings").alias("reading_count"),
+        (1 - F.sum(rows) / F.sum("readings")).alias("invalid"),
         average(mean - usual).alias("level"),
         F.when(F.sum(rows) > 2, cycle).alias("cycle"),
         F.when(F.sum(rows) > 2, F.log(F.sqrt(scatter) + NOISE_FLOOR)).alias("noise"),
@@ -92,15 +98,16 @@ def _measure_days(readings: DataFrame) -> DataFrame:
 
 def _with_silent_days(days: DataFrame) -> DataFrame:
     next_day = F.lead("event_day").over(Window.partitionBy("asset_number").orderBy("event_day"))
+    day_after_last = F.date_add(days.agg(F.max("event_day")).scalar(), 1)
     is_observed = F.col("step") == 0
     return (
-        days.withColumn("steps", F.coalesce(F.datediff(next_day, "event_day"), F.lit(1)))
+        days.withColumn("steps", F.datediff(F.coalesce(next_day, day_after_last), "event_day"))
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("steps") - 1)))
         .select(
             "asset_number",
             F.date_add("event_day", "step").alias("event_day"),
             F.when(is_observed, F.col("reading_count")).otherwise(0).alias("reading_count"),
-            *(F.when(is_observed, F.col(trait)).alias(trait) for trait in ("level", "cycle", "noise")),
+            *(F.when(is_observed, F.col(trait)).alias(trait) for trait in TRAITS if trait != "rate"),
         )
     )
 
@@ -108,14 +115,16 @@ def _with_silent_days(days: DataFrame) -> DataFrame:
 def _relative_traits(days: DataFrame) -> DataFrame:
     asset, count = Window.partitionBy("asset_number"), F.col("reading_count")
     days = days.withColumn("rate", F.log(count + 1))
+    evidence = dict.fromkeys(("level", "cycle", "noise"), count * (1 - F.col("invalid")))
     # A quiet day is strong evidence about the rate if the asset is usually busy.
-    evidence = dict.fromkeys(TRAITS, count) | {"rate": F.greatest(count, F.median(count).over(asset))}
-    return days.withColumns(
-        {
-            trait: (F.col(trait) - F.median(trait).over(asset)) * F.sqrt(F.least(rows / FULL_EVIDENCE, F.lit(1.0)))
-            for trait, rows in evidence.items()
-        }
-    )
+    evidence["rate"] = F.greatest(count, F.median(count).over(asset))
+    traits = {
+        trait: (F.col(trait) - F.median(trait).over(asset)) * F.sqrt(F.least(rows / FULL_EVIDENCE, F.lit(1.0)))
+        for trait, rows in evidence.items()
+    }
+    expected = count * F.median("invalid").over(asset)
+    surplus = F.greatest(count * F.col("invalid") - expected, F.lit(0.0))
+    return days.withColumns({**traits, "invalid": surplus / F.sqrt(expected + 1)})
 
 
 def _ordinary_correlations(days: DataFrame, columns: list[str]) -> np.ndarray:

@@ -125,6 +125,7 @@ def test_the_forecast_ignores_what_happened_or_landed_later(spark):
 def test_planted_faults_score_highest_and_name_their_cause(spark):
     rng, rows = random.Random(6), []
     faults = {(0, 3): "level", (1, 5): "cycle", (2, 7): "noise", (3, 9): "rate", (4, 4): "silence"}
+    faults |= {(5, 6): "invalid", (6, 12): "silence", (6, 13): "silence"}
     for asset in range(12):
         for day in range(14):
             fault = faults.get((asset, day))
@@ -132,12 +133,13 @@ def test_planted_faults_score_highest_and_name_their_cause(spark):
                 cycle = 0.0 if fault == "cycle" else 0.15 * math.sin(2 * math.pi * second / DAY + asset)
                 level = 0.3 + asset / 40 + (0.1 if fault == "level" else 0.0)
                 value = level + cycle + rng.gauss(0, 0.07 if fault == "noise" else 0.02)
+                value = 50.0 if fault == "invalid" and second % 10 == 0 else value
                 rows.append(reading(str(asset), START + day * DAY + second, value))
     days = score_asset_days(frame(spark, "sensor_readings", rows)).toPandas()
     assert len(days) == 12 * 14
     flagged = days[days.is_anomaly].itertuples()
     causes = {(int(row.asset_number), (row.event_day - at(START).date()).days): row.main_cause for row in flagged}
-    assert causes == faults | {(4, 4): "rate"}
+    assert causes == {day: "rate" if fault == "silence" else fault for day, fault in faults.items()}
 
 
 def test_every_day_gets_a_finite_score_and_few_are_flagged(spark, data_dir):
