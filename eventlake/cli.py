@@ -11,8 +11,9 @@ from eventlake.operators import deliveries
 from eventlake.plans.registry import all_jobs
 from eventlake.schemas import EVENT
 from eventlake.session import build_session
-from eventlake.sources.landing import export_hourly_files, stream_landing
+from eventlake.sources.landing import stream_landing
 from eventlake.sources.landing_archive import archive_landing
+from eventlake.sources.landing_export import export_hourly_files
 from eventlake.sources.sales_download import read_sales_download
 from eventlake.sources.synthetic import DEFAULT_ASSETS, generate_readings
 from eventlake.storage import filesystem
@@ -64,8 +65,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _generate(spark: SparkSession, options: argparse.Namespace) -> str:
     """Write a synthetic feed into a landing zone, as one CSV file per hour."""
     assets = range(options.first_asset, options.first_asset + options.assets)
-    export_hourly_files(generate_readings(spark, options.start, options.hours, assets, options.seed), options.landing)
-    return f"Wrote {options.hours} hours to {options.landing}"
+    feed = generate_readings(spark, options.start, options.hours, assets, options.seed)
+    return f"Wrote {export_hourly_files(feed, options.landing)} new hours to {options.landing}"
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> str:
@@ -78,6 +79,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> str:
         name=options.name,
         max_files_per_batch=options.max_files_per_batch,
         interval_seconds=options.interval_seconds,
+        quoted_line_breaks=options.quoted_line_breaks,
     )
     if options.once:
         ingestion.catch_up(spark)
@@ -89,7 +91,9 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> str:
 def _watch(spark: SparkSession, options: argparse.Namespace) -> str:
     """Keep a derived table current from a landing zone's files."""
     filesystem.require_apart(spark, landing=options.landing, table=options.location, progress=options.progress)
-    readings = stream_landing(spark, options.landing, options.max_files_per_batch)
+    readings = stream_landing(
+        spark, options.landing, options.max_files_per_batch, quoted_line_breaks=options.quoted_line_breaks
+    )
     interval_seconds = None if options.once else options.interval_seconds
     run = StreamRun(name=options.stream, progress=options.progress, interval_seconds=interval_seconds)
     _STREAMS[options.stream](readings, options.location, run).awaitTermination()
@@ -163,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--once", action="store_true", help="stop when the files that are there now are loaded")
     stream.add_argument("--max-files-per-batch", type=int, default=Ingestion.max_files_per_batch)
     stream.add_argument("--interval-seconds", type=float, default=Ingestion.interval_seconds)
+    stream.add_argument("--quoted-line-breaks", action="store_true", help="quoted fields may hold line breaks")
 
     def add(name: str, command: _Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__, parents=parents)

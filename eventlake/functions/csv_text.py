@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Inner quotes are doubled, a backslash is plain text and nothing is trimmed.
 DIALECT = {
@@ -40,3 +41,16 @@ def split_fields(line: Column) -> Column:
 def bind_fields(fields: Column, names: Sequence[str]) -> dict[str, Column]:
     """Name the leading fields by position. Empty and missing ones are null."""
     return {name: F.nullif(F.get(fields, position), F.lit("")) for position, name in enumerate(names)}
+
+
+def join_fields(schema: StructType) -> Column:
+    """A schema's columns as one line. Nulls are empty, and text is quoted where it has to be."""
+
+    def written(field: StructField) -> Column:
+        text = F.coalesce(F.col(field.name).cast("string"), F.lit(""))
+        if not isinstance(field.dataType, StringType):
+            return text
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike(r'[",\x00-\x1F]'), quoted).otherwise(text)
+
+    return F.concat_ws(",", *map(written, schema))

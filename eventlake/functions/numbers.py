@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
-_DECIMAL = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
+_DOUBLE = r"\A(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN|-?Infinity)\z"
 
 
 def is_finite(value: Column) -> Column:
@@ -24,6 +24,6 @@ def parse_integer(text: Column, data_type: str = "bigint") -> Column:
     return F.when(text.rlike(_INTEGER), text).try_cast(data_type)
 
 
-def parse_decimal(text: Column) -> Column:
-    """A decimal number with optional sign and exponent as a double; null for other text."""
-    return F.when(text.rlike(_DECIMAL), text).try_cast("double")
+def parse_double(text: Column) -> Column:
+    """A decimal number with optional sign and exponent, or NaN, Infinity or -Infinity; null for other text."""
+    return F.when(text.rlike(_DOUBLE), text).try_cast("double")

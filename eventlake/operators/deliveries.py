@@ -6,15 +6,17 @@ A file's *data lines* are its non-blank lines after the first, which are the lin
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.functions.clock import HOUR, in_calendar
+from eventlake.functions.clock import HOUR, in_calendar, instant
 from eventlake.functions.csv_text import bind_fields, has_content, split_fields, split_lines
-from eventlake.functions.numbers import floor_div, is_finite, parse_decimal, parse_integer
+from eventlake.functions.numbers import floor_div, is_finite, parse_integer
+from eventlake.operators.comparison import side_by_side
 from eventlake.schemas import FOLDER_COLUMNS, FOLDER_DATE, LANDING_HEADER, READING
-from eventlake.skew.running import min_before, sum_before, with_running
+from eventlake.skew.running import max_before, min_before, sum_before, with_running
+from eventlake.sources.landing import parse_numbers
 from eventlake.storage.scratch import materialize
 
-# events-<UTC hour>-<sender>.csv, with -r1, -r2, ... added when a file is sent again.
-_FILE_NAME = r"events-([0-9]{8}_[0-9]{6})-(s[0-9]+)(-r[0-9]+)?\.csv\z"
+# events-<UTC hour>.csv, perhaps with a sender (-s00001), a part (-p1) and a number for each resending (-r1).
+_FILE_NAME = r"events-([0-9]{8}_[0-9]{6})(?:-(s[0-9]+))?(?:-[pr][0-9]+)*\.csv\z"
 
 
 def check_lines(files: DataFrame) -> DataFrame:
@@ -29,17 +31,8 @@ def check_lines(files: DataFrame) -> DataFrame:
         .withColumn("fields", split_fields(F.col("csv_line")))
         .withColumns(bind_fields(F.col("fields"), READING.names))
     )
-    typed = lines.select(
-        "file_path",
-        "line_no",
-        "csv_line",
-        F.size("fields").alias("field_count"),
-        "asset_number",
-        parse_integer(F.col("ts")).alias("ts"),
-        parse_decimal(F.col("sensor_value")).alias("sensor_value"),
-        "description",
-        *FOLDER_DATE,
-    )
+    field_count = F.size("fields").alias("field_count")
+    typed = parse_numbers(lines.select("file_path", "line_no", "csv_line", field_count, *READING.names, *FOLDER_DATE))
     reason = (
         F.when(F.col("field_count") != len(READING), "field_count")
         .when(F.col("asset_number").isNull(), "no_asset")
@@ -50,13 +43,18 @@ def check_lines(files: DataFrame) -> DataFrame:
 
 
 def audit_files(files: DataFrame) -> DataFrame:
-    """One row per file: its delay, its header and end, and its lines without a time or outside its hour.
+    """One row per file: its delay, its name, header and end, and its lines without a time or outside its hour.
 
-    Each file is judged within its own row, so nothing is shuffled.
+    A name that gives no hour is a fault, and no line lies within such a file's hour. Each file is judged within its
+    own row, so nothing is shuffled.
     """
     start, times = F.col("start"), F.col("times")
     data_lines = F.slice("lines", 2, F.size("lines"))
     time_fields = F.transform(data_lines, lambda line: F.get(split_fields(line), READING.names.index("ts")))
+
+    def is_outside(ts: Column) -> Column:
+        return ts.isNotNull() & ~ts.between(start, start + HOUR - 1).eqNullSafe(True)
+
     return (
         files.withColumns({"lines": _content_lines(), "start": _file_start()})
         .withColumn("times", F.transform(time_fields, lambda field: parse_integer(field)))
@@ -68,14 +66,18 @@ def audit_files(files: DataFrame) -> DataFrame:
             F.col("csv_text").endswith("\n").alias("ends_cleanly"),
             _count(times).alias("data_lines"),
             _count(F.filter(times, lambda ts: ts.isNull())).alias("untimed_lines"),
-            _count(F.filter(times, lambda ts: (ts < start) | (ts >= start + HOUR))).alias("outside_lines"),
+            _count(F.filter(times, is_outside)).alias("outside_lines"),
+            start.isNotNull().alias("name_ok"),
         )
     )
 
 
 def missing_hours(files: DataFrame) -> DataFrame:
-    """Each sender's runs of hours without a file, between the first and the last hour that anyone delivered."""
-    delivered = files.select(_sender(), floor_div(_file_start(), HOUR).alias("hour")).dropna().distinct()
+    """Each sender's runs of hours without a file, between the first and the last hour that anyone delivered.
+
+    Files that name no sender are those of the sender null. A file that names no hour settles none.
+    """
+    delivered = files.select(_sender(), floor_div(_file_start(), HOUR).alias("hour")).dropna(subset="hour").distinct()
     hour, in_order = F.col("hour"), Window.partitionBy("sender").orderBy("hour")
     first_owed, last_owed = delivered.agg(F.min(hour)).scalar(), delivered.agg(F.max(hour)).scalar()
     neighbours = delivered.withColumns(
@@ -126,7 +128,7 @@ def sender_scorecard(files: DataFrame, max_delay_seconds: int = HOUR) -> DataFra
         _sender(),
         F.lit(1).alias("files"),
         (F.col("delay_seconds") > max_delay_seconds).cast("int").alias("late_files"),
-        (~(F.col("header_ok") & F.col("ends_cleanly"))).cast("int").alias("damaged_files"),
+        (~(F.col("name_ok") & F.col("header_ok") & F.col("ends_cleanly"))).cast("int").alias("damaged_files"),
         "data_lines",
         (F.col("untimed_lines") + F.col("outside_lines")).alias("mistimed_lines"),
     )
@@ -136,8 +138,45 @@ def sender_scorecard(files: DataFrame, max_delay_seconds: int = HOUR) -> DataFra
     return findings.groupBy("sender").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in findings.columns[1:]))
 
 
+def reconcile_export(readings: DataFrame, files: DataFrame, events: DataFrame) -> DataFrame:
+    """Compare, hour by hour, exported readings with the events that were ingested from the ``file_path``s in ``files``.
+
+    ``differing_rows`` counts the rows of either side without an equal partner; empty text counts as null. Hours and
+    the gaps between them come from the files' names. Names that give no hour show as a row without ``file_hour``.
+    """
+
+    def comparable(rows: DataFrame) -> DataFrame:
+        texts = {name: F.nullif(name, F.lit("")) for name in ("asset_number", "description")}
+        return rows.withColumns({**texts, "hour": floor_div(F.col("ts"), HOUR)})
+
+    source, table, hour = F.col("source_rows"), F.col("table_rows"), F.col("hour")
+    copies = side_by_side(
+        ["hour", *READING.names],
+        source_rows=comparable(readings.where(in_calendar(F.col("ts")))),
+        table_rows=comparable(events.withColumnRenamed("event_ts", "ts")),
+    )
+    totals = copies.groupBy(hour).agg(
+        F.sum(source).alias("source_rows"),
+        F.sum(table).alias("table_rows"),
+        F.sum(F.abs(source - table)).alias("differing_rows"),
+        F.countDistinct(F.when(table > 0, F.col("asset_number"))).alias("asset_count"),
+    )
+    # An hour's first file sorts after those with a suffix.
+    named = files.groupBy(floor_div(_file_start(), HOUR).alias("hour")).agg(F.max("file_path").alias("file_path"))
+    return (
+        with_running(named, [], ["hour"], previous=max_before(hour))
+        .join(totals, "hour", "full")
+        .select(
+            instant(hour * HOUR).alias("file_hour"),
+            "file_path",
+            *(F.zeroifnull(name).alias(name) for name in totals.columns[1:]),
+            F.zeroifnull(hour - F.col("previous") - 1).alias("missing_hours_before"),
+        )
+    )
+
+
 def _sender() -> Column:
-    return F.regexp_extract("file_path", _FILE_NAME, 2).alias("sender")
+    return F.nullif(F.regexp_extract("file_path", _FILE_NAME, 2), F.lit("")).alias("sender")
 
 
 def _content_lines() -> Column:

@@ -46,7 +46,9 @@ data_lines AS (SELECT *, {CSV_FIELDS} AS fields FROM file_lines WHERE NOT is_hea
 landed AS (
     SELECT *, fields[1] AS asset_number,
            CASE WHEN regexp_full_match(fields[2], '[+-]?[0-9]+') THEN TRY_CAST(fields[2] AS BIGINT) END AS ts,
-           TRY_CAST(fields[3] AS DOUBLE) AS sensor_value, fields[4] AS description,
+           CASE WHEN regexp_full_match(fields[3], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|-?Infinity')
+                THEN TRY_CAST(fields[3] AS DOUBLE) END AS sensor_value,
+           fields[4] AS description,
            CAST(regexp_extract(file_path, 'year=([0-9]+)', 1) AS INTEGER) AS folder_year,
            CAST(regexp_extract(file_path, 'month=([0-9]+)', 1) AS INTEGER) AS folder_month,
            CAST(regexp_extract(file_path, 'day=([0-9]+)', 1) AS INTEGER) AS folder_day,

@@ -6,7 +6,7 @@ from eventlake.operators.deliveries import audit_files, check_lines, missing_hou
 from eventlake.operators.quality import arrival_delays
 from eventlake.plans.common import sensor_readings
 from eventlake.sources.datasets import read_dataset, read_text_dataset
-from eventlake.sources.landing import export_hourly_files, summarise_export
+from eventlake.sources.landing_export import export_hourly_files, summarise_export
 from eventlake.sources.synthetic import twin_readings
 from eventlake.storage.scratch import RunFolder
 from eventlake.tables.quarantine import quarantine_lines
@@ -21,7 +21,7 @@ def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every landed file for a wrong header, a cut-off end, delay and events outside its hour."""
-    return audit_files(read_text_dataset(spark, data_dir, "landing_files"))
+    return audit_files(read_text_dataset(spark, data_dir, "landing_files")).drop("name_ok")
 
 
 def landing_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +44,13 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival_delays(sensor_readings(spark, data_dir))
 
 
-def export_hourly_landing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the readings as hourly CSV files in date folders, and return each file's control totals."""
+def export_hourly_landing_csv(spark: SparkSession, data_dir: str, rows_per_file: int | None = None) -> DataFrame:
+    """Write the readings as hourly CSV files in date folders, and return each hour's control totals.
+
+    An hour is one file unless ``rows_per_file`` lets several tasks share it.
+    """
     root = RunFolder(spark, "export").path
-    export_hourly_files(sensor_readings(spark, data_dir), root)
+    export_hourly_files(sensor_readings(spark, data_dir), root, rows_per_file)
     return summarise_export(spark, root)
 
 

@@ -1,6 +1,6 @@
 """The results of the ingestion jobs, stated in DuckDB SQL."""
 
-from eventlake.plans.common_sql import EVENT_COLUMNS, LANDED
+from eventlake.plans.common_sql import EVENT_COLUMNS, LANDED, READINGS
 
 INGEST_LANDING_DAILY_REPORT = f"""
 WITH {LANDED}
@@ -40,5 +40,16 @@ SELECT file_path, asset_number, ts, sensor_value, description, folder_year, fold
 FROM landed WHERE landed_at < TIMESTAMP '2023-11-02' OR file_path LIKE 'year=2023/month=11/day=01/%'
 """
 
+EXPORT_INGEST_ROUND_TRIP = f"""
+WITH {READINGS}
+SELECT event_hour AS file_hour,
+       strftime(event_hour, 'year=%Y/month=%m/day=%d/events-%Y%m%d_%H0000.csv') AS file_path,
+       count(*) AS source_rows, count(*) AS table_rows, CAST(0 AS BIGINT) AS differing_rows,
+       count(DISTINCT nullif(asset_number, '')) AS asset_count,
+       coalesce(date_diff('hour', lag(event_hour) OVER (ORDER BY event_hour), event_hour) - 1, 0)
+           AS missing_hours_before
+FROM readings WHERE event_hour IS NOT NULL GROUP BY event_hour
+"""
+
 # The ledger without its batch numbers, which depend on the order in which the files are found.
 ROWS_PER_LANDED_FILE = f"WITH {LANDED} SELECT file_path, count(*) AS loaded_rows FROM data_lines GROUP BY 1"

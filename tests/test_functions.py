@@ -28,9 +28,10 @@ def test_is_finite(spark):
     assert_maps(spark, numbers.is_finite, "double", cases)
 
 
-def test_parse_decimal_takes_only_plain_numbers(spark):
-    cases = {"-.5": -0.5, "5.": 5.0, "+1E2": 100.0} | dict.fromkeys(["NaN", "1d", "0x1p3", " 1", "0,5", ".", ""])
-    assert_maps(spark, numbers.parse_decimal, "string", cases)
+def test_parse_double_takes_only_what_an_export_writes(spark):
+    cases = {"-.5": -0.5, "5.": 5.0, "+1E2": 100.0, "NaN": math.nan, "-Infinity": -math.inf}
+    cases |= dict.fromkeys(["nan", "5F", "1d", "0x1p3", " 1", "0,5", ".", ""])
+    assert_maps(spark, numbers.parse_double, "string", cases)
 
 
 def test_date_key_is_utc_and_null_outside_the_calendar(spark):

@@ -8,14 +8,17 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from eventlake.functions.clock import HOUR, in_calendar, period_start
+from eventlake.operators.deliveries import check_lines
 from eventlake.plans.deliveries import synthetic_twin_feed
 from eventlake.plans.deliveries_sql import READINGS_PER_ASSET_HOUR
 from eventlake.schemas import READING, SALE
 from eventlake.sources.datasets import read_dataset
-from eventlake.sources.landing import export_hourly_files, read_export, read_landing
+from eventlake.sources.landing import read_landing
 from eventlake.sources.landing_archive import archive_landing, unpack_archive
+from eventlake.sources.landing_export import export_hourly_files
 from eventlake.sources.sales_download import read_sales_download
 from eventlake.sources.synthetic import NOTE_TEXT, generate_readings, twin_readings
+from eventlake.streaming.ingest import Ingestion
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.made_up import START, at, frame, land, reading
 from tests.settings import overridden
@@ -41,11 +44,22 @@ def test_one_day_is_read_from_its_own_folder_only(spark, tmp_path):
     assert read_landing(spark, str(tmp_path), date(2023, 10, 7)).isEmpty()
 
 
-def test_export_round_trips_every_dated_reading(spark, awkward_dir, tmp_path):
+def test_the_ingestion_and_the_quarantine_parse_numbers_alike(spark, tmp_path):
+    land(tmp_path, "a.csv", "header\n1,1,1d\n2,2,5F\n3,3,0x1p3\n4,4,NaN\n5,5.0,1e1\n")
+    expected = [("1", 1, None), ("2", 2, None), ("3", 3, None), ("4", 4, float("nan")), ("5", None, 10.0)]
+    for rows in read_landing(spark, str(tmp_path)), check_lines(archive_landing(spark, str(tmp_path))):
+        assert_same_rows(rows.select("asset_number", "ts", "sensor_value"), expected)
+
+
+def test_two_exports_are_ingested_as_every_dated_reading_once(spark, awkward_dir, tmp_path, database):
     readings = read_dataset(spark, awkward_dir, "sensor_readings").select(*READING.names)
-    export_hourly_files(readings, str(tmp_path))
+    places = {name: str(tmp_path / name) for name in ("landing", "table_location", "progress")}
+    ingestion = Ingestion(**places, table=f"{database}.events", quoted_line_breaks=True)
+    assert export_hourly_files(readings, ingestion.landing) > 0
+    assert export_hourly_files(readings, ingestion.landing, rows_per_file=5) == 0
+    ingestion.catch_up(spark)
     expected = readings.where(in_calendar(F.col("ts"))).replace("", None)
-    assert_same_rows(read_export(spark, str(tmp_path)).select(*READING.names), expected)
+    assert_same_rows(ingestion.events(spark).withColumnRenamed("event_ts", "ts").select(*READING.names), expected)
 
 
 def test_export_is_plain_csv_with_one_file_per_hour(spark, tmp_path):
@@ -62,9 +76,10 @@ def test_export_is_plain_csv_with_one_file_per_hour(spark, tmp_path):
 
 
 def test_a_busy_hour_can_be_exported_as_several_files(spark, tmp_path):
-    export_hourly_files(generate_readings(spark, FEED_START, 2), str(tmp_path), files_per_hour=3)
-    files = read_export(spark, str(tmp_path)).groupBy("file_path", F.floor(F.col("ts") / HOUR)).count().collect()
-    assert len(files) == len({file.file_path for file in files}) == 6
+    export_hourly_files(generate_readings(spark, FEED_START, 2), str(tmp_path), rows_per_file=1_500)
+    files = read_landing(spark, str(tmp_path)).groupBy("file_path", F.floor(F.col("ts") / HOUR)).count().collect()
+    names = [f"events-20191001_0{hour}0000{part}.csv" for hour in (0, 1) for part in ("-p1", "-p2", "")]
+    assert sorted(file.file_path for file in files) == [f"year=2019/month=10/day=01/{name}" for name in names]
     assert sum(file["count"] for file in files) == 2 * HOUR
 
 
