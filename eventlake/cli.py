@@ -102,7 +102,9 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> str:
 
 def _show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Read a clone or a derived table."""
-    return PinnedTable(spark, options.location).read()
+    if PinnedTable.exists(spark, options.location):
+        return PinnedTable(spark, options.location).read()
+    return spark.read.parquet(options.location)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -19,7 +19,7 @@ from eventlake.schemas import EVENT, READING
 from eventlake.storage.scratch import RunFolder
 from eventlake.tables import catalog, event_upkeep
 from eventlake.tables.changes import append
-from eventlake.tables.pinned import FILE, PinnedTable
+from eventlake.tables.pinned import PinnedTable
 from eventlake.tables.quarantine import write_split
 
 
@@ -81,13 +81,15 @@ def event_table_compaction(
     spark: SparkSession, data_dir: str, max_rows_per_file: int = event_upkeep.DEFAULT_ROWS_PER_FILE
 ) -> DataFrame:
     """Rewrite the cleaned events into few files, one folder per event date, and describe each folder."""
+    folder = RunFolder(spark, "curated")
+    table = f"{run_database(spark, folder)}.events"
     events = clean_events(sensor_readings(spark, data_dir))
-    curated = event_upkeep.compact_events(events, RunFolder(spark, "curated").path, max_rows_per_file)
+    event_upkeep.compact_events(events, table, folder / "events", max_rows_per_file)
     folder_date = F.struct("ingest_year", "ingest_month", "ingest_day").alias("folder_date")
     # Reducing first spares the three distinct counts from tripling every event.
     parts = (
-        curated.scan()
-        .groupBy("date_key", "asset_number", folder_date, FILE)
+        catalog.read_table(spark, table)
+        .groupBy("date_key", "asset_number", folder_date, F.col("_metadata.file_path").alias("file"))
         .agg(F.count("*").alias("rows"), F.min("event_ts").alias("min_ts"), F.max("event_ts").alias("max_ts"))
     )
     return parts.groupBy("date_key").agg(
@@ -96,7 +98,7 @@ def event_table_compaction(
         F.min("min_ts").alias("min_ts"),
         F.max("max_ts").alias("max_ts"),
         F.countDistinct("folder_date").alias("folder_dates"),
-        F.countDistinct(FILE).alias("file_count"),
+        F.countDistinct("file").alias("file_count"),
     )
 
 

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.operators.sales_cleaning import check_download, column_profile, double_registrations, street_variants
+from eventlake.plans.common import run_database
 from eventlake.schemas import SALE
 from eventlake.sources.datasets import read_dataset, read_text_dataset
 from eventlake.sources.sales_download import read_sales_download, unpack_download
 from eventlake.storage.scratch import RunFolder
+from eventlake.tables import catalog
 from eventlake.tables.changes import append
 from eventlake.tables.pinned import PinnedTable
 from eventlake.tables.quarantine import quarantine_lines
@@ -34,8 +36,10 @@ def property_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def property_publish_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one tidied row per sale, in one folder per year, and read the main columns back."""
-    table = publish_by_year(read_dataset(spark, data_dir, "property_sales"), RunFolder(spark, "published").path)
-    return table.read().select(
+    folder = RunFolder(spark, "published")
+    table = f"{run_database(spark, folder)}.sales"
+    publish_by_year(read_dataset(spark, data_dir, "property_sales"), table, folder / "sales")
+    return catalog.read_table(spark, table).select(
         "id", "sale_year", "transaction_date", "price_paid", "postcode", "postcode_district", "town_city"
     )
 

@@ -4,8 +4,9 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlake.plans.common import run_to_end, sensor_readings, split_by_arrival
-from eventlake.schemas import READING
+from eventlake.operators.comparison import stacked
+from eventlake.plans.common import run_database, run_to_end, sensor_readings, split_by_arrival
+from eventlake.schemas import ALERT, READING
 from eventlake.sources.datasets import stream_dataset
 from eventlake.storage.scratch import RunFolder
 from eventlake.streaming import aggregates, alarms, appends, episodes, sale_history
@@ -15,8 +16,10 @@ from eventlake.tables.pinned import PinnedTable
 def stream_route_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the readings into current, late and rejected tables without losing any."""
     folder = RunFolder(spark, "routes")
-    appends.route_readings(_readings(spark, data_dir), folder.path, run_to_end(folder)).awaitTermination()
-    return appends.read_routes(spark, folder.path)
+    readings = _readings(spark, data_dir)
+    appends.route_readings(readings, folder / "routes", run_to_end(folder)).awaitTermination()
+    names = appends.name_routes(spark, folder / "routes", readings.schema, f"{run_database(spark, folder)}.readings")
+    return stacked("route", **{route: spark.table(name) for route, name in names.items()})
 
 
 def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +37,7 @@ def stream_baseline_alerts(
     history, _ = split_by_arrival(sensor_readings(spark, data_dir), live_from)
     _, live = split_by_arrival(_readings(spark, data_dir), live_from)
     appends.alert_on_baselines(live, history, folder.path, run_to_end(folder)).awaitTermination()
-    return PinnedTable(spark, folder / "alerts").read()
+    return spark.read.schema(ALERT).parquet(folder / "alerts")
 
 
 def stream_hourly_average_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

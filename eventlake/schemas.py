@@ -49,6 +49,9 @@ EVENT = _record(
 # How many rows a landed file added to the events table, and in which batch.
 LEDGER_ENTRY = _record(file_path=StringType(), loaded_rows=LongType(), batch_no=LongType())
 
+# A reading that is far from its asset's baseline.
+ALERT = _record(READING[:3], baseline_mean=DoubleType(), baseline_stddev=DoubleType(), z_score=DoubleType())
+
 # One property sale, in the field order of the download. paon is the house number or name, saon the flat in it.
 SALE = _record(
     id=StringType(),

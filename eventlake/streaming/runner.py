@@ -1,7 +1,7 @@
 """Starting and stopping streams, and applying each batch to a table exactly once."""
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,9 @@ from eventlake.tables.pinned import Marks, PinnedTable
 # The mark in which a table remembers the last batch that it took in.
 BATCH = "batch"
 
+# The folder in which Spark's file sink lists the committed files of a table.
+_SINK_LOG = "_spark_metadata"
+
 # Every batch adds files, so now and then a stream packs the small ones of its tables.
 PACK_EVERY_BATCHES = 100
 
@@ -47,6 +50,22 @@ class StreamRun:
         return writer.trigger(processingTime=f"{round(self.interval_seconds * 1_000)} milliseconds")
 
 
+def append_to_folder(
+    stream: DataFrame, run: StreamRun, location: str, partition_by: Sequence[str] = ()
+) -> StreamingQuery:
+    """Start a stream that appends each row exactly once to an ordinary Parquet folder, by Spark's file sink."""
+    require_own_folder(stream.sparkSession, run.progress, location)
+    return run.writer(stream).format("parquet").partitionBy(*partition_by).start(location)
+
+
+def require_own_folder(spark: SparkSession, progress: str, location: str) -> None:
+    """Refuse a folder for the file sink unless it is new, or was filled by the stream that has this progress."""
+    stored = filesystem.list_names(spark, location)
+    if stored and _SINK_LOG not in stored:
+        raise ValueError(f"{location} holds files that no stream wrote, and they would be hidden")
+    require_in_step(spark, progress, location, last_batch(spark, f"{location}/{_SINK_LOG}"))
+
+
 def feed_tables(
     stream: DataFrame, run: StreamRun, steps: Mapping[PinnedTable, Step], output_mode: str = "append"
 ) -> StreamingQuery:

@@ -1,6 +1,7 @@
 """Databases and named Parquet tables in the session's catalog. Dropping a name never removes a table's files."""
 
 import json
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -65,6 +66,31 @@ def save_table(rows: DataFrame, name: str, location: str, partition_by: Sequence
     rows.write.partitionBy(*partition_by).saveAsTable(name, format="parquet", path=location)
 
 
+def move_table(spark: SparkSession, name: str, schema: StructType, location: str) -> None:
+    """Let a name stand, in one step, for the table at another location. The files at the old one stay."""
+    if not spark.catalog.tableExists(name):
+        create_table(spark, name, schema, location)
+        return
+    arguments = {"name": name, "location": filesystem.qualified(spark, location)}
+    spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :location", arguments)
+    spark.catalog.refreshTable(name)
+
+
+def publish_table(rows: DataFrame, name: str, root: str, partition_by: str, max_rows_per_file: int = 0) -> str:
+    """Create or replace an ordinary Parquet table with one folder per key, and return its location.
+
+    Each edition is written to the next numbered folder below ``root``, and the name moves there when it is
+    complete. Readers so see the old rows or the new, never both or neither. Earlier editions are left to their owner.
+    """
+    spark = rows.sparkSession
+    editions = (re.fullmatch(r"edition-([0-9]+)", folder) for folder in filesystem.list_names(spark, root))
+    location = f"{root}/edition-{max((int(edition[1]) for edition in editions if edition), default=0) + 1:05}"
+    rows.write.partitionBy(partition_by).option("maxRecordsPerFile", max_rows_per_file).parquet(location)
+    # Spark reads the column of the folders last.
+    move_table(spark, name, StructType([*rows.drop(partition_by).schema, rows.schema[partition_by]]), location)
+    return location
+
+
 def append_rows(rows: DataFrame, name: str) -> None:
     """Add rows to a table, matching columns by name."""
     rows.select(*rows.sparkSession.table(name).columns).write.insertInto(name)
@@ -96,3 +122,8 @@ def drop_table(spark: SparkSession, name: str) -> None:
 def drop_view(spark: SparkSession, name: str) -> None:
     """Forget a view, if it exists."""
     spark.sql("DROP VIEW IF EXISTS IDENTIFIER(:name)", {"name": name})
+
+
+def quoted(name: str) -> str:
+    """A possibly qualified name as SQL text, for the statements that take no parameters."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))

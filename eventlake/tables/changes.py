@@ -19,15 +19,9 @@ def append(table: PinnedTable, rows: DataFrame, marks: Marks | None = None) -> N
     table.commit(add=table.write(table.arranged(rows)), marks=marks)
 
 
-def replace_all(table: PinnedTable, rows: DataFrame, max_rows_per_file: int = 0, order_by: Sequence[str] = ()) -> None:
-    """Replace the table's content. Readers see the old rows or the new, never both or neither.
-
-    ``order_by`` sorts each file, so that lookups on those columns can skip most of it.
-    """
-    rows = table.arranged(rows)
-    if order_by:
-        rows = rows.sortWithinPartitions(*table.partition_by, *order_by)
-    table.commit(add=table.write(rows, max_rows_per_file), remove=table.files)
+def replace_all(table: PinnedTable, rows: DataFrame) -> None:
+    """Replace the table's content. Readers see the old rows or the new, never both or neither."""
+    table.commit(add=table.write(table.arranged(rows)), remove=table.files)
 
 
 def delete_where(table: PinnedTable, condition: Column) -> int:

@@ -12,6 +12,7 @@ from eventlake.operators.delete_requests import RequestQueue
 from eventlake.operators.events import latest_readings, usable_readings
 from eventlake.schemas import FOLDER_DATE, READING
 from eventlake.sources.landing import read_landing
+from eventlake.tables import catalog
 from eventlake.tables.changes import merge, replace_all, rewrite
 from eventlake.tables.pinned import DataFile, PinnedTable
 
@@ -38,13 +39,12 @@ def backfill_day(table: PinnedTable, landing: str, day: date) -> None:
     table.commit(add=reloaded, remove=[file for file in table.files if file.partition == partition])
 
 
-def compact_events(events: DataFrame, location: str, max_rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> PinnedTable:
-    """Replace the curated copy at ``location`` by ``events``, in few sorted files and one folder per date key."""
+def compact_events(events: DataFrame, name: str, root: str, max_rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> str:
+    """Publish events as the table ``name``, in few sorted files and one folder per date key. Returns its location."""
     if max_rows_per_file < 1:
         raise ValueError("max_rows_per_file must be at least 1")
-    table = PinnedTable.create(events.sparkSession, location, events.schema, ["date_key"])
-    replace_all(table, events, max_rows_per_file, order_by=["asset_number", "event_ts"])
-    return table
+    arranged = events.hint("rebalance", "date_key").sortWithinPartitions("date_key", "asset_number", "event_ts")
+    return catalog.publish_table(arranged, name, root, "date_key", max_rows_per_file)
 
 
 def archive_before(live: PinnedTable, archive_location: str, cutoff_ts: int) -> PinnedTable:

@@ -136,11 +136,10 @@ class PinnedTable:
         """Gather rows by partition so that they make few files. Large partitions still go to many tasks."""
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
-    def write(self, rows: DataFrame, max_rows_per_file: int = 0) -> list[DataFile]:
+    def write(self, rows: DataFrame) -> list[DataFile]:
         """Write rows into the table's folder. They stay invisible until the files are committed."""
         folder = f"{self.data_root}/write_id=w{uuid4().hex}"
-        writer = rows.select(*self.schema.names).to(self.schema).write.partitionBy(*self.partition_by)
-        writer.option("maxRecordsPerFile", max_rows_per_file).parquet(folder)
+        rows.select(*self.schema.names).to(self.schema).write.partitionBy(*self.partition_by).parquet(folder)
         written = self.spark.read.schema(self.schema).parquet(literal_pattern(folder))
         return describe_files(written, self.data_root, self.partition_by)
 

@@ -5,16 +5,14 @@ from pyspark.sql import functions as F
 
 from eventlake.operators.sales_cleaning import DELETED, curated_sales, last_changes
 from eventlake.schemas import SALE
-from eventlake.tables.changes import merge, replace_all
+from eventlake.tables import catalog
+from eventlake.tables.changes import merge
 from eventlake.tables.pinned import PinnedTable
 
 
-def publish_by_year(sales: DataFrame, location: str) -> PinnedTable:
-    """Replace the table at ``location`` by the curated sales, with one folder per year."""
-    curated = curated_sales(sales)
-    table = PinnedTable.create(sales.sparkSession, location, curated.schema, ["sale_year"])
-    replace_all(table, curated)
-    return table
+def publish_by_year(sales: DataFrame, name: str, root: str) -> str:
+    """Publish the curated sales as the table ``name``, with one folder per year. Returns its location."""
+    return catalog.publish_table(curated_sales(sales).hint("rebalance", "sale_year"), name, root, "sale_year")
 
 
 def apply_changes(table: PinnedTable, changes: DataFrame) -> None:

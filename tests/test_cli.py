@@ -39,11 +39,12 @@ def test_a_generated_feed_is_ingested_reported_on_and_cloned(spark, run, tmp_pat
 def test_a_watched_landing_zone_keeps_a_table_and_packs_its_files(spark, run, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "PACK_EVERY_BATCHES", 3)
     monkeypatch.setattr(runner, "pack_small_files", partial(pack_small_files, max_small_files=1))
-    run("generate", tmp_path / "landing", "--hours", 3)
-    places = ["--location", tmp_path / "routes", "--progress", tmp_path / "progress"]
-    run("watch", tmp_path / "landing", "--stream", "routes", *places, "--max-files-per-batch", 1, "--once")
-    assert [file.row_count for file in PinnedTable(spark, str(tmp_path / "routes" / "current")).files] == [10_800]
-    assert "landed_at" in run("show", tmp_path / "routes" / "current")
+    for number in range(3):
+        land(tmp_path / "landing", f"{number}.csv", f"header\n7,{number},0.5\n7,0,0.5\n")
+    places = ["--location", tmp_path / "distinct", "--progress", tmp_path / "progress"]
+    run("watch", tmp_path / "landing", "--stream", "distinct", *places, "--max-files-per-batch", 1, "--once")
+    assert [file.row_count for file in PinnedTable(spark, str(tmp_path / "distinct")).files] == [3]
+    assert "sensor_value" in run("show", tmp_path / "distinct")
 
 
 def test_a_landing_zone_is_audited_in_place(run, tmp_path):

@@ -3,9 +3,11 @@
 import shutil
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from eventlake.plans import streams_sql
 from eventlake.plans.common import sensor_readings, split_by_arrival
@@ -27,7 +29,6 @@ def read_distinct(spark, location):
 
 
 STREAMS = {
-    "routes": (appends.route_readings, appends.read_routes, streams_sql.STREAM_ROUTE_LATE_ROWS),
     "distinct": (appends.deduplicate_readings, read_distinct, streams_sql.STREAM_DEDUP_READINGS),
     "hours": (
         aggregates.keep_hourly_averages,
@@ -58,14 +59,19 @@ class Feed:
         frame(self.spark, self.table, rows).write.mode("append").parquet(str(self.folder / "inbox"))
         self.run()
 
-    def deliver_with_failures(self, data_dir, failed_commit=1):
+    def failing_tasks(self):
+        """Let the tasks of a batch fail, inside a ``with`` block."""
+        start, broken = self.start, F.raise_error("storage went away").isNull()
+        return patch.object(self, "start", lambda stream, *places: start(stream.where(broken), *places))
+
+    def deliver_with_failures(self, data_dir, failure):
         """Three deliveries: the first batch is repeated, and the second fails once before it succeeds."""
         first, second, third = sorted((Path(data_dir) / f"{self.table}.parquet").iterdir())
         shutil.copy(first, self.folder / "inbox")
         self.run()
         forget_last_commit(self.folder / "progress")
         shutil.copy(second, self.folder / "inbox")
-        with failing_commit(failed_commit), pytest.raises(StreamingQueryException, match="storage went away"):
+        with failure, pytest.raises(StreamingQueryException, match="storage went away"):
             self.run()
         shutil.copy(third, self.folder / "inbox")
         self.run()
@@ -75,17 +81,24 @@ class Feed:
 def test_restarts_and_failures_do_not_change_the_result(spark, awkward_dir, tmp_path, name):
     start, read, sql = STREAMS[name]
     feed = Feed(spark, tmp_path, start)
-    feed.deliver_with_failures(awkward_dir, failed_commit=2 if name in ("routes", "alarms") else 1)
+    feed.deliver_with_failures(awkward_dir, failing_commit(2 if name == "alarms" else 1))
     assert_matches_sql(read(spark, feed.output), awkward_dir, sql)
 
 
+def test_routes_survive_restarts_and_are_plain_parquet(spark, awkward_dir, tmp_path):
+    feed = Feed(spark, tmp_path, appends.route_readings)
+    feed.deliver_with_failures(awkward_dir, feed.failing_tasks())
+    routed = spark.read.parquet(feed.output).select("route", *DATASETS["sensor_readings"].names)
+    assert_matches_sql(routed, awkward_dir, streams_sql.STREAM_ROUTE_LATE_ROWS)
+
+
 def test_the_sale_history_survives_restarts_and_failures(spark, awkward_dir, tmp_path):
     feed = Feed(spark, tmp_path, sale_history.keep_sale_history, "property_changes")
-    feed.deliver_with_failures(awkward_dir)
+    feed.deliver_with_failures(awkward_dir, failing_commit(1))
     assert_matches_sql(read_table(spark, feed.output), awkward_dir, streams_sql.STREAM_PROPERTY_CHANGE_HISTORY)
 
 
-def test_alerts_survive_restarts_and_keep_their_first_baselines(spark, awkward_dir, tmp_path):
+def test_alerts_survive_restarts_and_keep_their_first_baselines(spark, awkward_dir, tmp_path, either_size):
     live_from = datetime(2023, 10, 30, tzinfo=UTC)
     history, other_history = split_by_arrival(sensor_readings(spark, awkward_dir), live_from)
     histories = iter([history])
@@ -95,8 +108,8 @@ def test_alerts_survive_restarts_and_keep_their_first_baselines(spark, awkward_d
         return appends.alert_on_baselines(live, next(histories, other_history), folder, run)
 
     feed = Feed(spark, tmp_path, start)
-    feed.deliver_with_failures(awkward_dir)
-    assert_matches_sql(read_table(spark, f"{feed.output}/alerts"), awkward_dir, streams_sql.STREAM_BASELINE_ALERTS)
+    feed.deliver_with_failures(awkward_dir, feed.failing_tasks())
+    assert_matches_sql(spark.read.parquet(f"{feed.output}/alerts"), awkward_dir, streams_sql.STREAM_BASELINE_ALERTS)
 
 
 def test_a_late_reading_joins_two_episodes(spark, tmp_path):

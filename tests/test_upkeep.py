@@ -1,7 +1,9 @@
 """Jobs that maintain stored tables can be repeated, also after a failure."""
 
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,15 +44,17 @@ def test_a_backfill_replaces_one_day_and_leaves_the_files_of_others(spark, tmp_p
     assert other_day and other_day <= set(table.files)
 
 
-def test_compaction_respects_the_file_limit_and_replaces_its_copy(spark, tmp_path):
+def test_compaction_respects_the_file_limit_and_replaces_its_copy(spark, tmp_path, database):
     rows = [reading("7", START + second) for second in range(10)] + [reading("7", None, landed=START)]
     events = clean_events(frame(spark, "sensor_readings", rows).repartition(5))
     for _ in range(2):
-        table = event_upkeep.compact_events(events, str(tmp_path), max_rows_per_file=4)
-    assert_same_rows(table.read(), events)
-    assert all((in_file := rows_of(table.read([file]))) == sorted(in_file) for file in table.files)
-    files = table.inventory().select("date_key", "row_count")
-    assert_same_rows(files, [(20231020, 4), (20231020, 4), (20231020, 2), (None, 1)])
+        location = event_upkeep.compact_events(events, f"{database}.events", str(tmp_path), max_rows_per_file=4)
+    for published in spark.newSession().table(f"{database}.events"), spark.read.parquet(location):
+        assert_same_rows(published.select(*events.columns), events)
+    files = {path: pq.ParquetFile(path).read()["event_ts"].to_pylist() for path in Path(location).rglob("*.parquet")}
+    assert all(times == sorted(times) for times in files.values())
+    sizes = sorted((str(path.parent.relative_to(location)), len(times)) for path, times in files.items())
+    assert sizes == [*(("date_key=20231020", size) for size in (2, 4, 4)), ("date_key=__HIVE_DEFAULT_PARTITION__", 1)]
 
 
 def test_only_crowded_partitions_are_packed_and_the_marks_stay(spark, tmp_path):
@@ -126,12 +130,16 @@ def covers(start, end, ts):
     return (start is None or start <= ts) and (end is None or ts < end)
 
 
-def test_publishing_again_replaces_the_years(spark, tmp_path):
+def test_publishing_again_replaces_the_years_or_fails_without_a_trace(spark, tmp_path, database):
     rows = [sale("a", 5, "2020-12-31"), sale("a", 4, "2021-01-01", street="WINNER"), sale("b", 3, "2019-06-01")]
-    sales_upkeep.publish_by_year(frame(spark, "property_sales", rows[:1]), str(tmp_path))
-    table = sales_upkeep.publish_by_year(frame(spark, "property_sales", rows), str(tmp_path))
-    assert_same_rows(table.read().select(*SALE.names), frame(spark, "property_sales", rows[1:]))
-    assert [file.path.split("/")[-2] for file in table.files] == ["sale_year=2019", "sale_year=2021"]
+    name, sales = f"{database}.sales", frame(spark, "property_sales", rows)
+    sales_upkeep.publish_by_year(frame(spark, "property_sales", rows[:1]), name, str(tmp_path))
+    with pytest.raises(Exception, match="unreadable"):
+        sales_upkeep.publish_by_year(sales.where(F.raise_error("unreadable").isNull()), name, str(tmp_path))
+    assert_same_rows(spark.table(name).select("sale_year"), [(2020,)])
+    location = sales_upkeep.publish_by_year(sales, name, str(tmp_path))
+    assert_same_rows(spark.table(name).select(*SALE.names), frame(spark, "property_sales", rows[1:]))
+    assert sorted(folder.name for folder in Path(location).glob("*=*")) == ["sale_year=2019", "sale_year=2021"]
 
 
 def test_changes_apply_wholly_or_not_at_all_and_only_once(spark, tmp_path):
