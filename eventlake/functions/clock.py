@@ -43,6 +43,11 @@ def period_start(seconds: Column, length: int) -> Column:
     return F.timestamp_seconds(checked - F.pmod(checked, F.lit(length)))
 
 
+def hour_number(seconds: Column) -> Column:
+    """The whole hours from the epoch to a time. Unlike a timestamp, it names the same folder in every time zone."""
+    return floor_div(_checked(seconds), HOUR).cast("int")
+
+
 def hour_of_day(seconds: Column) -> Column:
     """The UTC hour of the day, 0 to 23."""
     return F.pmod(floor_div(seconds, HOUR), F.lit(HOURS_PER_DAY)).cast("int")

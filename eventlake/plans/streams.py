@@ -69,7 +69,7 @@ def stream_overload_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = RunFolder(spark, "episodes")
     query = episodes.keep_overload_episodes(_readings(spark, data_dir), folder / "table", run_to_end(folder))
     query.awaitTermination()
-    return PinnedTable(spark, folder / "table").read()
+    return PinnedTable(spark, folder / "table").read().drop("first_day", "last_day")
 
 
 def stream_alarm_comment_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def stream_property_change_history(spark: SparkSession, data_dir: str) -> DataFr
     folder = RunFolder(spark, "history")
     changes = stream_dataset(spark, data_dir, "property_changes")
     sale_history.keep_sale_history(changes, folder / "table", run_to_end(folder)).awaitTermination()
-    return PinnedTable(spark, folder / "table").read()
+    return PinnedTable(spark, folder / "table").read().drop("bucket")
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlake.functions.clock import HOUR, period_start, utc_date
+from eventlake.functions.clock import HOUR, hour_number, period_start
 from eventlake.operators.events import measured_readings, usable_readings
 from eventlake.streaming.runner import StreamRun, feed_tables
 from eventlake.tables.changes import merge, upsert
@@ -17,7 +17,10 @@ from eventlake.tables.pinned import Marks, PinnedTable
 
 
 def keep_hourly_averages(readings: DataFrame, location: str, run: StreamRun) -> StreamingQuery:
-    """Keep the count and sum of every asset's hours, revising an hour however late its rows come."""
+    """Keep the count and sum of every asset's hours, revising an hour however late its rows come.
+
+    Each hour has its own files, so a batch reads and rewrites only the hours that it has rows for.
+    """
     keys = ["asset_number", "event_date_hour"]
     parts = usable_readings(readings).select(
         "asset_number",
@@ -30,13 +33,13 @@ def keep_hourly_averages(readings: DataFrame, location: str, run: StreamRun) ->
         return rows.groupBy(*keys).agg(
             F.sum("reading_count").alias("reading_count"),
             F.sum("value_sum").alias("value_sum"),
-            utc_date(F.col("event_date_hour")).alias("event_day"),
+            hour_number(F.unix_seconds("event_date_hour")).alias("hour_no"),
         )
 
     def add_batch(table: PinnedTable, batch: DataFrame, marks: Marks) -> None:
         merge(table, totals(batch), keys, lambda stored, new: totals(stored.unionByName(new)), marks)
 
-    table = PinnedTable.create(readings.sparkSession, location, totals(parts).schema, ["event_day"])
+    table = PinnedTable.create(readings.sparkSession, location, totals(parts).schema, ["hour_no"])
     return feed_tables(parts, run, {table: add_batch})
 
 

@@ -8,6 +8,7 @@ from eventlake.functions.clock import HOUR, utc_day
 from eventlake.functions.numbers import floor_div, is_finite
 from eventlake.operators.events import dated_readings
 from eventlake.skew.lookup import Lookup
+from eventlake.storage.scratch import materialize
 from eventlake.streaming.runner import StreamRun, feed_tables
 from eventlake.tables.changes import append, merge
 from eventlake.tables.pinned import Marks, PinnedTable
@@ -46,7 +47,7 @@ def match_alarms(readings: DataFrame, folder: str, run: StreamRun) -> StreamingQ
     def store_notes(table: PinnedTable, batch: DataFrame, marks: Marks) -> None:
         append(table, _notes(batch), marks)
 
-    return feed_tables(signals, run, {alarms: update_alarms, notes: store_notes})
+    return feed_tables(signals, run, {alarms: update_alarms, notes: store_notes}, prepare=materialize)
 
 
 def read_alarms(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,8 +73,8 @@ def _nearby(table: PinnedTable, moments: DataFrame, reach: int) -> DataFrame:
     ts = F.col("ts")
     block = floor_div(ts, ANSWER_SECONDS).alias("block")
     ends = moments.select("asset_number", F.explode(F.array(ts, ts + reach)).alias("ts"))
-    blocks = ends.select("asset_number", block, utc_day(ts).alias("event_day")).distinct()
-    wanted = Lookup(blocks, blocks.columns)
+    blocks = ends.groupBy("asset_number", block, utc_day(ts).alias("event_day")).count()
+    wanted = Lookup(blocks, ["asset_number", "block", "event_day"], weight="count")
     return wanted.join(table.read(table.files_in_partitions(wanted.rows)).select("*", block), "left_semi").drop("block")
 
 

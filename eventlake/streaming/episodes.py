@@ -1,16 +1,19 @@
 """Overload episodes: an asset's high readings, grouped until a long enough pause."""
 
+from bisect import bisect_left
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventlake.functions.clock import DAY
 from eventlake.functions.numbers import floor_div
 from eventlake.operators.events import usable_readings
 from eventlake.skew.lookup import Lookup
 from eventlake.storage.scratch import materialize
 from eventlake.streaming.runner import StreamRun, feed_tables
 from eventlake.tables.changes import append
-from eventlake.tables.pinned import Marks, PinnedTable
+from eventlake.tables.pinned import DataFile, Marks, PinnedTable
 
 
 def keep_overload_episodes(
@@ -20,6 +23,7 @@ def keep_overload_episodes(
 
     A reading may come at any later time, extend an episode or join two into one. Spark's session windows would
     need a watermark and could not retract the two, so each batch is merged with the stored episodes near it.
+    Episodes are filed under their first and last day, so those of other days are not read.
     """
     overloads = usable_readings(readings).where(F.col("sensor_value") > threshold).select(
         "asset_number",
@@ -35,23 +39,40 @@ def keep_overload_episodes(
         if table.files:
             _merge_pieces(table, materialize(pieces), max_gap_seconds, marks)
         else:
-            append(table, _join_up(pieces, max_gap_seconds), marks)
+            append(table, _with_days(_join_up(pieces, max_gap_seconds)), marks)
 
-    table = PinnedTable.create(readings.sparkSession, location, overloads.schema)
+    table = PinnedTable.create(readings.sparkSession, location, _with_days(overloads).schema, ["first_day", "last_day"])
     return feed_tables(overloads, run, {table: add_batch})
 
 
 def _merge_pieces(table: PinnedTable, pieces: DataFrame, max_gap: int, marks: Marks) -> None:
     spans = pieces.groupBy("asset_number").agg(
-        (F.min("start_ts") - max_gap).alias("reach_from"), (F.max("end_ts") + max_gap).alias("reach_to")
+        (F.min("start_ts") - max_gap).alias("reach_from"),
+        (F.max("end_ts") + max_gap).alias("reach_to"),
+        F.count("*").alias("pieces"),
     )
-    reach = Lookup(spans, ["asset_number"])
+    reach = Lookup(spans, ["asset_number"], weight="pieces")
     is_near = ((F.col("end_ts") >= F.col("reach_from")) & (F.col("start_ts") <= F.col("reach_to"))).eqNullSafe(True)
-    affected = table.files_holding(reach.join(table.scan()).where(is_near))
+    affected = table.files_holding(reach.join(table.scan(_files_within_reach(table, pieces, max_gap))).where(is_near))
     stored = reach.join(table.read(affected), "left")
     near, far = (stored.where(condition).select(*pieces.columns) for condition in (is_near, ~is_near))
     episodes = far.unionByName(_join_up(near.unionByName(pieces), max_gap))
-    table.commit(add=table.write(episodes), remove=affected, marks=marks)
+    table.commit(add=table.write(_with_days(episodes)), remove=affected, marks=marks)
+
+
+def _with_days(episodes: DataFrame) -> DataFrame:
+    days = {"first_day": floor_div(F.col("start_ts"), DAY), "last_day": floor_div(F.col("end_ts"), DAY)}
+    return episodes.withColumns(days)
+
+
+def _files_within_reach(table: PinnedTable, pieces: DataFrame, max_gap: int) -> list[DataFile]:
+    reached = F.sequence(floor_div(F.col("start_ts") - max_gap, DAY), floor_div(F.col("end_ts") + max_gap, DAY))
+    days = sorted(day for (day,) in pieces.select(F.explode(reached)).distinct().collect())
+
+    def is_reached(first_day: int, last_day: int) -> bool:
+        return bisect_left(days, first_day) < bisect_left(days, last_day + 1)
+
+    return [file for file in table.files if is_reached(*map(int, file.partition))]
 
 
 def _join_up(pieces: DataFrame, max_gap: int) -> DataFrame:

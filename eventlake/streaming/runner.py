@@ -67,10 +67,16 @@ def require_own_folder(spark: SparkSession, progress: str, location: str) -> Non
 
 
 def feed_tables(
-    stream: DataFrame, run: StreamRun, steps: Mapping[PinnedTable, Step], output_mode: str = "append"
+    stream: DataFrame,
+    run: StreamRun,
+    steps: Mapping[PinnedTable, Step],
+    output_mode: str = "append",
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
     """Start a stream that applies every batch to each table through its step, in order.
 
+    ``prepare`` does, once per batch, the work that the steps share.
+
     Spark runs a batch again if it stopped before recording it. A table commits the batch's number together
     with its rows, so the tables that have it already are passed over.
     """
@@ -79,6 +85,7 @@ def feed_tables(
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         behind = [table for table in steps if table.marks.get(BATCH, -1) < batch_no]
+        batch = prepare(batch)
         for table in behind:
             steps[table](table, batch, {BATCH: batch_no})
         if not behind:

@@ -13,23 +13,29 @@ from eventlake.tables.pinned import Marks, PinnedTable
 
 _HISTORY = (
     "change_id bigint, id string, version_no int, record_status string, price_paid int, "
-    "valid_from timestamp_ltz, valid_to timestamp_ltz, is_current boolean"
+    "valid_from timestamp_ltz, valid_to timestamp_ltz, is_current boolean, bucket int"
 )
 
+# The mark in which the table remembers into how many buckets its ids are dealt.
+_BUCKETS = "buckets"
 
-def keep_sale_history(changes: DataFrame, location: str, run: StreamRun) -> StreamingQuery:
+
+def keep_sale_history(changes: DataFrame, location: str, run: StreamRun, buckets: int = 256) -> StreamingQuery:
     """Keep one row per change, numbered within its sale and valid until the sale's next change.
 
-    Each batch renumbers the sales that it touches, so a late change slots in between its neighbours.
+    Each batch renumbers the sales that it touches, so a late change slots in between its neighbours. It reads
+    only the buckets of their ids. ``buckets`` applies to a new table, and should be well above a batch's changes.
     """
+    table = PinnedTable.create(changes.sparkSession, location, StructType.fromDDL(_HISTORY), ["bucket"])
+    buckets = table.marks.get(_BUCKETS, buckets)
+    bucket = F.pmod(F.hash("id"), F.lit(buckets)).alias("bucket")
     versions = valid_changes(changes).select(
-        "change_id", "id", "record_status", "price_paid", F.col("published_at").alias("valid_from")
+        "change_id", "id", "record_status", "price_paid", F.col("published_at").alias("valid_from"), bucket
     )
 
     def add_batch(table: PinnedTable, batch: DataFrame, marks: Marks) -> None:
-        merge(table, batch, ["id"], _renumber, marks)
+        merge(table, batch, ["id"], _renumber, {**marks, _BUCKETS: buckets})
 
-    table = PinnedTable.create(changes.sparkSession, location, StructType.fromDDL(_HISTORY))
     return feed_tables(versions, run, {table: add_batch})
 
 

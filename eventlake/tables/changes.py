@@ -55,7 +55,7 @@ def merge(
         append(table, resolve(table.read(), changes), marks)
         return
     changes = materialize(changes)
-    changed = Lookup(changes.select(*keys).distinct().withColumn("_changed", F.lit(True)), keys)
+    changed = Lookup(changes.groupBy(*keys).agg(F.count("*").alias("_changed")), keys, weight="_changed")
     affected = table.files_holding(changed.join(table.scan(table.files_in_partitions(changes)), "left_semi"))
     stored, is_changed = changed.join(table.read(affected), "left"), F.isnotnull("_changed")
     resolved = resolve(stored.where(is_changed).drop("_changed"), changes)

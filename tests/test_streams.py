@@ -2,6 +2,7 @@
 
 import shutil
 from datetime import UTC, datetime
+from functools import partial
 from pathlib import Path
 from unittest.mock import patch
 
@@ -9,27 +10,25 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from eventlake.functions.clock import DAY, HOUR
 from eventlake.plans import streams_sql
 from eventlake.plans.common import sensor_readings, split_by_arrival
-from eventlake.schemas import DATASETS, READING
+from eventlake.schemas import DATASETS
 from eventlake.streaming import aggregates, alarms, appends, episodes, sale_history
 from eventlake.streaming.runner import StreamRun
 from eventlake.tables.pinned import PinnedTable
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.failures import failing_commit, forget_last_commit
-from tests.made_up import START, frame, reading
+from tests.made_up import START, at, frame, reading, sale
 
 
 def read_table(spark, location):
-    return PinnedTable(spark, location).read()
-
-
-def read_distinct(spark, location):
-    return read_table(spark, location).select(*READING.names)
+    table = PinnedTable(spark, location)
+    return table.read().drop(*table.partition_by)
 
 
 STREAMS = {
-    "distinct": (appends.deduplicate_readings, read_distinct, streams_sql.STREAM_DEDUP_READINGS),
+    "distinct": (appends.deduplicate_readings, read_table, streams_sql.STREAM_DEDUP_READINGS),
     "hours": (
         aggregates.keep_hourly_averages,
         aggregates.read_hourly_averages,
@@ -112,6 +111,43 @@ def test_alerts_survive_restarts_and_keep_their_first_baselines(spark, awkward_d
     assert_matches_sql(spark.read.parquet(f"{feed.output}/alerts"), awkward_dir, streams_sql.STREAM_BASELINE_ALERTS)
 
 
+def stored_rows_touched(feed, *batch):
+    """How many stored rows lie in the files that a batch reads. Those include all that it rewrites."""
+    touched, scan = set(), PinnedTable.scan
+
+    def spy(table, files=None):
+        files = list(table.files if files is None else files)
+        touched.update(files)
+        return scan(table, files)
+
+    with patch.object(PinnedTable, "scan", spy):
+        feed.deliver(*batch)
+    return sum(file.row_count for file in touched)
+
+
+@pytest.mark.parametrize(("name", "most"), [("distinct", 5), ("hours", 5), ("episodes", 10), ("alarms", 20)])
+def test_a_small_batch_touches_only_its_own_hour_or_day_of_a_long_history(spark, tmp_path, name, most):
+    feed = Feed(spark, tmp_path, STREAMS[name][0])
+    times = [START + day * DAY + hour * HOUR for day in range(20) for hour in (6, 18)]
+    feed.deliver(*(reading(str(asset), ts, 1.5, "seen") for asset in range(5) for ts in times))
+    assert 0 < stored_rows_touched(feed, reading("0", times[10] - 1, 1.5), reading("0", times[10] + 1, 1.5)) <= most
+
+
+def test_a_change_touches_only_its_own_bucket_of_the_sale_history(spark, tmp_path):
+    feed = Feed(spark, tmp_path, partial(sale_history.keep_sale_history, buckets=20), "property_changes")
+    feed.deliver(*((number, at(START), "A", *sale(str(number), 1, None)) for number in range(400)))
+    feed.start = sale_history.keep_sale_history
+    assert 0 < stored_rows_touched(feed, (400, at(START + 1), "C", *sale("7", 2, None))) <= 40
+    assert_same_rows(read_table(spark, feed.output).where("id = '7'").select("version_no"), [(1,), (2,)])
+
+
+def test_a_late_reading_finds_an_episode_of_many_days(spark, tmp_path):
+    feed = Feed(spark, tmp_path, episodes.keep_overload_episodes)
+    feed.deliver(*(reading("7", ts, 0.91) for ts in range(0, 5 * DAY + 1, 1_800)))
+    feed.deliver(reading("7", 2 * DAY + 9 * HOUR, 0.99))
+    assert_same_rows(read_table(spark, feed.output), [("7", 0, 5 * DAY, 242, 0.99)])
+
+
 def test_a_late_reading_joins_two_episodes(spark, tmp_path):
     feed = Feed(spark, tmp_path, episodes.keep_overload_episodes)
     feed.deliver(reading("7", 0, 0.91), reading("7", 3_600, 0.92), reading("7", 5_401, 0.93))
