@@ -33,6 +33,12 @@ from eventlake.tables.event_upkeep import apply_delete_requests
 from eventlake.tables.pinned import PinnedTable
 from eventlake.tables.sandbox import Sandbox, try_asset_delete
 
+_TABLE_FIGURES = """
+SELECT count(*) AS row_count, count_if(asset_number = :asset) AS asset_rows,
+       count(sensor_value) AS value_count, count(DISTINCT asset_number) AS asset_count
+FROM IDENTIFIER(:name)
+"""
+
 _log = logging.getLogger(__name__)
 
 
@@ -42,7 +48,7 @@ def sandbox_clone_delete_verify(spark: SparkSession, data_dir: str, asset: str |
     with closing(Sandbox(spark)) as sandbox:
         trial = try_asset_delete(sandbox, source, asset, name=f"trial_{uuid4().hex}")
         _log.info("%s", trial.summary())
-        return materialize(trial.rows_per_asset)
+        return trial.rows_per_asset
 
 
 def sandbox_database_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,6 +141,26 @@ def clone_delete_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_delete_requests(clone, read_dataset(spark, data_dir, "sandbox_deletes"))
 
 
+def clone_sql_by_name(spark: SparkSession, data_dir: str, asset: str = BUSIEST_ASSET) -> DataFrame:
+    """Change a clone step by step, and after each step query it and its source in SQL by their unchanged names."""
+    source, clone = _store_and_clone(sensor_readings(spark, data_dir))
+    names = {"source": source, "clone": f"clone_{uuid4().hex}"}
+
+    def figures(session: SparkSession) -> DataFrame:
+        sides = {side: session.sql(_TABLE_FIGURES, {"name": name, "asset": asset}) for side, name in names.items()}
+        return spark.createDataFrame(stacked("side", **sides).toArrow())
+
+    clone.name_as(names["clone"])
+    at_end_of_run(lambda: spark.catalog.dropTempView(names["clone"]))
+    cloned = figures(spark)
+    delete_where(clone, F.col("asset_number") == asset)
+    deleted = figures(spark)
+    update_where(clone, F.col("sensor_value") < 0, {"sensor_value": F.lit(None)})
+    updated = figures(spark)
+    reopened = PinnedTable(spark.newSession(), clone.location).name_as(names["clone"])
+    return stacked("stage", cloned=cloned, deleted=deleted, updated=updated, reopened=figures(reopened.spark))
+
+
 def _store_and_clone(readings: DataFrame, partition_by: Sequence[str] = ()) -> tuple[str, PinnedTable]:
     spark = readings.sparkSession
     source = store_table(readings, RunFolder(spark, "shared"), "readings", partition_by)

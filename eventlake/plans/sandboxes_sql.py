@@ -82,3 +82,13 @@ SELECT request_id, count(reading_no) AS removed_rows,
            AS remaining_rows
 FROM sandbox_deletes LEFT JOIN credited USING (request_id) GROUP BY request_id
 """
+
+CLONE_SQL_BY_NAME = """
+SELECT stage, side, count(landed_at) AS row_count, count(*) FILTER (asset_number = '40117') AS asset_rows,
+       count(sensor_value) FILTER (side = 'source' OR step < 2 OR NOT sensor_value < 0) AS value_count,
+       count(DISTINCT asset_number) AS asset_count
+FROM (VALUES ('cloned', 0), ('deleted', 1), ('updated', 2), ('reopened', 3)) AS stages (stage, step)
+CROSS JOIN (VALUES ('source'), ('clone')) AS sides (side)
+LEFT JOIN sensor_readings ON side = 'source' OR step = 0 OR asset_number IS DISTINCT FROM '40117'
+GROUP BY stage, side
+"""

@@ -119,11 +119,6 @@ def drop_table(spark: SparkSession, name: str) -> None:
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
 
 
-def drop_view(spark: SparkSession, name: str) -> None:
-    """Forget a view, if it exists."""
-    spark.sql("DROP VIEW IF EXISTS IDENTIFIER(:name)", {"name": name})
-
-
 def quoted(name: str) -> str:
     """A possibly qualified name as SQL text, for the statements that take no parameters."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))

@@ -15,6 +15,7 @@ from functools import reduce
 from typing import Any, Self
 from urllib.parse import unquote
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ FILE = "_file"
 # Notes that a change stores together with its files, such as the number of the stream batch that made it.
 Marks = Mapping[str, Any]
 
+# For each session, the SQL names that it has given to pinned tables, with their locations.
+_names: WeakKeyDictionary[SparkSession, dict[str, str]] = WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class DataFile:
@@ -90,10 +94,11 @@ class PinnedTable:
         """The list: a line of JSON with the schema and the marks, then one for each file."""
         return _list_path(self.location, self.version)
 
-    @property
-    def folders(self) -> list[str]:
-        """The folders, above any partition folders, that the files were written to."""
-        return sorted({unquote(file.path).rsplit("/", len(self.partition_by) + 1)[0] for file in self.files})
+    def name_as(self, name: str) -> Self:
+        """Let SQL in this session read the table as ``name``. Every later commit in this process shows there."""
+        self.read().createOrReplaceTempView(name)
+        _names.setdefault(self.spark, {})[name] = self.location
+        return self
 
     def read(self, files: Iterable[DataFile] | None = None) -> DataFrame:
         """The table's rows, or those of some of its files. A missing file is an error."""
@@ -153,6 +158,10 @@ class PinnedTable:
         path = _list_path(self.location, self.version + 1)
         _publish(self.spark, path, self.schema, self.partition_by, marks, files)
         self.version, self.files, self.marks = self.version + 1, files, marks
+        for session, names in list(_names.items()):
+            for name, location in list(names.items()):
+                if location == self.location and session.catalog.tableExists(name):
+                    PinnedTable(session, location).name_as(name)
 
     def _scan_root(self, root: str, paths: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).options(basePath=root, ignoreMissingFiles=False)

@@ -10,12 +10,11 @@ from eventlake.functions.identifiers import to_identifier
 from eventlake.operators.comparison import side_by_side
 from eventlake.operators.events import any_asset, events_of_asset
 from eventlake.storage import filesystem
-from eventlake.storage.scratch import RunFolder
+from eventlake.storage.scratch import RunFolder, materialize
 from eventlake.tables import catalog
 from eventlake.tables.changes import delete_where
 from eventlake.tables.clones import shallow_clone
 from eventlake.tables.pinned import PinnedTable
-from eventlake.tables.views import publish_view
 
 
 def current_user_database(spark: SparkSession) -> str:
@@ -41,18 +40,15 @@ class Sandbox:
         self._open_database()
 
     def clone(self, source: str, name: str) -> PinnedTable:
-        """Shallow-clone a table into the sandbox's folder, or open the clone of that name if it exists."""
-        return shallow_clone(self.spark, source, f"{self.folder}/clones/{_checked_name(name)}")
+        """Shallow-clone a table into the sandbox's folder, or open the clone of that name if it exists.
 
-    def publish(self, clone: PinnedTable, name: str) -> str:
-        """Offer a clone, as it is now, to SQL as a view in the sandbox's database. Returns the view's full name."""
-        view = f"{self.database}.{_checked_name(name)}"
+        SQL in this session can read it as ``<database>_<name>``.
+        """
+        view = f"{self.database}_{_checked_name(name)}"
         if self._own_root and view not in self._views and self.spark.catalog.tableExists(view):
             raise ValueError(f"{view} exists, and a sandbox for one run would drop it at its end")
-        self._open_database()
-        publish_view(clone, view)
         self._views.add(view)
-        return view
+        return shallow_clone(self.spark, source, f"{self.folder}/clones/{name}").name_as(view)
 
     def save(self, rows: DataFrame, name: str) -> str:
         """Write rows as a new table of the sandbox, and return its full name."""
@@ -67,7 +63,7 @@ class Sandbox:
         """End a one-run sandbox: drop its clones, its tables and its emptied database, and remove its folder."""
         if self._own_root:
             for view in self._views:
-                catalog.drop_view(self.spark, view)
+                self.spark.catalog.dropTempView(view)
             for table in self._tables:
                 catalog.drop_table(self.spark, table)
             # The catalog removes a database's folder with it, so one that was there before is left alone.
@@ -84,7 +80,7 @@ class Sandbox:
 
 @dataclass(frozen=True)
 class DeleteTrial:
-    """What deleting an asset did to a clone. The frames are lazy and last as long as the sandbox."""
+    """What deleting an asset did to a clone. ``rows_per_asset`` is stored; the other frames end with the sandbox."""
 
     asset: str | None
     removed_rows: int
@@ -97,14 +93,9 @@ class DeleteTrial:
     def summary(self) -> str:
         """The outcome in words."""
         is_own = F.col("owner") == "own"
-        counts = side_by_side(
-            [],
-            own_before=self.files_before.where(is_own),
-            own_after=self.files_after.where(is_own),
-            in_clone=self.left_in_clone,
-            in_source=self.left_in_source,
-        )
-        own_before, own_after, in_clone, in_source = counts.fillna(0).first()
+        own_before, own_after = (files.where(is_own).count() for files in (self.files_before, self.files_after))
+        counts = events_of_asset(self.rows_per_asset, self.asset).select("clone_rows_after", "source_rows")
+        in_clone, in_source = counts.first() or (0, 0)
         return (
             f"Removed {self.removed_rows} rows of asset {self.asset!r}. The clone has {in_clone} left and the "
             f"source {in_source}. The clone owned {own_before} files before and owns {own_after} now."
@@ -112,15 +103,15 @@ class DeleteTrial:
 
 
 def try_asset_delete(sandbox: Sandbox, source: str, asset: str | None = None, name: str = "events") -> DeleteTrial:
-    """Delete an asset, by default that of any row, from the sandbox's clone of ``source``, and publish that."""
+    """Delete an asset, by default that of any row, from the sandbox's clone of ``source``, and count what changed."""
     clone = sandbox.clone(source, name)
     before, files_before = clone.read(), clone.inventory()
     asset = any_asset(before) if asset is None else asset
     removed_rows = delete_where(clone, F.col("asset_number") == F.lit(asset))
-    sandbox.publish(clone, name)
 
     after, source_rows = clone.read(), catalog.read_table(sandbox.spark, source)
     counts = side_by_side(["asset_number"], source_rows=source_rows, clone_rows_before=before, clone_rows_after=after)
+    counts = counts.withColumn("removed_rows", F.col("clone_rows_before") - F.col("clone_rows_after"))
     return DeleteTrial(
         asset=asset,
         removed_rows=removed_rows,
@@ -128,7 +119,7 @@ def try_asset_delete(sandbox: Sandbox, source: str, asset: str | None = None, na
         files_after=clone.inventory(),
         left_in_clone=events_of_asset(after, asset),
         left_in_source=events_of_asset(source_rows, asset),
-        rows_per_asset=counts.withColumn("removed_rows", F.col("clone_rows_before") - F.col("clone_rows_after")),
+        rows_per_asset=materialize(counts),
     )
 
 

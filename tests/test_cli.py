@@ -32,7 +32,7 @@ def test_a_generated_feed_is_ingested_reported_on_and_cloned(spark, run, tmp_pat
 
     sandbox = ["--sandbox", f"{database}_user", "--sandbox-root", tmp_path / "users"]
     assert "The clone has 0 left" in run("try-delete", *table, *sandbox, "--asset", 10)
-    assert {row.asset_number for row in spark.table(f"{database}_user.events").collect()} == {"8", "9"}
+    assert {row.asset_number for row in spark.table(f"{database}_user_events").collect()} == {"8", "9"}
     assert "own" in run("check-clone", next((tmp_path / "users").glob("*/clones/events")))
 
 

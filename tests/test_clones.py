@@ -20,8 +20,7 @@ from eventlake.tables.clones import (
 )
 from eventlake.tables.pinned import PinnedTable
 from eventlake.tables.sandbox import Sandbox, current_user_database, try_asset_delete
-from eventlake.tables.views import publish_view
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 from tests.failures import failing_commit
 from tests.settings import overridden
 
@@ -128,26 +127,28 @@ def test_a_broken_clone_names_its_missing_files_and_cannot_be_read(spark, clone,
         clone.read().count()
 
 
-def test_a_published_view_shows_the_clone_to_plain_sql_in_any_session(spark, source, clone, database):
-    delete_where(clone, is_asset("1"))
-    publish_view(clone, f"{database}.clone")
+def test_a_clones_name_shows_every_change_at_once(spark, source, clone, database):
+    other_session = spark.newSession()
+    for session in spark, other_session:
+        PinnedTable(session, clone.location).name_as(database)
     catalog.append_rows(spark.createDataFrame([("4", 0.4, 2)], COLUMNS), source)
-    published = spark.newSession().sql(f"SELECT * FROM {database}.clone")
-    assert published.schema == clone.schema
-    assert_same_rows(published, ROWS[1:])
+    delete_where(clone, is_asset("1"))
+    for session in spark, other_session:
+        assert_same_rows(session.sql(f"SELECT * FROM {database}"), ROWS[1:])
+    assert "Aggregate" not in plan_of(spark.sql(f"SELECT * FROM {database} LIMIT 1"))
 
     delete_where(clone, F.lit(True))
-    publish_view(clone, f"{database}.clone")
-    assert spark.table(f"{database}.clone").schema == clone.schema
-    assert spark.table(f"{database}.clone").isEmpty()
+    assert spark.table(database).schema == clone.schema
+    assert spark.table(database).isEmpty()
 
 
-def test_the_view_of_a_broken_clone_fails_instead_of_showing_fewer_rows(spark, clone, lake, database):
-    publish_view(clone, f"{database}.clone")
+def test_the_name_of_a_broken_clone_fails_instead_of_showing_fewer_rows(spark, clone, lake, database):
+    clone.name_as(database)
     next((lake / "source" / "day=3").glob("*.parquet")).unlink()
-    for condition in ("true", "asset_number = '3'", "day = 3"):
-        with pytest.raises(Exception, match="has lost files"):
-            spark.table(f"{database}.clone").where(condition).collect()
+    with overridden(spark, {"spark.sql.files.ignoreMissingFiles": "true"}):
+        for condition in ("true", "asset_number = '3'", "day = 3"):
+            with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+                spark.table(database).where(condition).collect()
 
 
 @pytest.mark.parametrize("location", ["source", "source/day=1", "other/../source/x", "."])
@@ -189,7 +190,7 @@ def test_a_trial_deletes_any_asset_and_its_sandbox_cleans_up(spark, source, data
         assert trial.left_in_clone.isEmpty()
         assert_same_rows(trial.left_in_source, matching)
         assert trial.files_before.where("owner = 'own'").isEmpty()
-        assert spark.table(f"{sandbox.database}.events").count() == len(ROWS) - len(matching)
+        assert spark.table(f"{sandbox.database}_events").count() == len(ROWS) - len(matching)
     assert not spark.catalog.databaseExists(sandbox.database)
     assert not filesystem.exists(spark, sandbox.folder)
     assert_same_rows(catalog.read_table(spark, source), ROWS)
@@ -207,4 +208,4 @@ def test_a_sandbox_under_a_given_root_keeps_its_clone(spark, source, lake, datab
     with closing(Sandbox(spark, name=database)) as for_one_run, pytest.raises(ValueError, match="would drop it"):
         try_asset_delete(for_one_run, source, "2")
     assert_same_rows(Sandbox(spark, str(lake / "users"), database).clone(source, "events").read(), ROWS[1:])
-    assert_same_rows(spark.table(f"{database}.events"), ROWS[1:])
+    assert_same_rows(spark.table(f"{database}_events"), ROWS[1:])
