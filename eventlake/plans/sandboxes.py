@@ -27,8 +27,8 @@ from eventlake.skew.sampling import stratified_sample
 from eventlake.sources.datasets import read_dataset
 from eventlake.storage.scratch import RunFolder, at_end_of_run, materialize
 from eventlake.tables import catalog
-from eventlake.tables.changes import delete_where, update_where
-from eventlake.tables.clones import compare_with_source, deep_clone, shallow_clone
+from eventlake.tables.changes import append, delete_where, update_where
+from eventlake.tables.clones import compare_with_source, deep_clone, promote, shallow_clone
 from eventlake.tables.event_upkeep import apply_delete_requests
 from eventlake.tables.pinned import PinnedTable
 from eventlake.tables.sandbox import Sandbox, try_asset_delete
@@ -70,6 +70,22 @@ def sandbox_stratified_sample(spark: SparkSession, data_dir: str, one_in: int =
     return catalog.read_table(spark, sandbox.save(sample, f"sample_{uuid4().hex}"))
 
 
+def sandbox_promote_changes(spark: SparkSession, data_dir: str, cloned_at: datetime = SECOND_LOAD_FROM) -> DataFrame:
+    """Tidy the asset numbers in a clone while its source grows, promote that twice over, and return the source."""
+    first, later = split_by_arrival(sensor_readings(spark, data_dir), cloned_at)
+    source = PinnedTable.create(spark, RunFolder(spark, "shared").path, first.schema)
+    append(source, first)
+    sandbox, asset = RunFolder(spark, "clone"), F.col("asset_number")
+    clone = shallow_clone(spark, source, sandbox.path)
+    delete_where(clone, asset.isNull())
+    update_where(clone, asset != F.trim(asset), {"asset_number": F.trim(asset)})
+    append(source, later)
+    promote(clone, source, asset.isNotNull())
+    promote(clone, source, asset.isNotNull())
+    sandbox.remove()
+    return PinnedTable(spark, source.location).read()
+
+
 def clone_shallow_snapshot(spark: SparkSession, data_dir: str, taken_at: datetime = SECOND_LOAD_FROM) -> DataFrame:
     """Take a shallow clone, let the source grow, and compare the two by folder date."""
     first, later = split_by_arrival(sensor_readings(spark, data_dir), taken_at)

@@ -92,3 +92,11 @@ CROSS JOIN (VALUES ('source'), ('clone')) AS sides (side)
 LEFT JOIN sensor_readings ON side = 'source' OR step = 0 OR asset_number IS DISTINCT FROM '40117'
 GROUP BY stage, side
 """
+
+SANDBOX_PROMOTE_CHANGES = f"""
+WITH {READINGS}, stored AS (SELECT {READING_COLUMNS} FROM readings)
+SELECT * REPLACE (trim(asset_number, ' ') AS asset_number)
+FROM stored WHERE landed_at < TIMESTAMP '2023-11-01' AND asset_number IS NOT NULL
+UNION ALL
+SELECT * FROM stored WHERE landed_at >= TIMESTAMP '2023-11-01'
+"""

@@ -50,13 +50,13 @@ class DataFile:
 
 
 class PinnedTable:
-    """A table as its newest list showed it when it was opened, or last changed through this object."""
+    """A table as a list, by default its newest, showed it when it was opened or last changed through this object."""
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(self, spark: SparkSession, location: str, version: int | None = None) -> None:
         self.spark = spark
         self.location = filesystem.qualified(spark, location)
         self.data_root = f"{self.location}/data"
-        self.version = _newest_version(spark, self.location)
+        self.version = _newest_version(spark, self.location) if version is None else version
         if self.version is None:
             raise FileNotFoundError(f"There is no table at {self.location}")
         header, *entries = map(json.loads, filesystem.read_text(spark, self.list_path).splitlines())

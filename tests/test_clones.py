@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from eventlake.storage import filesystem
 from eventlake.tables import catalog
-from eventlake.tables.changes import delete_where, update_where
+from eventlake.tables.changes import append, delete_where, update_where
 from eventlake.tables.clones import (
     compare_with_source,
     deep_clone,
     file_status,
     loss_by_partition,
+    promote,
     shallow_clone,
     unlisted_files,
 )
@@ -151,6 +152,38 @@ def test_the_name_of_a_broken_clone_fails_instead_of_showing_fewer_rows(spark, c
                 spark.table(database).where(condition).collect()
 
 
+@pytest.fixture
+def shared(spark, lake):
+    rows = spark.createDataFrame(ROWS, COLUMNS)
+    table = PinnedTable.create(spark, str(lake / "shared"), rows.schema, ["day"])
+    append(table, rows)
+    return table
+
+
+def test_a_promotion_is_checked_atomic_and_repeatable_and_keeps_appended_rows(spark, shared, lake):
+    trial, has_asset = shallow_clone(spark, shared, str(lake / "trial")), F.col("asset_number") != ""
+    append(shared, spark.createDataFrame([(None, 0.9, 1)], COLUMNS))
+    with pytest.raises(ValueError, match="breaks the rule"):
+        promote(trial, shared, has_asset)
+    delete_where(trial, F.col("asset_number").isNull())
+    with failing_commit(1), pytest.raises(ConnectionError):
+        promote(trial, shared, has_asset)
+    assert_same_rows(PinnedTable(spark, shared.location).read(), [*ROWS, (None, 0.9, 1)])
+    for _ in range(2):
+        promote(trial, shared, has_asset)
+    promoted = PinnedTable(spark, shared.location)
+    assert_same_rows(promoted.read(), [*(row for row in ROWS if row[0]), (None, 0.9, 1)])
+    assert promoted.inventory().where("owner = 'borrowed'").isEmpty()
+
+
+def test_a_promotion_is_refused_if_others_changed_cloned_rows(spark, shared, lake):
+    trial = shallow_clone(spark, shared, str(lake / "trial"))
+    delete_where(trial, is_asset("1"))
+    delete_where(shared, is_asset("3"))
+    with pytest.raises(ValueError, match="changed or removed"):
+        promote(trial, shared, F.lit(True))
+
+
 @pytest.mark.parametrize("location", ["source", "source/day=1", "other/../source/x", "."])
 def test_no_clone_may_overlap_its_source(spark, source, lake, location):
     with pytest.raises(ValueError, match="overlaps"):
