@@ -3,6 +3,7 @@
 import argparse
 from collections.abc import Callable, Sequence
 from contextlib import closing
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,16 +72,7 @@ def _generate(spark: SparkSession, options: argparse.Namespace) -> str:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> str:
     """Stream a landing zone's files into the events table."""
-    ingestion = Ingestion(
-        landing=options.landing,
-        table=options.table,
-        table_location=options.location,
-        progress=options.progress,
-        name=options.name,
-        max_files_per_batch=options.max_files_per_batch,
-        interval_seconds=options.interval_seconds,
-        quoted_line_breaks=options.quoted_line_breaks,
-    )
+    ingestion = replace(_ingestion(options), interval_seconds=options.interval_seconds)
     if options.once:
         ingestion.catch_up(spark)
     else:
@@ -88,6 +80,15 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> str:
     return f"{options.table} holds {event_reports.event_count(spark, options.table)} events"
 
 
+def _start_over(spark: SparkSession, options: argparse.Namespace) -> str:
+    """Replay an ingestion into new locations, and move the table's name there. Nothing is removed."""
+    _ingestion(options).start_over(spark, options.new_location, options.new_progress)
+    return (
+        f"{options.table} holds {event_reports.event_count(spark, options.table)} events at {options.new_location}. "
+        f"No longer used: {options.location} and {options.progress}"
+    )
+
+
 def _watch(spark: SparkSession, options: argparse.Namespace) -> str:
     """Keep a derived table current from a landing zone's files."""
     filesystem.require_apart(spark, landing=options.landing, table=options.location, progress=options.progress)
@@ -140,6 +141,18 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return options.job(spark, options.data_dir)
 
 
+def _ingestion(options: argparse.Namespace) -> Ingestion:
+    return Ingestion(
+        landing=options.landing,
+        table=options.table,
+        table_location=options.location,
+        progress=options.progress,
+        name=options.name,
+        max_files_per_batch=options.max_files_per_batch,
+        quoted_line_breaks=options.quoted_line_breaks,
+    )
+
+
 def _events_table(spark: SparkSession, options: argparse.Namespace) -> str:
     if options.location:
         catalog.attach_table(spark, options.table, EVENT, options.location)
@@ -162,14 +175,17 @@ def _parser() -> argparse.ArgumentParser:
     table.add_argument("--table", default="silver.events", help="the events table (default: %(default)s)")
     stored = argparse.ArgumentParser(add_help=False, parents=[table])
     stored.add_argument("--location", help="the table's folder, if the catalog does not know it")
-    stream = argparse.ArgumentParser(add_help=False)
-    stream.add_argument("landing")
-    stream.add_argument("--location", required=True, help="the table's folder")
-    stream.add_argument("--progress", required=True, help="the folder that keeps the stream's progress")
-    stream.add_argument("--once", action="store_true", help="stop when the files that are there now are loaded")
-    stream.add_argument("--max-files-per-batch", type=int, default=Ingestion.max_files_per_batch)
-    stream.add_argument("--interval-seconds", type=float, default=Ingestion.interval_seconds)
-    stream.add_argument("--quoted-line-breaks", action="store_true", help="quoted fields may hold line breaks")
+    feed = argparse.ArgumentParser(add_help=False)
+    feed.add_argument("landing")
+    feed.add_argument("--location", required=True, help="the table's folder")
+    feed.add_argument("--progress", required=True, help="the folder that keeps the stream's progress")
+    feed.add_argument("--max-files-per-batch", type=int, default=Ingestion.max_files_per_batch)
+    feed.add_argument("--quoted-line-breaks", action="store_true", help="quoted fields may hold line breaks")
+    pace = argparse.ArgumentParser(add_help=False)
+    pace.add_argument("--once", action="store_true", help="stop when the files that are there now are loaded")
+    pace.add_argument("--interval-seconds", type=float, default=Ingestion.interval_seconds)
+    named = argparse.ArgumentParser(add_help=False, parents=[table, feed])
+    named.add_argument("--name", default=Ingestion.name, help="the stream's name")
 
     def add(name: str, command: _Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__, parents=parents)
@@ -184,8 +200,13 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("--assets", type=int, default=len(DEFAULT_ASSETS))
     generate.add_argument("--seed", type=int, default=0)
 
-    add("ingest", _ingest, table, stream).add_argument("--name", default=Ingestion.name, help="the stream's name")
-    add("watch", _watch, stream).add_argument("--stream", required=True, choices=_STREAMS)
+    add("ingest", _ingest, named, pace)
+
+    start_over = add("start-over", _start_over, named)
+    start_over.add_argument("--new-location", required=True, help="a new folder for the table")
+    start_over.add_argument("--new-progress", required=True, help="a new folder for the stream's progress")
+
+    add("watch", _watch, feed, pace).add_argument("--stream", required=True, choices=_STREAMS)
     add("show", _show, result).add_argument("location")
     add("report", _report, stored, result).add_argument("report", choices=_REPORTS)
 

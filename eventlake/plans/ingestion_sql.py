@@ -16,6 +16,13 @@ SELECT folder_year AS ingest_year, folder_month AS ingest_month, folder_day AS i
 FROM landed GROUP BY 1, 2, 3
 """
 
+INGEST_REBUILD_AND_SWITCH = f"""
+WITH {LANDED}
+SELECT asset_number, count(*) FILTER (landed_at < TIMESTAMP '2023-11-01') AS old_rows,
+       count(*) FILTER (landed_at < TIMESTAMP '2023-11-03') AS rebuilt_rows, count(*) AS final_rows
+FROM landed GROUP BY asset_number
+"""
+
 INGEST_CLONE_WHAT_IF = f"""
 WITH {LANDED}
 SELECT CAST(moment AS DATE) AS event_day,

@@ -36,6 +36,18 @@ def test_a_generated_feed_is_ingested_reported_on_and_cloned(spark, run, tmp_pat
     assert "own" in run("check-clone", next((tmp_path / "users").glob("*/clones/events")))
 
 
+def test_an_earlier_ingestion_is_started_over_and_resumed(run, tmp_path, database):
+    feed = [tmp_path / "landing", "--table", f"{database}.events"]
+    old = ["--location", tmp_path / "events", "--progress", tmp_path / "progress"]
+    run("generate", feed[0], "--hours", 1)
+    run("ingest", *feed, *old, "--once")
+    assert "Wrote 1 new hours" in run("generate", feed[0], "--hours", 2)
+    said = run("start-over", *feed, *old, "--new-location", tmp_path / "e2", "--new-progress", tmp_path / "p2")
+    assert "holds 7200 events" in said and f"No longer used: {old[1]} and {old[3]}" in said
+    run("generate", feed[0], "--hours", 3)
+    assert "holds 10800" in run("ingest", *feed, "--location", tmp_path / "e2", "--progress", tmp_path / "p2", "--once")
+
+
 def test_a_watched_landing_zone_keeps_a_table_and_packs_its_files(spark, run, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "PACK_EVERY_BATCHES", 3)
     monkeypatch.setattr(runner, "pack_small_files", partial(pack_small_files, max_small_files=1))
