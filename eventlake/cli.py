@@ -22,6 +22,7 @@ from eventlake.storage.scratch import tidy_run
 from eventlake.streaming import aggregates, alarms, appends, episodes
 from eventlake.streaming.ingest import Ingestion
 from eventlake.streaming.runner import StreamRun
+from eventlake.streaming.zones import Zones
 from eventlake.tables import catalog, event_reports
 from eventlake.tables.clones import file_status
 from eventlake.tables.pinned import PinnedTable
@@ -101,6 +102,13 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> str:
     return f"{options.location} is up to date"
 
 
+def _curate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Carry new files through staging into the curated zone, and report its daily table."""
+    zones = Zones(landing=options.landing, staging=options.staging, curated=options.curated)
+    zones.catch_up(spark)
+    return zones.daily(spark)
+
+
 def _show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Read a clone or a derived table."""
     if PinnedTable.exists(spark, options.location):
@@ -206,6 +214,10 @@ def _parser() -> argparse.ArgumentParser:
     start_over.add_argument("--new-location", required=True, help="a new folder for the table")
     start_over.add_argument("--new-progress", required=True, help="a new folder for the stream's progress")
 
+    curate = add("curate", _curate, result)
+    for zone in ("landing", "staging", "curated"):
+        curate.add_argument(zone)
+
     add("watch", _watch, feed, pace).add_argument("--stream", required=True, choices=_STREAMS)
     add("show", _show, result).add_argument("location")
     add("report", _report, stored, result).add_argument("report", choices=_REPORTS)

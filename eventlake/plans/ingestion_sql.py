@@ -58,5 +58,16 @@ SELECT event_hour AS file_hour,
 FROM readings WHERE event_hour IS NOT NULL GROUP BY event_hour
 """
 
+LAKE_ZONES_CURATION = f"""
+WITH {LANDED},
+sent AS (
+    SELECT asset_number, moment, sensor_value, count(*) AS times
+    FROM landed WHERE asset_number IS NOT NULL AND isfinite(sensor_value) AND moment IS NOT NULL GROUP BY ALL
+)
+SELECT asset_number, CAST(moment AS DATE) AS event_day, count(*) AS reading_count,
+       CAST(sum(times - 1) AS BIGINT) AS repeat_count, avg(sensor_value) AS avg_value
+FROM sent GROUP BY ALL
+"""
+
 # The ledger without its batch numbers, which depend on the order in which the files are found.
 ROWS_PER_LANDED_FILE = f"WITH {LANDED} SELECT file_path, count(*) AS loaded_rows FROM data_lines GROUP BY 1"
