@@ -6,6 +6,7 @@ from eventlake.models.price_index import repeat_sales_index
 from eventlake.models.prices import value_recent_sales
 from eventlake.models.property_types import predict_types
 from eventlake.operators import sales_reports
+from eventlake.operators.sales_revisions import release_revisions
 from eventlake.sources.datasets import read_dataset
 
 # By default, models learn from the years before this one.
@@ -37,6 +38,11 @@ def property_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_reports.comparables(_sales(spark, data_dir))
 
 
+def property_release_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each monthly release of amendments revised every county's yearly volume and median price."""
+    return release_revisions(_sales(spark, data_dir), read_dataset(spark, data_dir, "property_changes"))
+
+
 def property_repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a quarterly price index to homes that sold twice, so that the mix of homes sold does not move it."""
     return repeat_sales_index(_sales(spark, data_dir))

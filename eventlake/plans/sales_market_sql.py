@@ -1,6 +1,6 @@
 """The results of the market reports, stated in DuckDB SQL."""
 
-from eventlake.plans.common_sql import SALES
+from eventlake.plans.common_sql import CHANGES, SALES
 
 PROPERTY_MONTHLY_MEDIAN = f"""
 WITH {SALES},
@@ -67,3 +67,26 @@ WITH {SALES}
 SELECT id, transaction_date, price_paid, property_type FROM priced
 WHERE (property_type IN ('D', 'S', 'T', 'F', 'O') AND year(sale_day) < 2023) IS NOT TRUE
 """
+
+PROPERTY_RELEASE_REVISIONS = f"""
+WITH {SALES}, {CHANGES},
+cuts AS (
+    SELECT DISTINCT CAST(date_trunc('month', published_at) AS DATE) AS release_month, is_after,
+           release_month + to_months(CAST(is_after AS INTEGER)) AS cut
+    FROM changes, (VALUES (false), (true)) AS sides (is_after)
+),
+latest AS (
+    SELECT * FROM cuts JOIN changes ON published_at < cut
+    QUALIFY row_number() OVER (PARTITION BY release_month, is_after, id ORDER BY published_at DESC, change_id DESC) = 1
+),
+registers AS (
+    SELECT release_month, is_after, county, transaction_date, price_paid FROM latest WHERE record_status <> 'D'
+    UNION ALL
+    SELECT release_month, is_after, county, transaction_date, price_paid
+    FROM (SELECT * FROM cuts, priced) ANTI JOIN latest USING (release_month, is_after, id)
+)
+SELECT release_month, county, CAST(year(transaction_date) AS INTEGER) AS sale_year,
+       count(*) FILTER (is_after) AS sale_count, median(price_paid) FILTER (is_after) AS median_price,
+       count(*) FILTER (NOT is_after) AS previous_count, median(price_paid) FILTER (NOT is_after) AS previous_median
+FROM registers WHERE price_paid > 0 AND transaction_date IS NOT NULL GROUP BY ALL
+"""

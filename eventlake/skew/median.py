@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from eventlake.session import group_limit
 from eventlake.skew.lookup import Lookup
+from eventlake.skew.running import sum_after, sum_before, with_running
+from eventlake.storage.scratch import materialize
 
 _CUTS = 1_000
 _SKETCH_ACCURACY = 4 * _CUTS
@@ -43,6 +45,19 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, sizes: DataF
     return values.groupBy(*keys).agg(F.count("*").alias("value_count"), F.median("_value").alias("median"))
 
 
+def weighted_medians(rows: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
+    """Like `exact_medians`, for rows that each stand for ``weight`` equal values."""
+    counts = rows.groupBy(F.struct(*keys).alias("group"), value).agg(F.sum(weight).alias("count"))
+    count = F.col("count")
+    ranked = with_running(materialize(counts), ["group"], [value], below=sum_before(count), above=sum_after(count))
+    return (
+        ranked.where(F.abs(F.col("below") - F.col("above")) <= count)
+        .groupBy("group")
+        .agg(F.max(F.col("below") + count + F.col("above")).alias("value_count"), F.avg(value).alias("median"))
+        .select("group.*", "value_count", "median")
+    )
+
+
 def _narrow(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cut each bracket's values into equal shares, and keep the shares around the middle ranks."""
     value, low, high = F.col("_value"), F.col("_low"), F.col("_high")

@@ -5,7 +5,7 @@ their keys. Each range runs its own window and then takes in the totals of its g
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,6 +36,11 @@ def sum_before(value: Column) -> Running:
     return Running(value, F.sum, lambda left, right: F.zeroifnull(left) + F.zeroifnull(right))
 
 
+def sum_after(value: Column) -> Running:
+    """The sum over later rows; 0 for the last."""
+    return replace(sum_before(value), looks_ahead=True)
+
+
 def max_before(value: Column) -> Running:
     """The greatest value of earlier rows; null for the first."""
     return Running(value, F.max, F.greatest)
