@@ -7,7 +7,7 @@ import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
-from pyarrow import fs
+from eventlake.storage import task_files
 
 WARC_MAGIC = b"WARC/1."
 GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -21,16 +21,9 @@ _GZIP_WINDOW = 31
 _INFLATE_BYTES = 4096
 
 
-def locate(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a path as Hadoop spells it."""
-    if path.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
-
-
 def open_archive(path: str) -> tuple[BinaryIO, bool]:
     """An archive, ready for seeking, and whether it is compressed."""
-    system, location = locate(path)
+    system, location = task_files.locate(path)
     stream = io.BufferedReader(system.open_input_file(location), 2**18)
     return stream, stream.read(len(GZIP_MAGIC)) == GZIP_MAGIC
 

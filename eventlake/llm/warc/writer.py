@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventlake.llm.batches import text_runs
 from eventlake.llm.warc import records
 from eventlake.skew.lookup import Lookup
-from eventlake.storage import filesystem
+from eventlake.storage import filesystem, task_files
 
 # The characters that RFC 3986 reserves, and the escape sign. They stay as they are in a target URI.
 _URI_PUNCTUATION = ":/?#[]@!$&'()*+,;=%"
@@ -70,18 +70,17 @@ def write_warc(
 
 
 def _write_file(folder: str, stamp: str, compress: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write a hidden draft and then rename it, so that a lost or repeated attempt leaves no half or second file."""
+    """The file is named after the partition, so a repeated task replaces it by the same records."""
     runs = (batch[run] for batch in batches for run in text_runs(batch["payload"], _BYTES_AT_ONCE))
     pages = chain.from_iterable(run.to_pylist() for run in runs)
     if (first := next(pages, None)) is None:
         return
-    system, location = records.locate(folder)
-    draft, count = f"{location}/_draft-{uuid.uuid4().hex}", 0
-    with system.open_output_stream(draft, compression=None, buffer_size=_BYTES_AT_ONCE) as sink:
+    system, location = task_files.locate(folder)
+    name, count = f"part-{TaskContext.get().partitionId():05d}.warc{'.gz' if compress else ''}", 0
+    with task_files.new_file(system, f"{location}/{name}") as sink:
         for page in chain([first], pages):
             sink.write(_record(page, stamp, compress))
             count += 1
-    system.move(draft, f"{location}/part-{TaskContext.get().partitionId():05d}.warc{'.gz' if compress else ''}")
     yield pa.record_batch({"records": [count]})
 
 
