@@ -54,7 +54,8 @@ class _CellIndex:
         # such a limit in every task before it shuffles, so they never meet in one.
         copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
         members = materialize(points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= count + 1))
-        self._centres = _fit_centres(members, math.isqrt(members.count()) + 1, seed)
+        distinct = members.where(F.col("copy_no") == 1)
+        self._centres = _fit_centres(distinct, math.ceil(math.sqrt(distinct.count())), seed)
         self.cell_count = len(self._centres)
         self._members = materialize(members.select("id", "vector", self._nearest_cells(1)[0].alias("cell")))
 
@@ -102,6 +103,8 @@ class _CellIndex:
 
 
 def _fit_centres(members: DataFrame, cells: int, seed: int) -> np.ndarray:
+    if cells == 1:
+        return np.array([members.first()["vector"]])
     kmeans = KMeans(k=cells, initMode="random", maxIter=5, seed=seed)
     return np.array(kmeans.fit(members.select(array_to_vector("vector").alias("features"))).clusterCenters())
 
