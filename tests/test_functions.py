@@ -29,9 +29,10 @@ def test_is_finite(spark):
 
 
 def test_parse_double_takes_only_what_an_export_writes(spark):
-    cases = {"-.5": -0.5, "5.": 5.0, "+1E2": 100.0, "NaN": math.nan, "-Infinity": -math.inf}
+    cases = {"-.5": -0.5, "5.": 5.0, "+1E2": 100.0, "-Infinity": -math.inf}
     cases |= dict.fromkeys(["nan", "5F", "1d", "0x1p3", " 1", "0,5", ".", ""])
     assert_maps(spark, numbers.parse_double, "string", cases)
+    assert_maps(spark, lambda text: F.isnan(numbers.parse_double(text)), "string", {"NaN": True})
 
 
 def test_date_key_is_utc_and_null_outside_the_calendar(spark):
