@@ -25,6 +25,7 @@ REJECTION_DEVIATIONS = 4.0
 REJECTION_SHARES = (0.2, 0.5)
 
 _ORDERS = 3
+_CHARACTERS_AT_ONCE = 2**20
 _SIZE_CLASSES = 32
 _TEXTS_PER_CENTROID = 20
 _CLUSTERING_STEPS = 15
@@ -50,13 +51,19 @@ class Vectoriser:
 
     def counts(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """The buckets that a text's n-grams fall into, and how many fall into each. No letters, no buckets."""
-        signs = self.folding.take(np.frombuffer(f" {text or ''} ".encode("utf-32-le"), np.uint32), mode="clip")
-        is_letter = signs != _SPACE
-        signs = signs[np.concatenate([[is_letter.any()], is_letter[1:] | is_letter[:-1]])]
-        hashes = [signs * _MULTIPLIER]
-        for order in range(1, _ORDERS):
-            hashes.append((hashes[-1][:-1] ^ signs[order:]) * _MULTIPLIER)
-        counts = np.bincount(np.concatenate(hashes) // np.uint32(2**32 // len(self.idf)))
+        text = f"{text or ''} "
+        counts = np.zeros(len(self.idf), np.int64)
+        before = np.full(_ORDERS - 1, _SPACE, np.uint32)
+        for start in range(0, len(text), _CHARACTERS_AT_ONCE):
+            points = np.frombuffer(text[start : start + _CHARACTERS_AT_ONCE].encode("utf-32-le"), np.uint32)
+            signs = np.concatenate([before[-1:], self.folding.take(points, mode="clip")])
+            is_letter = signs != _SPACE
+            signs = np.concatenate([before, signs[1:][is_letter[1:] | is_letter[:-1]]])
+            hashes = np.uint32(0)
+            for back in range(_ORDERS):
+                hashes = (hashes ^ signs[len(before) - back : len(signs) - back]) * _MULTIPLIER
+                counts += np.bincount(hashes // np.uint32(2**32 // len(counts)), minlength=len(counts))
+            before = signs[-len(before) :]
         buckets = np.flatnonzero(counts > 0)
         return buckets, counts[buckets]
 

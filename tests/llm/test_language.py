@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from eventlake.llm import jobs
+from eventlake.llm import jobs, language
 from eventlake.llm.language import drop_rejected, fit_language_model
 from tests.comparing import assert_same_rows, plan_of
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
@@ -49,6 +49,13 @@ def test_foreign_and_letterless_texts_are_rejected(spark, model):
     assert {guess[:3] for guess in predictions(spark, model, [None, "", " 12 !? 🙂"])} == {("und", 0.0, True)}
 
 
+def test_a_text_has_the_same_vector_in_however_many_steps_it_is_read(model, monkeypatch):
+    text = "  Several words,   ünd more... 12 "
+    at_once = model.vectoriser.sparse(text)
+    monkeypatch.setattr(language, "_CHARACTERS_AT_ONCE", 2)
+    assert np.array_equal(model.vectoriser.sparse(text), at_once)
+
+
 def test_the_filter_keeps_rows_whole(spark, model, sample_documents):
     clean = [(None, sample_documents[0]["text"])] * 2 + [(1, sample_documents[1]["text"] * 300)]
     docs = with_clashes(documents(spark, [*clean, (2, None), (3, babble("жзщ", 0))]))
