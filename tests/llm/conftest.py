@@ -16,4 +16,6 @@ def sample_documents(sample_dir) -> list[dict]:
 
 @pytest.fixture(scope="session")
 def vocabulary() -> str:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name the vocabularies")
     return str(Path(os.environ["TOKENIZER_DIR"]) / VOCABULARY_FILE)
