@@ -38,5 +38,5 @@ def asset_clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def asset_day_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every asset's days by how unusual their level, cycle, noise and reporting rate are."""
+    """Score every asset's days by how unusual their level, cycle, noise, reporting rate and invalid values are."""
     return score_asset_days(sensor_readings(spark, data_dir))
