@@ -21,7 +21,8 @@ WITH payloads AS (
 SELECT page_id,
        payload_bytes,
        array_to_string(
-           ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || digest_bits[5 * i + 1 : 5 * i + 5])::INT + 1] FOR i IN range(32)],
+           ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || digest_bits[5 * i + 1 : 5 * i + 5])::INT + 1]
+            FOR i IN range(32)],
            ''
        ) AS payload_digest,
        CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type,
