@@ -53,6 +53,15 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(target))
 
 
+def list_folders(spark: SparkSession, path: str, depth: int) -> list[str]:
+    """The partition folders, such as ``year=2023/month=10``, that lie ``depth`` levels below a folder."""
+    folders = [""]
+    for _ in range(depth):
+        inside = ((folder, name) for folder in folders for name in list_names(spark, f"{path}/{folder}"))
+        folders = [f"{folder}/{name}".lstrip("/") for folder, name in inside if "=" in name]
+    return folders
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a UTF-8 file."""
     system, target = resolve(spark, path)
