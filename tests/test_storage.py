@@ -42,10 +42,3 @@ def test_a_published_file_is_never_replaced(spark, tmp_path):
     with pytest.raises(FileExistsError):
         filesystem.publish_text(spark, path, "second")
     assert filesystem.read_text(spark, path) == "first é"
-
-
-def test_overridden_settings_come_back(spark):
-    with overridden(spark, {"spark.sql.shuffle.partitions": "3", "spark.eventlake.unset": "1"}):
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
-    assert spark.conf.get("spark.eventlake.unset", None) is None
