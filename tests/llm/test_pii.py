@@ -45,6 +45,7 @@ MASKED = {
     "ssn 078-05-1120": "ssn [SSN]",
     "from 2001:db8::8a2e:370:7334 again": "from [IP] again",
     'token = "0a1b2c3d4e5f60718293a4b5c6d7e8f9"': 'token = "[SECRET]"',
+    "log in with password=9f8e7d6c5b4a3c2d": "log in with password=[SECRET]",
     "Dear Maria Exampleton, ask Dr. Nobody about it": "Dear [NAME], ask Dr. [NAME] about it",
 }
 HARMLESS = [
