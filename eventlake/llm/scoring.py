@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from eventlake.llm.batches import run_sums, text_runs
 from eventlake.llm.context_tree import ContextTree
-from eventlake.session import shuffle_partitions
 from eventlake.storage.scratch import materialize_columns
 
 # What the baseline adds to the count of every word, and of one more that stands for all unknown words.
@@ -60,7 +59,7 @@ class Scorer:
         depth = len(self.tree.levels) - 1
         rows = docs.select(F.col(key).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
         size = rows.agg(F.zeroifnull(F.sum(F.octet_length("text") + 16))).first()[0]
-        count = max(size // block_bytes + 1, shuffle_partitions(docs.sparkSession))
+        count = max(size // block_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism)
         # The input partition is the same when a task is retried, and it parts even rows that are all alike.
         block = F.pmod(F.xxhash64("id", F.spark_partition_id()), F.lit(count)).cast("int")
         blocks = rows.withColumn("block", block).repartitionById(count, "block").groupBy("block")
