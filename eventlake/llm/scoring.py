@@ -5,7 +5,7 @@ asks once for each distinct word and gram in it, joins fetch the answers, and th
 However frequent a word is, it makes one row per block.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,7 +23,7 @@ from eventlake.storage.scratch import materialize_columns
 SMOOTHING = 0.1
 
 _COUNTED_BYTES_AT_ONCE = 2**24
-_SPLIT_BYTES_AT_ONCE = 2**22
+_SPLIT_BYTES_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
@@ -85,14 +85,18 @@ class Scorer:
         )
 
 
-def _tokenized(texts: pa.Array) -> Iterator[pa.ListArray]:
+def _tokenized(*batches: pa.Array) -> Iterator[pa.ListArray]:
     """The tokens of a few texts at a time. The end token is the empty string."""
-    for run in text_runs(texts, _SPLIT_BYTES_AT_ONCE):
-        trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts[run].cast(pa.string())))
+    for texts in (batch[run] for batch in batches for run in text_runs(batch, _SPLIT_BYTES_AT_ONCE)):
+        trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.string())))
         spaced = pc.binary_join_element_wise(trimmed, "", pc.if_else(pc.equal(trimmed, ""), "", " "))
         yield pc.ascii_split_whitespace(spaced)
 
 
+def _words(parts: Iterable[pa.ListArray]) -> pa.ChunkedArray:
+    return pa.chunked_array([tokens.flatten() for tokens in parts])
+
+
 def _grams(tokens: pa.ListArray, depth: int) -> tuple[pa.Array, np.ndarray]:
     """The gram at every byte of some texts, and each text's number of bytes. Line feeds stand before a text."""
     width = 4 if depth < 4 else 8
@@ -109,7 +113,7 @@ def _count(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     for batch in batches:
         for run in text_runs(batch["text"], _COUNTED_BYTES_AT_ONCE):
             parts = list(_tokenized(batch["text"][run]))
-            words, counts = pa.chunked_array([tokens.flatten() for tokens in parts]).value_counts().flatten()
+            words, counts = _words(parts).value_counts().flatten()
             yield pa.record_batch([words, pa.nulls(len(words)), counts], schema)
             for tokens in parts:
                 grams, counts = _grams(tokens, depth)[0].value_counts().flatten()
@@ -117,25 +121,27 @@ def _count(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _distinct_words(block: pa.Table) -> pa.Table:
-    words = pa.chunked_array([tokens.flatten() for tokens in _tokenized(block["text"].combine_chunks())]).unique()
+    words = _words(_tokenized(*block["text"].chunks)).unique()
     return pa.table({"block": pa.repeat(block["block"][0], len(words)), "word": words})
 
 
 def _distinct_grams(block: pa.Table, depth: int) -> pa.Table:
-    parts = [_grams(tokens, depth)[0].unique() for tokens in _tokenized(block["text"].combine_chunks())]
+    parts = [_grams(tokens, depth)[0].unique() for tokens in _tokenized(*block["text"].chunks)]
     grams = pa.chunked_array(parts).unique().cast(pa.int64())
     return pa.table({"block": pa.repeat(block["block"][0], len(grams)), "gram": grams})
 
 
 def _score_block(block: pa.Table, answers: pa.Table, depth: int) -> pa.Table:
-    words = answers.select(["word", "count"]).drop_null().combine_chunks()
+    words = answers.select(["word", "count"]).drop_null()
     lengths = answers.select(["gram", "bits"]).drop_null().combine_chunks()
     unknown = len(words)
     log_counts = np.log10(np.append(words["count"].to_numpy(), 0) + SMOOTHING)
-    parts = []
-    for tokens in _tokenized(block["text"].combine_chunks()):
+    parts = list(_tokenized(*block["text"].chunks))
+    places = pc.index_in(_words(parts), words["word"])
+    scored = []
+    for tokens in parts:
         n_tokens = tokens.value_lengths().to_numpy().astype(np.int64)
-        word = pc.index_in(tokens.flatten(), words["word"]).fill_null(unknown).to_numpy()
+        word, places = places[: n_tokens.sum()].fill_null(unknown).to_numpy(), places[n_tokens.sum() :]
         grams, n_bytes = _grams(tokens, depth)
         bits = lengths["bits"].take(pc.index_in(grams, lengths["gram"].cast(grams.type))).to_numpy()
         sums = {
@@ -145,5 +151,5 @@ def _score_block(block: pa.Table, answers: pa.Table, depth: int) -> pa.Table:
             "n_bytes": n_bytes,
             "bits": run_sums(bits, n_bytes),
         }
-        parts.append(pa.table(sums))
-    return pa.concat_tables(parts).add_column(0, "id", block["id"])
+        scored.append(pa.table(sums))
+    return pa.concat_tables(scored).add_column(0, "id", block["id"])
