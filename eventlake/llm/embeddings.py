@@ -3,8 +3,13 @@
 Only ids are joined on the filters. A filter that several vectors pass is then merged into the bucket of its least
 member, so a tight cluster meets in a few buckets rather than in each of its many filters. A pair is counted in
 the least bucket that it shares, which makes the counts exact without any list of pairs.
+
+A huge group of near copies would still cost the square of its size. But vectors within half the link angle of one
+centre all link with each other, by the triangle inequality. Such a *core* is just counted, and its members are
+compared only with the vectors outside it.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -20,6 +25,7 @@ from eventlake.session import shuffle_partitions
 from eventlake.skew.lookup import Lookup
 from eventlake.storage.scratch import materialize_columns
 
+_ROUNDING = 1e-9
 _FINDING = pa.schema({"node": pa.int64(), "other": pa.int64(), "links": pa.int64()})
 
 
@@ -54,8 +60,9 @@ def embedding_groups(
     )
     count, dimension = points.agg(F.count("*"), F.max(F.size("vector"))).first()
     filters = CapFilters.design(count, dimension or 1, threshold, recall, seed)
-    tiles = _tiles(points, _buckets(points, filters), block_size)
-    findings = materialize_columns(tiles.mapInArrow(partial(_verify, threshold), "node long, other long, links long"))
+    members = _with_cores(points, _buckets(points, filters), threshold, block_size)
+    verified = _tiles(members, block_size).mapInArrow(partial(_verify, threshold), "node long, other long, links long")
+    findings = materialize_columns(verified.unionByName(_links_within_cores(members)))
 
     degrees = findings.groupBy("node").agg(F.sum("links").alias("links"))
     groups = with_components(points, findings).join(degrees, "node", "left").drop("node", "least_id")
@@ -89,19 +96,58 @@ def _buckets(points: DataFrame, filters: CapFilters) -> DataFrame:
     return materialize_columns(seats.groupBy("node").agg(F.collect_set("bucket").alias("buckets")))
 
 
-def _tiles(points: DataFrame, buckets: DataFrame, block_size: int) -> DataFrame:
-    """Cut each bucket into blocks, and line up the members of every pair of blocks (``low``, ``high``)."""
-    bucket = F.explode("buckets").alias("bucket")
-    sizes = buckets.select(bucket).groupBy("bucket").agg(F.count("*").alias("size"))
+def _with_cores(points: DataFrame, buckets: DataFrame, threshold: float, block_size: int) -> DataFrame:
+    """The points that are in buckets. ``core`` is the least crowded one whose own vector is close enough, if any."""
+    sizes = buckets.select(F.explode("buckets").alias("node")).groupBy("node").count()
+    crowded = points.join(sizes.where(F.col("count") > block_size), "node")
+    centres = Lookup(crowded.selectExpr("node AS bucket", "vector AS centre", "count"), ["bucket"], weight="count")
+    members = points.select("node", "copies", "vector").join(buckets, "node")
+    cores = (
+        centres.join(members.select("node", "vector", F.explode("buckets").alias("bucket")))
+        .where(_cosine("vector", "centre") > math.sqrt((1 + threshold) / 2) + _ROUNDING)
+        .groupBy("node")
+        .agg(F.min("bucket").alias("core"))
+    )
+    return materialize_columns(members.join(cores, "node", "left"))
+
+
+def _cosine(left: str, right: str) -> Column:
+    """The cosine of two vectors of one length; null for those so long or short that doubles would not give it."""
+
+    def dot(first: str, second: str) -> Column:
+        terms = F.zip_with(first, second, lambda a, b: a.cast("double") * b)
+        product = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+        return F.when(F.abs(product).between(1e-100, 1e100), product)
+
+    return dot(left, right) / F.sqrt(dot(left, left) * dot(right, right))
+
+
+def _links_within_cores(members: DataFrame) -> DataFrame:
+    inside = members.where(F.col("core").isNotNull()).select("node", "copies", "core")
+    totals = Lookup(inside.groupBy("core").agg(F.sum("copies").alias("rows")), ["core"], weight="rows")
+    return totals.join(inside).selectExpr("node", "core AS other", "rows - copies AS links")
+
+
+def _tiles(members: DataFrame, block_size: int) -> DataFrame:
+    """Cut each bucket into blocks, and line up the members of every pair of blocks (``low``, ``high``).
+
+    A bucket's largest core fills the last blocks, which are not paired with each other.
+    """
+    seats = members.withColumn("bucket", F.explode("buckets"))
+    largest_core = F.max(F.when(F.col("core").isNotNull(), F.struct("count", "core"))).alias("largest")
+    sizes = seats.groupBy("bucket", "core").count().groupBy("bucket").agg(F.sum("count").alias("size"), largest_core)
     crowded = Lookup(sizes.where(F.col("size") > block_size), ["bucket"], weight="size")
-    blocks = F.coalesce(F.ceil(F.col("size") / block_size), F.lit(1))
+    core_size, in_core = F.zeroifnull("largest.count"), F.col("core") == F.col("largest.core")
+    outer = F.coalesce(F.ceil((F.col("size") - core_size) / block_size), F.lit(1))
+    inner, lot = F.ceil(core_size / block_size), F.xxhash64("node")
     return (
-        crowded.join(points.join(buckets, "node").select("node", "copies", "vector", "buckets", bucket), "left")
-        .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        crowded.join(seats, "left")
+        .where(outer > 0)
+        .withColumn("block", F.when(in_core, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .drop("size", "partner")
-        .repartition(shuffle_partitions(points.sparkSession), "bucket", "low", "high")
+        .drop("size", "largest", "partner")
+        .repartition(shuffle_partitions(members.sparkSession), "bucket", "low", "high")
         .sortWithinPartitions("bucket", "low", "high", "block")
     )
 
@@ -130,11 +176,13 @@ def _verify(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         in_low = batch["block"].to_numpy() == batch["low"].to_numpy()
         in_high = batch["block"].to_numpy() == batch["high"].to_numpy()
         lengths = batch["vector"].value_lengths().to_numpy()
+        cores = batch["core"].fill_null(-1).to_numpy()
         found = []
         for start, stop in pairwise(bounds):
             low, high = start + np.flatnonzero(in_low[start:stop]), start + np.flatnonzero(in_high[start:stop])
             close = matrix[low] @ matrix[high].T / np.outer(norms[low], norms[high]) >= threshold
             close &= (low[:, None] < high) & (lengths[low, None] == lengths[high])
+            close &= (cores[low, None] != cores[high]) | (cores[high] < 0)
             if close.any():
                 found.append(_findings(batch[start:stop], low - start, high - start, close))
         if found:

@@ -6,6 +6,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+from eventlake.llm import embeddings
 from eventlake.llm.cap_filters import BLOCKS, CapFilters
 from eventlake.llm.embeddings import embedding_groups
 from tests.comparing import assert_same_rows
@@ -60,19 +61,29 @@ def test_no_link_is_false_and_few_are_missed(spark):
     assert (links <= true_links).all() and links.sum() >= 0.96 * true_links.sum()
 
 
-def test_a_hot_cluster_is_counted_exactly_across_tiles(spark, as_if_large):
+def test_a_hot_cluster_is_counted_exactly_across_its_core_and_tiles(spark, as_if_large):
     random = np.random.default_rng(3)
     centres = unit(random.standard_normal((100, 64)))
-    cluster = at_cosine(random, centres[:1].repeat(120, axis=0), 0.99)
+    cluster = np.vstack([at_cosine(random, centres[:1].repeat(60, axis=0), cosine) for cosine in (0.999, 0.98, 0.96)])
     arc = np.cos(np.arange(8) * 0.25)[:, None] * np.eye(64)[0] + np.sin(np.arange(8) * 0.25)[:, None] * np.eye(64)[1]
     vectors = np.vstack([centres, cluster, cluster[:5].repeat(10, axis=0), arc])
     close = vectors @ vectors.T >= 0.9
     least = least_reachable(list(range(len(vectors))), np.argwhere(close).tolist())
     with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "25"}):
-        result = embedding_groups(with_clashes(table(spark, vectors * 3)), block_size=16)
+        result = embedding_groups(with_clashes(table(spark, vectors * 3)), recall=0.9999, block_size=16)
     assert_same_rows(result, [(n, int(close[n].sum()) - 1, root, root == n) for n, root in least.items()])
 
 
+def test_near_copies_are_not_compared_with_each_other(spark, monkeypatch):
+    tiles, make_tiles = [], embeddings._tiles
+    monkeypatch.setattr(embeddings, "_tiles", lambda *arguments: tiles.append(make_tiles(*arguments)) or tiles[0])
+    random = np.random.default_rng(4)
+    vectors = at_cosine(random, unit(random.standard_normal((1, 64))).repeat(1000, axis=0), 0.999)
+    result = embedding_groups(table(spark, vectors), block_size=10)
+    assert_same_rows(result, [(n, 999, 0, n == 0) for n in range(1000)])
+    assert tiles[0].count() < 1000
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = list(enumerate(unusable * 2))
