@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from eventlake.llm.batches import bounded_runs
 from eventlake.llm.links import spanning_stars
+from eventlake.session import shuffle_partitions
 from eventlake.skew.lookup import Lookup
 
 CODE_BITS = 31
@@ -40,7 +41,8 @@ def near_links(values: DataFrame, max_distance: int, cell_size: int = 512) -> Da
         raise ValueError(f"The distance must lie between 0 and {MAX_DISTANCE}, not {max_distance}")
     steps = _steps_to_anchors(values.sparkSession, max_distance)
     homes = _anchored(values, steps.where(F.col("step") == F.col("step_home")))
-    visits = _anchored(values, steps)
+    # The values are so small that few tasks would read them, and each then makes many visits.
+    visits = _anchored(values.repartition(shuffle_partitions(values.sparkSession), "node"), steps)
 
     sizes = homes.groupBy("anchor").agg(F.count("*").alias("size"))
     crowded = Lookup(sizes.where(F.col("size") > cell_size), ["anchor"], weight="size")
