@@ -48,7 +48,7 @@ def nonnegative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.ndar
     tolerance = 1e-10 * np.abs(target @ matrix).max()
     while (slopes := residual @ matrix).max() > tolerance:
         free = np.union1d(np.flatnonzero(x), slopes.argmax())
-        while (best := np.linalg.lstsq(matrix[:, free], target)[0]).min() < 0:
+        while (best := _least_squares(matrix[:, free], target)).min() < 0:
             room = np.where(best < 0, x[free] / (x[free] - best.clip(max=-1e-300)), np.inf)
             x[free] += room.min() * (best - x[free])
             x[free[room.argmin()]] = 0
@@ -60,6 +60,10 @@ def nonnegative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.ndar
     return x
 
 
+def _least_squares(independent_columns: np.ndarray, target: np.ndarray) -> np.ndarray:
+    return np.linalg.solve(independent_columns.T @ independent_columns, target @ independent_columns)
+
+
 def _repeat_counts(histogram: np.ndarray, width: int, depth: int) -> list[tuple[tuple[int, ...], int]]:
     """The combinations of bins to use, those with the longest pieces first, and how often."""
     capacity = (len(histogram) - 1) // width
