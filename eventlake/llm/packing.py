@@ -1,7 +1,7 @@
 """Packing pieces of documents into training sequences with little padding.
 
 Only the histogram of lengths leaves the cluster. It is planned into patterns, and every piece then finds its
-sequence and offset by arithmetic on its rank among the pieces of its length.
+sequence and offset by arithmetic on its rank among the pieces of its length. The ranking moves no token ids.
 """
 
 from collections import Counter
@@ -29,6 +29,7 @@ def pack(pieces: DataFrame, window: int, *, length: str = "length", depth: int =
     """
     rows = materialize_columns(
         pieces.select(F.struct("*").alias("piece"), F.col(length).alias("size"), F.xxhash64("*").alias("lot"))
+        .withColumn("number", F.monotonically_increasing_id())
     )
     valid_size = F.when(F.col("size").between(1, window), F.col("size")).otherwise(0)
     histogram = np.zeros(window + 1, np.int64)
@@ -39,18 +40,18 @@ def pack(pieces: DataFrame, window: int, *, length: str = "length", depth: int =
 
     # Each length starts only a few patterns, so the number of slots depends on the window alone.
     slots = pieces.sparkSession.createDataFrame(_slots(plan_sequences(histogram, depth)))
-    return (
-        with_running(rows, ["size"], ["lot"], rank=sum_before(F.lit(1)))
+    places = (
+        with_running(rows.drop("piece"), ["size"], ["lot", "number"], rank=sum_before(F.lit(1)))
         .join(F.broadcast(slots), "size")
         .where("first_rank <= rank AND rank < stop_rank")
-        .select(
-            F.col("piece")
-            .withField("sequence_id", F.expr("first_sequence + (rank - first_rank) div abreast"))
-            .withField("offset", F.expr("first_offset + (rank - first_rank) % abreast * size"))
-            .alias("piece")
+        .selectExpr(
+            "number",
+            "first_sequence + (rank - first_rank) div abreast AS sequence_id",
+            "first_offset + (rank - first_rank) % abreast * size AS offset",
         )
-        .select("piece.*")
     )
+    placed = F.col("piece").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
+    return rows.join(places, "number").select(placed.alias("piece")).select("piece.*")
 
 
 def assemble(packed: DataFrame, window: int, pad_id: int = 0) -> DataFrame:
