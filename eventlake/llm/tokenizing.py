@@ -101,6 +101,7 @@ def token_pieces(
         for batch in batches:
             for run in text_runs(batch["text"], _BYTES_AT_ONCE):
                 yield _cut(batch["id"][run], encoder.encode(batch["text"][run]), window, end_id)
+            pa.default_memory_pool().release_unused()
 
     rows = docs.select(F.col(key).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
