@@ -45,7 +45,7 @@ def robust_outliers(readings: DataFrame, max_score: float = 3.5) -> DataFrame:
     deviations = medians.join(values).withColumn("deviation", F.abs(offset))
     mads = exact_medians(deviations, _ASSET, "deviation", sizes=medians.rows).withColumnRenamed("median", "mad")
     scales = medians.rows.join(mads.where(F.col("mad") > 0).drop("value_count"), _ASSET)
-    scored = Lookup(scales, _ASSET, weight="value_count").join(values).drop("value_count")
+    scored = Lookup(scales, _ASSET, weight="value_count", sizes=medians.rows).join(values).drop("value_count")
     return scored.withColumn("score", F.try_divide(NORMAL_MAD * offset, "mad")).where(F.abs("score") > max_score)
 
 
@@ -60,7 +60,7 @@ def clipped_baselines(readings: DataFrame, deviations: float = 3.0, max_passes:
     reach = deviations * F.col("baseline_stddev")
     discards = (reach > 0) & ((F.col("low") < mean - reach) | (F.col("high") > mean + reach))
     narrower = [F.greatest("low", mean - reach).alias("low"), F.least("high", mean + reach).alias("high")]
-    kept, finished = values, []
+    kept, finished, sizes = values, [], None
     for passes in range(max_passes + 1):
         statistics = materialize_columns(
             kept.groupBy("asset_number").agg(
@@ -73,10 +73,11 @@ def clipped_baselines(readings: DataFrame, deviations: float = 3.0, max_passes:
                 F.max(value).alias("high"),
             )
         )
+        sizes = sizes if passes else statistics
         goes_on = discards & F.lit(passes < max_passes)
         finished.append(statistics.where(~goes_on).drop("low", "high"))
         unfinished = statistics.where(goes_on).select("asset_number", "reading_count", *narrower)
-        intervals = Lookup(unfinished, _ASSET, weight="reading_count")
+        intervals = Lookup(unfinished, _ASSET, weight="reading_count", sizes=sizes)
         if not intervals.count:
             break
         kept = intervals.join(values).where(value.between(F.col("low"), F.col("high")))

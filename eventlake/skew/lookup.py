@@ -1,6 +1,7 @@
 """Joining many rows to a table with one row per key, such as readings to their asset's statistics."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,18 +20,22 @@ class Lookup:
     """A table with one row per key, computed once and measured, for joining to skewed rows.
 
     If it measures no more than the broadcast limit it is broadcast, and the other side is not shuffled at
-    all. Beyond that the join is shuffled, with every hot key salted over all tasks. Null keys match each other.
+    all. Beyond that the join is shuffled, with every hot key salted over all tasks. Null keys match each other,
+    and always count as hot.
 
     ``weight`` may name a column that says how many rows each key will meet. Hot keys are then read from it;
-    otherwise finding them takes a pass over the other side.
+    otherwise finding them takes a pass over the other side. A key that the table lacks can be hot too, so a
+    table that holds only some keys is given the ``sizes`` of all: their ``keys`` and ``weight``.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> None:
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], weight: str | None = None, sizes: DataFrame | None = None
+    ) -> None:
         self.rows = materialize(rows)
         self.keys = list(keys)
         self._weight = weight
-        totals = self.rows.agg(F.count("*"), F.sum(_row_bytes(self.rows)), F.sum(weight or F.lit(1)))
-        self.count, size, self._total_weight = totals.first()
+        self._sizes = self.rows if sizes is None else sizes
+        self.count, size = self.rows.agg(F.count("*"), F.sum(_row_bytes(self.rows))).first()
         self._fits_broadcast = (size or 0) <= broadcast_limit(rows.sparkSession)
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
@@ -42,14 +47,20 @@ class Lookup:
         joined = facts.join(F.broadcast(table) if self._fits_broadcast else table.hint("merge"), same_key, how)
         return joined.drop("_salt", *aliases.values())
 
+    @cached_property
+    def _heaviest_hashes(self) -> list[int]:
+        total = self._sizes.agg(F.zeroifnull(F.sum(self._weight))).first()[0]
+        hot = self._sizes.where(F.col(self._weight) > HOT_SHARE * total)
+        return [row[0] for row in hot.select(F.xxhash64(*self.keys)).collect()]
+
     def _salt(self, facts: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
         key_hash = F.xxhash64(*self.keys)
         if self._weight:
-            hot = self.rows.where(F.col(self._weight) > HOT_SHARE * (self._total_weight or 0))
-            hot_hashes = [row[0] for row in hot.select(key_hash).collect()]
+            hot_hashes = self._heaviest_hashes
         else:
             hot_hashes = facts.select(key_hash.alias("key_hash")).freqItems(["key_hash"], HOT_SHARE).first()[0]
-        slices = F.when(key_hash.isin(hot_hashes), shuffle_partitions(facts.sparkSession)).otherwise(1)
+        is_hot = key_hash.isin(F.xxhash64(F.lit(None)), *hot_hashes)
+        slices = F.when(is_hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
         # The input partition is the same when a task is retried, and it spreads even rows that are all alike.
         salt = F.pmod(F.spark_partition_id(), slices)
         every_salt = F.explode(F.sequence(F.lit(0), slices - 1))

@@ -2,6 +2,7 @@
 
 import io
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -9,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -33,6 +35,11 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
+def rows_of_busiest_task(result: DataFrame) -> int:
+    """The most rows that one task of the last stage returns."""
+    return max(Counter(rows_of(result.select(F.spark_partition_id()))).values())
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """Assert the same column names, types and rows, in any order of rows."""
     actual, expected = _plain(result), _plain(run_sql(data_dir, sql))

@@ -19,7 +19,7 @@ from eventlake.skew.median import exact_medians
 from eventlake.skew.neighbours import nearest_neighbours
 from eventlake.skew.running import max_before, min_after, sum_before, with_running
 from eventlake.skew.sampling import stratified_sample
-from tests.comparing import assert_same_rows, plan_of, rows_of
+from tests.comparing import assert_same_rows, plan_of, rows_of, rows_of_busiest_task
 from tests.settings import overridden
 
 
@@ -40,8 +40,19 @@ def test_a_lookup_joins_like_a_null_safe_join(skewed, either_size, how):
 def test_a_lookup_beyond_the_limit_spreads_the_hot_key_instead_of_broadcasting(skewed, as_if_large):
     joined = Lookup(skewed.groupBy("key").count(), ["key"]).join(skewed)
     assert "Broadcast" not in plan_of(joined)
-    per_task = Counter(task for (task,) in rows_of(joined.select(F.spark_partition_id())))
-    assert max(per_task.values()) < 1_000
+    assert rows_of_busiest_task(joined) < 1_000
+
+
+def test_a_lookup_spreads_a_hot_key_that_it_does_not_hold(skewed, as_if_large):
+    sizes = skewed.groupBy("key").count()
+    joined = Lookup(sizes.where("key > 0"), ["key"], weight="count", sizes=sizes).join(skewed, "left")
+    assert joined.count() == 3_000 and rows_of_busiest_task(joined) < 1_000
+
+
+def test_a_lookup_spreads_null_keys_that_it_was_not_told_of(skewed, as_if_large):
+    rows = skewed.withColumn("key", F.nullifzero("key"))
+    joined = Lookup(rows.dropna().groupBy("key").count(), ["key"], weight="count").join(rows, "left")
+    assert joined.count() == 3_000 and rows_of_busiest_task(joined) < 1_000
 
 
 def test_running_aggregates_equal_one_window_per_group(skewed, either_size):
