@@ -1,5 +1,6 @@
 """Building a Spark session, and reading its settings. No job ever changes them."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -25,6 +26,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
+# On a local disk, the default writer of a stream's progress starts a process for every file that it renames.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 # The library's own settings, with their defaults. They choose between plans and never change a result.
 BROADCAST_BYTES = "spark.eventlake.broadcastBytes"
 GROUP_VALUES = "spark.eventlake.groupValues"
@@ -34,7 +42,16 @@ _LIMITS = {BROADCAST_BYTES: 64 * 1024 * 1024, GROUP_VALUES: 200_000}
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings. No job's result depends on them."""
     builder = SparkSession.builder.appName("eventlake").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_single_machine(spark):
+        for key, value in SINGLE_MACHINE_SETTINGS.items():
+            spark.conf.set(key, spark.conf.get(key, value))
+    return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run in the application's own process, and so see its disk."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -9,6 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlake.session import is_single_machine
 from eventlake.storage import filesystem
 
 _clean_up: ContextVar[ExitStack | None] = ContextVar("clean-up", default=None)
@@ -19,7 +20,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
         root = tempfile.mkdtemp(prefix="eventlake-")
     if context.getCheckpointDir() is None:
