@@ -56,25 +56,26 @@ def read_warc(
 def resolve_revisits(archive: DataFrame) -> DataFrame:
     """Give each revisit the payload columns of the record that it refers to, and that record's key.
 
-    The key is added as ``revisited_key``. If the record is not in ``archive``, all of these are null.
+    The key is added as ``revisited_key``. If the record is not in ``archive``, all of these are null. The other
+    records pass by the join, in which they would all share the null key.
     """
     archive = materialize_columns(archive)
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     borrowed = [name for name in archive.columns if name.startswith("payload")]
-    wanted = archive.where(is_revisit).groupBy("refers_to").agg(F.count("*").alias("revisits"))
+    revisits, others = archive.where(is_revisit), archive.where(~is_revisit)
+    wanted = revisits.groupBy("refers_to").agg(F.count("*").alias("revisits"))
     originals = (
-        archive.where(~is_revisit)
-        .select(F.col("record_id").alias("refers_to"), F.struct("key", *borrowed).alias("original"))
+        others.select(F.col("record_id").alias("refers_to"), F.struct("key", *borrowed).alias("original"))
         .join(wanted, "refers_to")
         .dropDuplicates(["refers_to"])
     )
-    resolved = {name: F.when(is_revisit, F.col("original")[name]).otherwise(F.col(name)) for name in borrowed}
-    return (
+    resolved = (
         Lookup(originals, ["refers_to"], weight="revisits")
-        .join(archive, "left")
-        .withColumns({**resolved, "revisited_key": F.when(is_revisit, F.col("original.key"))})
+        .join(revisits, "left")
+        .withColumns({name: F.col("original")[name] for name in borrowed} | {"revisited_key": F.col("original.key")})
         .drop("original", "revisits")
     )
+    return others.withColumn("revisited_key", F.lit(None).cast("string")).unionByName(resolved)
 
 
 def _require_whole(files: DataFrame, segments: DataFrame) -> None:

@@ -10,7 +10,7 @@ import pytest
 from eventlake.llm import jobs, jobs_sql
 from eventlake.llm.warc.reader import read_warc, resolve_revisits
 from eventlake.llm.warc.writer import write_warc
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of_busiest_task
 from tests.llm.corpus import ODD_TEXTS, with_clashes
 
 PAGE = "page_id long, url string, html string"
@@ -43,6 +43,20 @@ def test_payloads_come_back_also_through_revisits(spark, tmp_path, as_if_large,
     assert_same_rows(read.select("key", "record_type", "revisited_key", "payload"), revisits + responses)
 
 
+def test_neither_responses_nor_the_revisits_of_one_gather_in_a_task(spark, as_if_large):
+    archive = spark.range(0, 3_000, 1, 6).selectExpr(
+        "string(id) AS key",
+        "string(id) AS record_id",
+        "IF(id % 3 = 2, 'revisit', 'response') AS record_type",
+        "CASE WHEN id = 2 THEN 'elsewhere' WHEN id % 3 = 2 THEN '1' END AS refers_to",
+        "IF(id % 3 = 2, 0, id + 10) AS payload_bytes",
+    )
+    resolved = resolve_revisits(archive)
+    expected = [(str(n), "1", 11) if n % 3 == 2 else (str(n), None, n + 10) for n in range(3_000) if n != 2]
+    assert_same_rows(resolved.select("key", "revisited_key", "payload_bytes"), [*expected, ("2", None, None)])
+    assert rows_of_busiest_task(resolved) < 900
+
+
 @pytest.mark.parametrize("wrap", [bytes, lambda record: gzip.compress(record, 0)], ids=["plain", "gzip"])
 def test_archives_inside_payloads_are_not_records(spark, tmp_path, wrap):
     chance = random.Random(0)
