@@ -75,10 +75,10 @@ def format_chats(
     distinct = materialize(rows.select("chat", *order).distinct())
     placed = materialize_columns(with_running(distinct, ["chat"], order, place=sum_before(F.lit(1))))
     later_parts = placed.where(F.col("place") >= turns_per_part).select(
-        "chat", *order, F.floor(F.col("place") / turns_per_part).alias("part"), F.lit(1).alias("rows")
+        "chat", *order, F.floor(F.col("place") / turns_per_part).alias("part")
     )
-    rows = Lookup(_snapshots_and_copies(placed), ["chat"], weight="turns").join(rows, "left")
-    rows = Lookup(later_parts, ["chat", *order], weight="rows").join(rows.where("copies IS DISTINCT FROM 0"), "left")
+    rows = _snapshots_and_copies(placed).join(rows, "left")
+    rows = Lookup(later_parts, ["chat", *order]).join(rows.where("copies IS DISTINCT FROM 0"), "left")
     copies = F.coalesce("copies", F.lit(1)).alias("copies")
     return (
         rows.groupBy("chat", F.zeroifnull("part").alias("part"), copies)
@@ -95,7 +95,7 @@ def format_chats(
     )
 
 
-def _snapshots_and_copies(placed: DataFrame) -> DataFrame:
+def _snapshots_and_copies(placed: DataFrame) -> Lookup:
     """The conversations that go, with 0 ``copies``, and those that stay for several equal ones."""
     steps = {lane: F.xxhash64(F.lit(lane), "place", "role", "digest") for lane in _LANES}
     rolling = {lane: Running(step, F.bit_xor, _xor) for lane, step in steps.items()}
@@ -108,7 +108,7 @@ def _snapshots_and_copies(placed: DataFrame) -> DataFrame:
         .join(prefixes, list(_LANES), "left_anti")
     )
     verdicts = whole.join(maximal, "chat", "left").select("chat", "turns", F.zeroifnull("copies").alias("copies"))
-    return verdicts.where(F.col("copies") != 1)
+    return Lookup(verdicts.where(F.col("copies") != 1), ["chat"], weight="turns", sizes=whole)
 
 
 def _xor(left: Column, right: Column) -> Column:
