@@ -19,6 +19,8 @@ _BYTES_AT_ONCE = 2**22
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 500
 _PROBE = " The  cat,\tthe dog.\n\nIt's 12 o'clock (été). "
+_IDS = pa.list_(pa.uint32())
+_ENCODED_WORD = pa.schema({"word": pa.string(), "ids": _IDS})
 
 
 class Encoder:
@@ -30,8 +32,7 @@ class Encoder:
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._remembered = _ENCODED_WORD.empty_table()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, without added special tokens, truncation or padding."""
@@ -50,7 +51,7 @@ class Encoder:
 
     def _whole(self, texts: pa.Array) -> pa.ListArray:
         encodings = (self._tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
-        return pa.array([np.array(encoding.ids, np.uint32) for encoding in encodings], self._ids.type)
+        return pa.array([np.array(encoding.ids, np.uint32) for encoding in encodings], _IDS)
 
     def _word_by_word(self, texts: pa.Array) -> pa.ListArray:
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
@@ -61,15 +62,20 @@ class Encoder:
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         coded = words.dictionary_encode()
         # Hashing the few words asked for is cheaper than hashing the many that are remembered.
-        asked_as = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
-        places = np.full(len(coded.dictionary), -1)
-        places[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
-        new = coded.dictionary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        chunks = (new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._ids, *map(self._encode_words, chunks)])
-        self._words, self._ids = pa.concat_arrays([self._words, new])[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
-        return ids.take(places[coded.indices.to_numpy()])
+        asked_as = pc.index_in(self._remembered["word"], coded.dictionary)
+        known = asked_as.drop_null().to_numpy()
+        known_ids = self._remembered["ids"].filter(asked_as.is_valid())
+        new = np.delete(np.arange(len(coded.dictionary)), known)
+        ids = pa.concat_arrays([*known_ids.chunks, self._learn(coded.dictionary.take(new))])
+        return ids.take(np.argsort(np.append(known, new))[coded.indices.to_numpy()])
+
+    def _learn(self, words: pa.Array) -> pa.ListArray:
+        """Encode new words. They are remembered as a further chunk, so that the earlier ones are never copied."""
+        calls = (words[start : start + _WORDS_PER_CALL] for start in range(0, len(words), _WORDS_PER_CALL))
+        ids = pa.chunked_array(map(self._encode_words, calls), _IDS).combine_chunks()
+        if len(words) and len(self._remembered) < _REMEMBERED_WORDS:
+            self._remembered = pa.concat_tables([self._remembered, pa.table([words, ids], schema=_ENCODED_WORD)])
+        return ids
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         encoding = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
