@@ -1,11 +1,15 @@
 """Ways to make a job look as if it had failed at an awkward moment."""
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
+from threading import Event
 from unittest.mock import patch
 
+from pyspark.sql import SparkSession
+
 from eventlake.tables.pinned import PinnedTable
 
 
@@ -28,3 +32,31 @@ def failing_commit(number: int) -> Iterator[None]:
 
     with patch.object(PinnedTable, "commit", fail_once):
         yield
+
+
+@contextmanager
+def losing_executors(spark: SparkSession) -> Iterator[None]:
+    """Again and again, take from a local session what a lost executor takes: all shuffle output and cached blocks.
+
+    No Spark job is hit twice, so none runs out of attempts. It is an error if the block ends before any was hit.
+    """
+    jobs, context, done = spark.sparkContext.statusTracker(), spark.sparkContext._jsc, Event()
+    scheduler, blocks = context.sc().dagScheduler(), context.env().blockManager()
+
+    def lose_until_done() -> int:
+        hit, losses = set(), 0
+        while not done.wait(0.02):
+            if (running := jobs.getActiveJobsIds()) and hit.isdisjoint(running):
+                scheduler.workerRemoved("only worker", blocks.shuffleServerId().host(), "lost for a test")
+                for cached in context.getPersistentRDDs():
+                    blocks.removeRdd(cached)
+                hit, losses = {*running, *jobs.getActiveJobsIds()}, losses + 1
+        return losses
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose_until_done)
+        try:
+            yield
+        finally:
+            done.set()
+    assert losses.result() > 0

@@ -20,6 +20,7 @@ from eventlake.skew.neighbours import nearest_neighbours
 from eventlake.skew.running import max_before, min_after, sum_before, with_running
 from eventlake.skew.sampling import stratified_sample
 from tests.comparing import assert_same_rows, plan_of, rows_of, rows_of_busiest_task
+from tests.failures import losing_executors
 from tests.settings import overridden
 
 
@@ -66,6 +67,14 @@ def test_running_aggregates_equal_one_window_per_group(skewed, either_size):
     assert_same_rows(with_running(rows, ["key"], ["id"], **running), expected)
 
 
+def test_salts_and_ranges_stay_the_same_when_lost_work_is_repeated(spark, skewed, as_if_large):
+    rows, group = skewed.dropna(), Window.partitionBy("key")
+    with losing_executors(spark):
+        sized = Lookup(rows.groupBy("key").count(), ["key"]).join(rows)
+        ranked = rows_of(with_running(sized, ["key"], ["id"], before=sum_before(F.lit(1))))
+    assert_same_rows(ranked, rows.select("*", F.count("*").over(group), F.rank().over(group.orderBy("id")) - 1))
+
+
 @pytest.mark.parametrize("limit", ["3", "100000"])
 def test_medians_are_exact_with_and_without_narrowing(spark, limit):
     rng = random.Random(1)
