@@ -10,7 +10,7 @@ from eventlake.llm.embeddings import embedding_groups
 from eventlake.llm.exact_copies import Keep, exact_copy_groups
 from eventlake.llm.language import fit_language_model
 from eventlake.llm.mixing import mix_sources, word_tokens
-from eventlake.llm.packing import pack
+from eventlake.llm.packing import assemble, pack
 from eventlake.llm.pii.detector import fit_detector
 from eventlake.llm.pii.patterns import BASE_KINDS
 from eventlake.llm.scoring import Scorer
@@ -118,17 +118,26 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack documents, with a checksum in place of each piece's ids. The folder defaults to ``$TOKENIZER_DIR``."""
-    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    pieces = token_pieces(docs, vocabulary, window=SEQUENCE_TOKENS, end_id=END_OF_DOCUMENT)
+    pieces = _pieces(docs, tokenizer_dir)
     summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return pack(summed, SEQUENCE_TOKENS)
 
 
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack documents into one row per sequence, with its token ids. The folder defaults to ``$TOKENIZER_DIR``."""
+    return assemble(pack(_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+
+
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversations that are neither a copy nor an earlier snapshot of another, rendered for training."""
     return format_chats(read_table(spark, data_dir, "conversations"))
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    return token_pieces(docs, vocabulary, window=SEQUENCE_TOKENS, end_id=END_OF_DOCUMENT)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a document is in a fold. One without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
