@@ -2,8 +2,13 @@
 
 Each stage takes (spark, docs, sf_dir) and works on everything that the one before kept. All but the last return
 the columns that they were given, extra ones included, and an empty table passes through all of them.
+
+``python corpus_pipeline.py DATA_DIR OUTPUT`` runs them and writes the sequences with their token ids.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.llm import jobs
@@ -11,7 +16,11 @@ from eventlake.llm.exact_copies import drop_exact_copies
 from eventlake.llm.language import drop_rejected, fit_language_model
 from eventlake.llm.mixing import mix_sources
 from eventlake.llm.simhash import drop_near_duplicates
-from eventlake.storage.scratch import materialize_columns
+from eventlake.session import build_session
+from eventlake.storage import filesystem
+from eventlake.storage.scratch import materialize_columns, tidy_run
+
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +59,30 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a data folder's documents. Each result is written to shared storage and read again."""
+    return _after(STAGES, spark, sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Filter, de-duplicate and mix a folder's documents, and write them as packed sequences of token ids."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    parser.add_argument("--tokenizer-dir", help=f"the folder of {jobs.VOCABULARY_FILE} (default: $TOKENIZER_DIR)")
+    options = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    if filesystem.exists(spark, options.output):
+        parser.error(f"{options.output} exists already")
+    with tidy_run():
+        mixed = _after(STAGES[:-1], spark, options.data_dir)
+        jobs.training_sequences(mixed, options.tokenizer_dir).write.parquet(options.output)
+
+
+def _after(stages: Sequence[Stage], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = materialize_columns(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main()
