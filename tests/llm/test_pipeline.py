@@ -2,9 +2,13 @@
 
 from collections import Counter
 
+import numpy as np
+import pytest
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 from eventlake.storage.scratch import materialize_columns
-from tests.llm.corpus import ODD_TEXTS, with_clashes
+from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
 
 DOCUMENT = "doc_id long, text string, lang string, source string"
 
@@ -37,3 +41,21 @@ def test_planted_documents_go_at_their_stage(spark, sample_dir, sample_documents
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     spark.createDataFrame([], DOCUMENT).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_command_writes_the_ids_of_the_kept_documents_and_replaces_nothing(spark, vocabulary, tmp_path):
+    texts = [prose(seed, 300) for seed in range(30)]
+    rows = [(n, text, "en", "web") for n, text in enumerate([*texts, texts[0], texts[1].upper(), None])]
+    spark.createDataFrame(rows, DOCUMENT).write.parquet(f"{tmp_path}/documents.parquet")
+    arguments = [str(tmp_path), f"{tmp_path}/sequences"]
+    corpus_pipeline.main(arguments)
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+
+    written = [
+        piece.tolist()
+        for sequence in spark.read.parquet(f"{tmp_path}/sequences").collect()
+        for piece in np.split(np.frombuffer(sequence.ids, "<u4"), np.cumsum(sequence.lengths))[:-1]
+    ]
+    encodings = Tokenizer.from_file(vocabulary).encode_batch(texts, add_special_tokens=False)
+    assert sorted(written) == sorted([*encoding.ids, 2] for encoding in encodings)
