@@ -14,6 +14,7 @@ from tests.comparing import assert_matches_sql
 FILES = 200
 JOBS = [
     "ingest_clone_what_if",
+    "ingest_rebuild_and_switch",
 ]
 
 
