@@ -15,6 +15,7 @@ FILES = 200
 JOBS = [
     "ingest_clone_what_if",
     "ingest_rebuild_and_switch",
+    "ingest_reset_and_replay",
 ]
 
 
