@@ -16,6 +16,7 @@ JOBS = [
     "ingest_clone_what_if",
     "ingest_rebuild_and_switch",
     "ingest_reset_and_replay",
+    "ingest_resume_after_stop",
 ]
 
 
