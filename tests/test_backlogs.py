@@ -8,6 +8,7 @@ from eventlake.plans import ingestion, ingestion_sql
 from eventlake.plans.common import SECOND_LOAD_FROM
 from eventlake.session import DEFAULT_SETTINGS
 from eventlake.streaming.runner import backlog_session
+from eventlake.tables.pinned import PinnedTable, describe_files, literal_pattern
 from tests import made_up
 from tests.comparing import assert_matches_sql
 
@@ -61,3 +62,21 @@ def test_the_settings_of_the_caller_hold_in_a_backlog_session(untuned, tmp_path)
     for key, value in chosen.items():
         untuned.conf.set(key, value)
     assert chosen.items() <= backlog_session(untuned, str(tmp_path)).conf.getAll.items()
+
+
+def test_a_ledger_takes_few_tasks_for_each_batch(untuned, backlog_dir):
+    before = tasks_so_far(untuned)
+    ledger = ingestion.stream_batch_ledger(untuned, backlog_dir)
+    assert tasks_so_far(untuned) - before < 20
+    assert_matches_sql(ledger.drop("batch_no"), backlog_dir, ingestion_sql.ROWS_PER_LANDED_FILE)
+    assert dict(ledger.groupBy("batch_no").count().collect()) == {0: 100, 1: 100}
+
+
+def test_a_few_written_files_are_described_without_a_job_just_as_a_scan_would(spark, tmp_path):
+    rows = spark.range(0, 9, numPartitions=3).where("id > 3")
+    table = PinnedTable.create(spark, str(tmp_path / "odd [name] 5% é"), rows.schema)
+    before = tasks_so_far(spark)
+    written = table.write(rows)
+    assert tasks_so_far(spark) - before == 4
+    assert [file.row_count for file in written] == [2, 3]
+    assert written == describe_files(spark.read.parquet(literal_pattern(table.data_root)), table.data_root, [])
