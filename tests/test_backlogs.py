@@ -18,6 +18,7 @@ JOBS = [
     "ingest_rebuild_and_switch",
     "ingest_reset_and_replay",
     "ingest_resume_after_stop",
+    "lake_zones_curation",
 ]
 
 
