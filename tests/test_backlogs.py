@@ -20,6 +20,7 @@ JOBS = [
     "ingest_resume_after_stop",
     "lake_zones_curation",
     "ingest_landing_daily_report",
+    "stream_live_table_reads",
 ]
 
 
