@@ -1,5 +1,7 @@
 """Signs of faulty sensors: silence, stuck values, drift and sudden steps."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from eventlake.functions.clock import DAY, HOUR, is_plausible
 from eventlake.functions.numbers import floor_div
 from eventlake.operators.events import in_range_readings, usable_readings
 from eventlake.operators.summaries import daily_means
+from eventlake.session import task_limit
 
 # Splits of a series whose squared errors are this close are equally good.
 SPLIT_TOLERANCE = 1e-12
@@ -34,14 +37,17 @@ def stuck_runs(readings: DataFrame, min_points: int = 5) -> DataFrame:
     """Runs of at least ``min_points`` distinct readings, in order of time and value, that all have one value.
 
     Runs are found within each asset's day. Only a day's first and last run can go on in another day, so only
-    those two meet the asset's other days to be joined up.
+    those two meet the asset's other days to be joined up. The number of tasks follows the number of readings, so
+    that the memory of one does not grow with the table.
     """
     if min_points < 2:
         raise ValueError("A run has at least two points")
-    ts = F.col("ts")
+    spark, ts = readings.sparkSession, F.col("ts")
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(readings.count() / task_limit(spark)))
     # Of one second's distinct values only the least can end a run, and only the greatest can begin one.
     points = (
         usable_readings(readings)
+        .repartition(tasks, "asset_number", ts)
         .groupBy("asset_number", ts)
         .agg(F.min("sensor_value").alias("least"), F.max("sensor_value").alias("greatest"))
         .select(
@@ -56,8 +62,8 @@ def stuck_runs(readings: DataFrame, min_points: int = 5) -> DataFrame:
     )
     run_no, is_long = F.col("run_no"), F.col("point_count") >= min_points
     is_inner = (run_no > 1) & (run_no < F.max(run_no).over(Window.partitionBy("scope", "asset_number")))
-    daily_runs = _join_runs(points, F.lit(True)).withColumn("scope", F.when(is_inner, F.col("scope")))
-    runs = _join_runs(daily_runs.where(F.col("scope").isNull() | is_long), run_no == 1)
+    daily_runs = _join_runs(points, F.lit(True), tasks).withColumn("scope", F.when(is_inner, F.col("scope")))
+    runs = _join_runs(daily_runs.where(F.col("scope").isNull() | is_long), run_no == 1, tasks)
     return runs.where(is_long).drop("scope", "run_no")
 
 
@@ -125,12 +131,13 @@ def level_shift(readings: DataFrame, min_run_days: int = 3) -> DataFrame:
     )
 
 
-def _join_runs(runs: DataFrame, adjoins_previous: Column) -> DataFrame:
+def _join_runs(runs: DataFrame, adjoins_previous: Column, tasks: int) -> DataFrame:
     """Join consecutive runs of equal value within each asset and ``scope``, and number the results from 1."""
     in_order = Window.partitionBy("scope", "asset_number").orderBy("start_ts", "stuck_value")
     begins = ~(adjoins_previous & F.lag("stuck_value").over(in_order).eqNullSafe(F.col("stuck_value")))
     return (
-        runs.withColumn("begins", begins.cast("int"))
+        runs.repartition(tasks, "scope", "asset_number")
+        .withColumn("begins", begins.cast("int"))
         .withColumn("run_no", F.sum("begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("asset_number", "scope", "run_no")
         .agg(

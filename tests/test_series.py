@@ -1,6 +1,7 @@
 """The block-wise series operators against row-by-row definitions, with other parameters than the jobs use."""
 
 import random
+import re
 from collections import defaultdict
 from itertools import groupby, pairwise
 from statistics import fmean, stdev
@@ -10,8 +11,10 @@ import pytest
 from eventlake.functions.clock import DAY, HOUR
 from eventlake.operators import baselines, faults, series
 from eventlake.plans.common import sensor_readings
-from tests.comparing import assert_same_rows, rows_of
+from eventlake.session import TASK_ROWS
+from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.made_up import at, frame, reading
+from tests.settings import overridden
 
 
 def bursts():
@@ -83,6 +86,16 @@ def test_stuck_runs(readings, min_points):
     assert_same_rows(faults.stuck_runs(readings, min_points), expected)
 
 
+def test_every_shuffle_for_stuck_runs_gets_more_tasks_with_more_readings(spark):
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    rows = [reading(str(asset), ts, 0.5) for asset in range(tasks) for ts in range(DAY - 3, DAY + 3)]
+    with overridden(spark, {TASK_ROWS: "6"}):
+        runs = faults.stuck_runs(frame(spark, "sensor_readings", rows))
+    assert re.findall(r"hashpartitioning\(.*, (\d+)\)", plan_of(runs)) == [str(tasks)] * 3
+    assert runs.rdd.getNumPartitions() == tasks
+    assert_same_rows(runs, [(str(asset), DAY - 3, DAY + 2, 0.5, 6) for asset in range(tasks)])
+
+
 def test_outages(readings):
     gaps = [(last, resumed) for last, resumed in pairwise(TIMES) if resumed - last > 3]
     expected = [("7", last, resumed, resumed - last, number) for number, (last, resumed) in enumerate(gaps, start=1)]
